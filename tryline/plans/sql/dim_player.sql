@@ -1,0 +1,18 @@
+-- needs: player_modal_attributes, player_top_positions
+WITH keyed AS (
+  SELECT tp.player_id, tp.position_rank, coalesce(p.position_id, -1) AS position_key
+  FROM player_top_positions tp LEFT JOIN ref_position p ON tp.position = p.position),
+piv AS (
+  SELECT player_id,
+         max(CASE WHEN position_rank = 1 THEN position_key END) AS p1,
+         max(CASE WHEN position_rank = 2 THEN position_key END) AS p2,
+         max(CASE WHEN position_rank = 3 THEN position_key END) AS p3
+  FROM keyed GROUP BY player_id)
+SELECT ('0x' || substr(md5(a.player_id), 1, 15))::BIGINT AS player_key, a.player_id, a.name,
+       ('0x' || substr(md5(rt.team_id), 1, 15))::BIGINT AS team_key,
+       CAST(coalesce(piv.p1, -1) AS BIGINT) AS primary_position_key,
+       CAST(coalesce(piv.p2, -1) AS BIGINT) AS secondary_position_key,
+       CAST(coalesce(piv.p3, -1) AS BIGINT) AS tertiary_position_key
+FROM player_modal_attributes a
+LEFT JOIN piv ON a.player_id = piv.player_id
+LEFT JOIN ref_team rt ON rt.source_team_id = a.team_id

@@ -1,0 +1,10 @@
+-- needs: side_points
+SELECT ('0x' || substr(md5(team_id), 1, 15))::BIGINT AS team_key,
+       match_id, date_key, kickoff_time, is_home, is_away,
+       tries, penalty_tries, conversions, penalty_goals, drop_goals, red_cards, yellow_cards, entries_22m, conversion_22m, line_breaks, carries, kicks, post_contact_metres, dominant_tackles, tackles_made, tackles_missed, turnovers_won, tackle_turnover, tackle_offload_allowed, ruck_speed_0_3_pct, ruck_speed_3_6_pct, ruck_speed_6_plus_pct, rucks_won, clean_breaks, lineouts_won, passes, penalties_conceded, possession, total_scrums, scrums_won, tackles, total_lineouts, metres_carried, try_assists, turnovers, offloads,
+       s_score AS team_score, o_score AS opponent_score, swapped AS is_score_swapped,
+       CAST(CASE WHEN team_id IS NOT NULL THEN mp END AS BIGINT) AS match_points,
+       CAST(CASE WHEN team_id IS NOT NULL THEN lb END AS BIGINT) AS losing_bonus_point,
+       CAST(CASE WHEN team_id IS NOT NULL THEN tb END AS BIGINT) AS try_bonus_point,
+       CAST(CASE WHEN team_id IS NOT NULL THEN tp END AS BIGINT) AS total_points
+FROM side_points

@@ -1,0 +1,2 @@
+-- needs: ranked_matches
+SELECT match_id, kept_match_id, date FROM ranked_matches WHERE dup_rank > 1

@@ -1,0 +1,3 @@
+-- needs: score_base
+SELECT b.match_id, b.team_id, o.team_id AS opponent_id, b.reported_score AS team_score, o.reported_score AS opponent_score
+FROM score_base b JOIN score_base o ON b.match_id = o.match_id AND b.team_id <> o.team_id

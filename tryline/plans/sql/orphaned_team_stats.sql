@@ -1,0 +1,5 @@
+-- needs: season_team_stats, side_rows, mirrored_fixture_duplicates
+SELECT t.team_id, t.match_id,
+       CASE WHEN t.match_id IN (SELECT match_id FROM mirrored_fixture_duplicates) THEN 'mirror_dropped' ELSE 'no_side' END AS reason
+FROM season_team_stats t
+WHERE NOT EXISTS (SELECT 1 FROM side_rows s WHERE s.match_id = t.match_id AND s.source_id = t.team_id)

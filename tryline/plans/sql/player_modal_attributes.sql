@@ -1,0 +1,10 @@
+-- needs: positioned_rows
+WITH n AS (
+  SELECT player_id, name, row_number() OVER (PARTITION BY player_id
+           ORDER BY count(*) DESC, max(game_date) DESC NULLS LAST, name ASC NULLS LAST) AS rk
+  FROM positioned_rows GROUP BY player_id, name),
+t AS (
+  SELECT player_id, team_id, row_number() OVER (PARTITION BY player_id
+           ORDER BY count(*) DESC, max(game_date) DESC NULLS LAST, team_id ASC NULLS LAST) AS rk
+  FROM positioned_rows GROUP BY player_id, team_id)
+SELECT n.player_id, n.name, t.team_id FROM n JOIN t ON n.player_id = t.player_id AND t.rk = 1 WHERE n.rk = 1

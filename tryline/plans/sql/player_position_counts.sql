@@ -1,0 +1,2 @@
+-- needs: positioned_rows
+SELECT player_id, position, CAST(count(*) AS BIGINT) AS appearances FROM positioned_rows GROUP BY player_id, position

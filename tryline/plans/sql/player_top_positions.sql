@@ -1,0 +1,7 @@
+-- needs: player_position_counts
+SELECT * FROM (
+  SELECT player_id,
+         CAST(row_number() OVER (PARTITION BY player_id ORDER BY appearances DESC, position ASC) AS BIGINT) AS position_rank,
+         position, appearances
+  FROM player_position_counts) t
+WHERE position_rank <= 3

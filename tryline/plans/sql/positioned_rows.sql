@@ -1,0 +1,2 @@
+-- needs: stg_player_stats
+SELECT * FROM stg_player_stats WHERE position IS NOT NULL

@@ -1,0 +1,2 @@
+-- needs: resolved_matches
+SELECT match_id, home_slug, away_slug, venue_team, override_team, resolved_home, evidence FROM resolved_matches

@@ -1,0 +1,6 @@
+-- needs: team_match_stats
+SELECT match_id, team_id, team_score AS reported_score,
+       CASE WHEN tries IS NULL THEN NULL
+            ELSE 5 * tries + 2 * coalesce(conversions, 0) + 3 * coalesce(penalty_goals, 0) + 3 * coalesce(drop_goals, 0)
+       END AS derived_score
+FROM team_match_stats

@@ -1,0 +1,4 @@
+-- needs: team_match_scores
+SELECT match_id, team_id, reported_score, derived_score, reported_score - derived_score AS gap, is_score_swapped
+FROM team_match_scores
+WHERE reported_score IS NOT NULL AND derived_score IS NOT NULL AND reported_score <> derived_score

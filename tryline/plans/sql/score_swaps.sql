@@ -1,0 +1,11 @@
+-- needs: side_points
+WITH r AS (SELECT * FROM side_points WHERE team_id IS NOT NULL AND swapped IS NOT NULL),
+m AS (SELECT DISTINCT match_id FROM r WHERE swapped),
+h AS (SELECT match_id, min(team_id) AS team_id FROM r WHERE is_home = 'Y' GROUP BY match_id),
+a AS (SELECT match_id, min(team_id) AS team_id FROM r WHERE is_home = 'N' GROUP BY match_id)
+SELECT m.match_id, h.team_id AS home_team_id, a.team_id AS away_team_id,
+  (SELECT min(team_score) FROM r WHERE r.match_id = m.match_id AND r.team_id = h.team_id AND r.is_home = 'Y') AS reported_home,
+  (SELECT min(team_score) FROM r WHERE r.match_id = m.match_id AND r.team_id = a.team_id AND r.is_home = 'N') AS reported_away,
+  (SELECT min(s_score) FROM r WHERE r.match_id = m.match_id AND r.team_id = h.team_id AND r.is_home = 'Y') AS corrected_home,
+  (SELECT min(s_score) FROM r WHERE r.match_id = m.match_id AND r.team_id = a.team_id AND r.is_home = 'N') AS corrected_away
+FROM m LEFT JOIN h ON m.match_id = h.match_id LEFT JOIN a ON m.match_id = a.match_id

@@ -1,0 +1,4 @@
+-- needs: side_points
+SELECT match_id, team_id, CAST(mp AS BIGINT) AS match_points, CAST(tb AS BIGINT) AS try_bonus_point,
+       CAST(lb AS BIGINT) AS losing_bonus_point, CAST(tp AS BIGINT) AS total_points
+FROM side_points

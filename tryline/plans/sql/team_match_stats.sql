@@ -1,0 +1,6 @@
+-- needs: side_rows, season_team_stats
+SELECT s.team_id, s.match_id, CAST(strftime(s.date, '%Y%m%d') AS BIGINT) AS date_key, s.kickoff_time,
+       s.team_score, s.is_home, s.is_away,
+       t.tries, t.penalty_tries, t.conversions, t.penalty_goals, t.drop_goals, t.red_cards, t.yellow_cards, t.entries_22m, t.conversion_22m, t.line_breaks, t.carries, t.kicks, t.post_contact_metres, t.dominant_tackles, t.tackles_made, t.tackles_missed, t.turnovers_won, t.tackle_turnover, t.tackle_offload_allowed, t.ruck_speed_0_3_pct, t.ruck_speed_3_6_pct, t.ruck_speed_6_plus_pct, t.rucks_won, t.clean_breaks, t.lineouts_won, t.passes, t.penalties_conceded, t.possession, t.total_scrums, t.scrums_won, t.tackles, t.total_lineouts, t.metres_carried, t.try_assists, t.turnovers, t.offloads
+FROM side_rows s
+LEFT JOIN season_team_stats t ON s.match_id = t.match_id AND s.source_id = t.team_id
