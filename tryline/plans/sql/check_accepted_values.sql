@@ -1,0 +1,18 @@
+-- needs: team_match_stats, team_match_points
+SELECT 'ref_position.position_group' AS "column", CAST(position_group AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS failures FROM ref_position WHERE position_group IS NOT NULL AND position_group NOT IN ('Front Row', 'Second Row', 'Back Row', 'Half-Backs', 'Centres', 'Back Three', 'Forwards Substitute', 'Backs Substitute', 'Unknown') GROUP BY position_group
+UNION ALL
+SELECT 'ref_position.position_unit' AS "column", CAST(position_unit AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS failures FROM ref_position WHERE position_unit IS NOT NULL AND position_unit NOT IN ('Forwards', 'Backs', 'Unknown') GROUP BY position_unit
+UNION ALL
+SELECT 'ref_stadium.venue_type' AS "column", CAST(venue_type AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS failures FROM ref_stadium WHERE venue_type IS NOT NULL AND venue_type NOT IN ('Primary Home', 'Marquee Venue') GROUP BY venue_type
+UNION ALL
+SELECT 'ref_rounds.competition' AS "column", CAST(competition AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS failures FROM ref_rounds WHERE competition IS NOT NULL AND competition NOT IN ('League', 'Cup') GROUP BY competition
+UNION ALL
+SELECT 'team_match_stats.is_home' AS "column", CAST(is_home AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS failures FROM team_match_stats WHERE is_home IS NOT NULL AND is_home NOT IN ('Y', 'N') GROUP BY is_home
+UNION ALL
+SELECT 'team_match_stats.is_away' AS "column", CAST(is_away AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS failures FROM team_match_stats WHERE is_away IS NOT NULL AND is_away NOT IN ('Y', 'N') GROUP BY is_away
+UNION ALL
+SELECT 'team_match_points.match_points' AS "column", CAST(match_points AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS failures FROM team_match_points WHERE match_points IS NOT NULL AND match_points NOT IN (0, 2, 4) GROUP BY match_points
+UNION ALL
+SELECT 'team_match_points.try_bonus_point' AS "column", CAST(try_bonus_point AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS failures FROM team_match_points WHERE try_bonus_point IS NOT NULL AND try_bonus_point NOT IN (0, 1) GROUP BY try_bonus_point
+UNION ALL
+SELECT 'team_match_points.losing_bonus_point' AS "column", CAST(losing_bonus_point AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS failures FROM team_match_points WHERE losing_bonus_point IS NOT NULL AND losing_bonus_point NOT IN (0, 1) GROUP BY losing_bonus_point

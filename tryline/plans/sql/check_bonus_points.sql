@@ -1,0 +1,6 @@
+-- needs: team_match_points
+SELECT match_id, team_id, match_points, losing_bonus_point, try_bonus_point, total_points
+FROM team_match_points
+WHERE coalesce((losing_bonus_point = 1 AND match_points <> 0)
+               OR total_points <> match_points + losing_bonus_point + try_bonus_point
+               OR total_points > 5, false)

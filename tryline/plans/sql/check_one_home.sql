@@ -1,0 +1,3 @@
+-- needs: team_match_stats
+SELECT match_id, CAST(count_if(is_home = 'Y') AS BIGINT) AS home_rows FROM team_match_stats
+GROUP BY match_id HAVING count_if(is_home = 'Y') <> 1

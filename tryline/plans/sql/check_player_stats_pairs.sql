@@ -1,0 +1,3 @@
+-- needs: stg_player_stats
+SELECT match_id, player_id, CAST(count(*) AS BIGINT) AS failures FROM stg_player_stats
+GROUP BY match_id, player_id HAVING count(*) > 1

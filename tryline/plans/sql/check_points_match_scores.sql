@@ -1,0 +1,5 @@
+-- needs: team_match_points, team_match_scores
+SELECT p.match_id, p.team_id, s.team_score, s.opponent_score, p.match_points
+FROM team_match_points p JOIN team_match_scores s ON p.match_id = s.match_id AND p.team_id = s.team_id
+WHERE p.match_points <> CASE WHEN s.team_score > s.opponent_score THEN 4
+                             WHEN s.team_score = s.opponent_score THEN 2 ELSE 0 END

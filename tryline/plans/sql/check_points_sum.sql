@@ -1,0 +1,3 @@
+-- needs: team_match_points
+SELECT match_id, CAST(sum(match_points) AS BIGINT) AS points_sum FROM team_match_points
+WHERE match_points IS NOT NULL GROUP BY match_id HAVING sum(match_points) <> 4

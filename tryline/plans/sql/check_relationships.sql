@@ -1,0 +1,14 @@
+-- needs: fact_team_match, dim_player, dim_team, dim_position, dim_stadium, team_match_stats
+SELECT 'fact_team_match.team_key->dim_team.team_key' AS relation, CAST(team_key AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS failures FROM fact_team_match WHERE team_key IS NOT NULL AND team_key NOT IN (SELECT team_key FROM dim_team WHERE team_key IS NOT NULL) GROUP BY team_key
+UNION ALL
+SELECT 'dim_player.team_key->dim_team.team_key' AS relation, CAST(team_key AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS failures FROM dim_player WHERE team_key IS NOT NULL AND team_key NOT IN (SELECT team_key FROM dim_team WHERE team_key IS NOT NULL) GROUP BY team_key
+UNION ALL
+SELECT 'dim_player.primary_position_key->dim_position.position_id' AS relation, CAST(primary_position_key AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS failures FROM dim_player WHERE primary_position_key IS NOT NULL AND primary_position_key NOT IN (SELECT position_id FROM dim_position WHERE position_id IS NOT NULL) GROUP BY primary_position_key
+UNION ALL
+SELECT 'dim_player.secondary_position_key->dim_position.position_id' AS relation, CAST(secondary_position_key AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS failures FROM dim_player WHERE secondary_position_key IS NOT NULL AND secondary_position_key NOT IN (SELECT position_id FROM dim_position WHERE position_id IS NOT NULL) GROUP BY secondary_position_key
+UNION ALL
+SELECT 'dim_player.tertiary_position_key->dim_position.position_id' AS relation, CAST(tertiary_position_key AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS failures FROM dim_player WHERE tertiary_position_key IS NOT NULL AND tertiary_position_key NOT IN (SELECT position_id FROM dim_position WHERE position_id IS NOT NULL) GROUP BY tertiary_position_key
+UNION ALL
+SELECT 'dim_team.home_stadium_key->dim_stadium.stadium_key' AS relation, CAST(home_stadium_key AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS failures FROM dim_team WHERE home_stadium_key IS NOT NULL AND home_stadium_key NOT IN (SELECT stadium_key FROM dim_stadium WHERE stadium_key IS NOT NULL) GROUP BY home_stadium_key
+UNION ALL
+SELECT 'team_match_stats.team_id->ref_team.team_id' AS relation, CAST(team_id AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS failures FROM team_match_stats WHERE team_id IS NOT NULL AND team_id NOT IN (SELECT team_id FROM ref_team WHERE team_id IS NOT NULL) GROUP BY team_id

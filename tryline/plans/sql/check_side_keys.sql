@@ -1,0 +1,6 @@
+-- needs: team_match_stats
+SELECT 'duplicate_side' AS "check", match_id, team_id, CAST(count(*) AS BIGINT) AS failures
+FROM team_match_stats GROUP BY match_id, team_id HAVING count(*) > 1
+UNION ALL
+SELECT 'null_team_id', match_id, NULL, CAST(count(*) AS BIGINT)
+FROM team_match_stats WHERE team_id IS NULL GROUP BY match_id

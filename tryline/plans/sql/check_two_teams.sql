@@ -1,0 +1,2 @@
+-- needs: fact_team_match
+SELECT match_id, CAST(count(*) AS BIGINT) AS rows FROM fact_team_match GROUP BY match_id HAVING count(*) <> 2

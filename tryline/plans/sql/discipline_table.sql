@@ -1,0 +1,8 @@
+-- needs: team_match_stats
+SELECT team_id,
+  CAST(count_if(penalties_conceded IS NOT NULL OR yellow_cards IS NOT NULL OR red_cards IS NOT NULL) AS BIGINT) AS matches_with_stats,
+  coalesce(sum(yellow_cards), 0.0) AS yellow_cards, coalesce(sum(red_cards), 0.0) AS red_cards,
+  coalesce(sum(penalties_conceded), 0.0) AS penalties_conceded,
+  CASE WHEN count_if(penalties_conceded IS NOT NULL OR yellow_cards IS NOT NULL OR red_cards IS NOT NULL) > 0
+       THEN coalesce(sum(penalties_conceded), 0.0) / count_if(penalties_conceded IS NOT NULL OR yellow_cards IS NOT NULL OR red_cards IS NOT NULL) END AS penalties_per_match
+FROM team_match_stats WHERE team_id IS NOT NULL GROUP BY team_id

@@ -1,0 +1,11 @@
+-- needs: side_points
+WITH sides AS (SELECT match_id, team_id, mp FROM side_points WHERE team_id IS NOT NULL),
+pairs AS (
+  SELECT DISTINCT a.match_id, least(a.team_id, b.team_id) AS team_a, greatest(a.team_id, b.team_id) AS team_b
+  FROM sides a JOIN sides b ON a.match_id = b.match_id AND a.team_id <> b.team_id
+  WHERE a.mp IS NOT NULL)
+SELECT team_a, team_b, CAST(count(*) AS BIGINT) AS matches,
+  CAST(count_if(EXISTS (SELECT 1 FROM sides s WHERE s.match_id = p.match_id AND s.team_id = p.team_a AND s.mp = 4)) AS BIGINT) AS team_a_wins,
+  CAST(count_if(EXISTS (SELECT 1 FROM sides s WHERE s.match_id = p.match_id AND s.team_id = p.team_b AND s.mp = 4)) AS BIGINT) AS team_b_wins,
+  CAST(count_if(EXISTS (SELECT 1 FROM sides s WHERE s.match_id = p.match_id AND s.team_id IN (p.team_a, p.team_b) AND s.mp = 2)) AS BIGINT) AS draws
+FROM pairs p GROUP BY team_a, team_b

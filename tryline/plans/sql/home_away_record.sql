@@ -1,0 +1,6 @@
+-- needs: side_points
+SELECT team_id, is_home,
+  CAST(count_if(mp IS NOT NULL) AS BIGINT) AS played,
+  CAST(count_if(mp = 4) AS BIGINT) AS won, CAST(count_if(mp = 2) AS BIGINT) AS drawn, CAST(count_if(mp = 0) AS BIGINT) AS lost,
+  CAST(sum(tp) AS BIGINT) AS league_points
+FROM side_points WHERE team_id IS NOT NULL GROUP BY team_id, is_home

@@ -1,0 +1,6 @@
+-- needs: stg_player_stats
+SELECT player_id, CAST(count(DISTINCT match_id) AS BIGINT) AS appearances,
+  sum(tries) AS tries, sum(points) AS points, sum(carries) AS carries, sum(metres_carried) AS metres_carried,
+  sum(line_breaks) AS line_breaks, sum(tackles_made) AS tackles_made, sum(tackles_missed) AS tackles_missed,
+  sum(turnovers_won) AS turnovers_won, sum(yellow_cards) AS yellow_cards, sum(red_cards) AS red_cards
+FROM stg_player_stats GROUP BY player_id

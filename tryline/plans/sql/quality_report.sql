@@ -1,0 +1,29 @@
+-- needs: check_season_match_keys, check_team_stats_keys, check_player_stats_pairs, check_side_keys, check_two_teams, check_one_home, check_points_sum, check_points_match_scores, check_bonus_points, check_accepted_values, check_relationships, fact_team_match
+WITH c AS (
+SELECT 'check_season_match_keys' AS check_name, CAST(count(*) AS BIGINT) AS failures FROM check_season_match_keys
+UNION ALL
+SELECT 'check_team_stats_keys' AS check_name, CAST(count(*) AS BIGINT) AS failures FROM check_team_stats_keys
+UNION ALL
+SELECT 'check_player_stats_pairs' AS check_name, CAST(count(*) AS BIGINT) AS failures FROM check_player_stats_pairs
+UNION ALL
+SELECT 'check_side_keys' AS check_name, CAST(count(*) AS BIGINT) AS failures FROM check_side_keys
+UNION ALL
+SELECT 'check_two_teams' AS check_name, CAST(count(*) AS BIGINT) AS failures FROM check_two_teams
+UNION ALL
+SELECT 'check_one_home' AS check_name, CAST(count(*) AS BIGINT) AS failures FROM check_one_home
+UNION ALL
+SELECT 'check_points_sum' AS check_name, CAST(count(*) AS BIGINT) AS failures FROM check_points_sum
+UNION ALL
+SELECT 'check_points_match_scores' AS check_name, CAST(count(*) AS BIGINT) AS failures FROM check_points_match_scores
+UNION ALL
+SELECT 'check_bonus_points' AS check_name, CAST(count(*) AS BIGINT) AS failures FROM check_bonus_points
+UNION ALL
+SELECT 'check_accepted_values' AS check_name, CAST(count(*) AS BIGINT) AS failures FROM check_accepted_values
+UNION ALL
+SELECT 'check_relationships' AS check_name, CAST(count(*) AS BIGINT) AS failures FROM check_relationships
+UNION ALL
+SELECT 'not_null_total_points', CAST(count(*) AS BIGINT) FROM fact_team_match WHERE total_points IS NULL
+)
+SELECT check_name, CASE WHEN failures = 0 THEN 'pass'
+  WHEN check_name IN ('check_player_stats_pairs', 'not_null_total_points') THEN 'warn' ELSE 'error' END AS status,
+  failures FROM c

@@ -1,0 +1,13 @@
+-- needs: side_points
+WITH lr AS (SELECT * FROM ref_rounds WHERE competition = 'League' AND start_date <= end_date),
+rd AS (SELECT lr.round_id, CAST(strftime(d, '%Y%m%d') AS BIGINT) AS date_key
+       FROM lr, LATERAL (SELECT unnest(generate_series(CAST(start_date AS TIMESTAMP), CAST(end_date AS TIMESTAMP), INTERVAL 1 DAY)) AS d) g),
+hit AS (SELECT rd.round_id, s.team_id, s.tp FROM side_points s JOIN rd ON s.date_key = rd.date_key WHERE s.team_id IS NOT NULL),
+teams AS (SELECT DISTINCT team_id FROM hit),
+grid AS (SELECT lr.round_id, lr.end_date, t.team_id FROM lr, teams t),
+pts AS (SELECT round_id, team_id, sum(tp) AS p FROM hit GROUP BY round_id, team_id),
+r AS (SELECT g.round_id, g.team_id, g.end_date, CAST(coalesce(p.p, 0) AS BIGINT) AS round_points
+      FROM grid g LEFT JOIN pts p ON g.round_id = p.round_id AND g.team_id = p.team_id)
+SELECT a.round_id, a.team_id, a.round_points,
+       (SELECT CAST(sum(b.round_points) AS BIGINT) FROM r b WHERE b.team_id = a.team_id AND b.end_date <= a.end_date) AS cumulative_points
+FROM r a

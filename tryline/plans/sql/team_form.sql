@@ -1,0 +1,9 @@
+-- needs: side_points
+WITH r AS (
+  SELECT team_id, date_key, mp,
+         row_number() OVER (PARTITION BY team_id ORDER BY date_key DESC, match_id DESC) AS rk
+  FROM side_points WHERE team_id IS NOT NULL AND mp IS NOT NULL)
+SELECT team_id,
+       string_agg(CASE mp WHEN 4 THEN 'W' WHEN 2 THEN 'D' ELSE 'L' END, '' ORDER BY rk DESC) AS form,
+       max(date_key) AS last_match_date
+FROM r WHERE rk <= 5 GROUP BY team_id

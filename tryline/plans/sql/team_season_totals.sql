@@ -1,0 +1,40 @@
+-- needs: team_match_stats
+SELECT team_id, CAST(count(*) AS BIGINT) AS matches,
+  CAST(count_if(tries IS NOT NULL OR penalty_tries IS NOT NULL OR conversions IS NOT NULL OR penalty_goals IS NOT NULL OR drop_goals IS NOT NULL OR red_cards IS NOT NULL OR yellow_cards IS NOT NULL OR entries_22m IS NOT NULL OR conversion_22m IS NOT NULL OR line_breaks IS NOT NULL OR carries IS NOT NULL OR kicks IS NOT NULL OR post_contact_metres IS NOT NULL OR dominant_tackles IS NOT NULL OR tackles_made IS NOT NULL OR tackles_missed IS NOT NULL OR turnovers_won IS NOT NULL OR tackle_turnover IS NOT NULL OR tackle_offload_allowed IS NOT NULL OR ruck_speed_0_3_pct IS NOT NULL OR ruck_speed_3_6_pct IS NOT NULL OR ruck_speed_6_plus_pct IS NOT NULL OR rucks_won IS NOT NULL OR clean_breaks IS NOT NULL OR lineouts_won IS NOT NULL OR passes IS NOT NULL OR penalties_conceded IS NOT NULL OR possession IS NOT NULL OR total_scrums IS NOT NULL OR scrums_won IS NOT NULL OR tackles IS NOT NULL OR total_lineouts IS NOT NULL OR metres_carried IS NOT NULL OR try_assists IS NOT NULL OR turnovers IS NOT NULL OR offloads IS NOT NULL) AS BIGINT) AS matches_with_stats,
+  sum(tries) AS tries,
+  sum(penalty_tries) AS penalty_tries,
+  sum(conversions) AS conversions,
+  sum(penalty_goals) AS penalty_goals,
+  sum(drop_goals) AS drop_goals,
+  sum(red_cards) AS red_cards,
+  sum(yellow_cards) AS yellow_cards,
+  sum(entries_22m) AS entries_22m,
+  sum(conversion_22m) AS conversion_22m,
+  sum(line_breaks) AS line_breaks,
+  sum(carries) AS carries,
+  sum(kicks) AS kicks,
+  sum(post_contact_metres) AS post_contact_metres,
+  sum(dominant_tackles) AS dominant_tackles,
+  sum(tackles_made) AS tackles_made,
+  sum(tackles_missed) AS tackles_missed,
+  sum(turnovers_won) AS turnovers_won,
+  sum(tackle_turnover) AS tackle_turnover,
+  sum(tackle_offload_allowed) AS tackle_offload_allowed,
+  sum(ruck_speed_0_3_pct) AS ruck_speed_0_3_pct,
+  sum(ruck_speed_3_6_pct) AS ruck_speed_3_6_pct,
+  sum(ruck_speed_6_plus_pct) AS ruck_speed_6_plus_pct,
+  sum(rucks_won) AS rucks_won,
+  sum(clean_breaks) AS clean_breaks,
+  sum(lineouts_won) AS lineouts_won,
+  sum(passes) AS passes,
+  sum(penalties_conceded) AS penalties_conceded,
+  sum(possession) AS possession,
+  sum(total_scrums) AS total_scrums,
+  sum(scrums_won) AS scrums_won,
+  sum(tackles) AS tackles,
+  sum(total_lineouts) AS total_lineouts,
+  sum(metres_carried) AS metres_carried,
+  sum(try_assists) AS try_assists,
+  sum(turnovers) AS turnovers,
+  sum(offloads) AS offloads
+FROM team_match_stats WHERE team_id IS NOT NULL GROUP BY team_id

@@ -1,0 +1,5 @@
+-- needs: player_season_totals, dim_player
+WITH s AS (SELECT player_id, tries FROM player_season_totals WHERE tries > 0),
+r AS (SELECT player_id, tries, (SELECT count(*) FROM s b WHERE b.tries > a.tries) + 1 AS rk FROM s a)
+SELECT r.player_id, d.name, r.tries, CAST(r.rk AS BIGINT) AS rank
+FROM r LEFT JOIN dim_player d ON r.player_id = d.player_id WHERE r.rk <= 10
