@@ -128,10 +128,3 @@ def patch_player_table(spark: SparkSession, base_dir: str) -> DataFrame:
     s = Season(spark, base_dir)
     return players.patch_player_table(s.season_player_stats, s.player_rules.patches)
 
-
-def standings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """League points per club: the sum of total points of its side rows."""
-    pts = Season(spark, base_dir).team_match_points
-    return pts.where(F.col("team_id").isNotNull()).groupBy("team_id").agg(
-        F.sum("total_points").cast("long").alias("league_points")
-    )

@@ -1,15 +1,25 @@
 """The season model: every derived table of the extract and the team-match
-star schema, built lazily from one folder of landed tables.
-
-Each property is a lazy DataFrame; nothing runs until an action. Queries
-that share a step share its plan, and Spark reuses identical exchanges.
+star schema, built from one folder of landed tables.
+
+Most properties are lazy DataFrames. The few steps that many others read
+(in-window candidate rows, season matches, season player rows, side rows
+and side results) are materialised once when first used, which cuts the
+lineage: later plans start from the stored rows instead of repeating the
+whole history scan in every branch. With a checkpoint folder configured
+(``spark.checkpoint.dir``) each is written there once as a Parquet table
+and read back, which survives the loss of executors and gives the planner
+real sizes for its join choices; otherwise they are persisted to memory and
+local disk and recomputed from lineage if lost.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tryline.config import (
     DEFAULT_CALENDAR,
@@ -23,6 +33,7 @@ from tryline.config import (
 )
 from tryline.operators import dimensions, ingest, matches, players, scoring
 from tryline.schemas import SEASON_MATCH_COLUMNS
+from tryline.session import checkpoint_dir
 from tryline.sources.tables import Tables
 
 
@@ -37,6 +48,7 @@ class Season:
         scoring_rules: ScoringRules = DEFAULT_SCORING,
         player_rules: PlayerRules = DEFAULT_PLAYER_RULES,
         calendar: CalendarSpan = DEFAULT_CALENDAR,
+        materialize: str = "auto",
     ):
         self.spark = spark
         self.tables = Tables(spark, base_dir)
@@ -44,12 +56,49 @@ class Season:
         self.scoring_rules = scoring_rules
         self.player_rules = player_rules
         self.calendar = calendar
+        if materialize == "auto":
+            materialize = "checkpoint" if checkpoint_dir(spark) else "persist"
+        if materialize not in ("checkpoint", "persist", "none"):
+            raise ValueError(f"unknown materialize mode {materialize!r}")
+        self.materialize = materialize
+        self._stored: list[DataFrame] = []
+        self._run_dir: str | None = None
+        self._steps = 0
+
+    def _stage(self, df: DataFrame) -> DataFrame:
+        """Materialise a step that many plans read (see module docs)."""
+        if self.materialize == "checkpoint":
+            if self._run_dir is None:
+                root = checkpoint_dir(self.spark).rstrip("/")
+                self._run_dir = f"{root}/tryline-{uuid.uuid4().hex}"
+            self._steps += 1
+            path = f"{self._run_dir}/step-{self._steps}"
+            df.write.parquet(path)
+            return self.spark.read.schema(df.schema).parquet(path)
+        if self.materialize == "persist":
+            stored = df.persist(StorageLevel.MEMORY_AND_DISK)
+            self._stored.append(stored)
+            return stored
+        return df
+
+    def release(self) -> None:
+        """Drop persisted steps from the cache and remove the checkpoint
+        tables this model wrote. DataFrames derived from them must not be
+        used afterwards."""
+        for df in self._stored:
+            df.unpersist()
+        self._stored.clear()
+        if self._run_dir is not None:
+            jvm = self.spark.sparkContext._jvm
+            path = jvm.org.apache.hadoop.fs.Path(self._run_dir)
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            self._run_dir = None
 
     # ---- ingest -------------------------------------------------------
     @cached_property
     def candidate_rows(self) -> DataFrame:
         t = self.tables
-        return ingest.candidate_rows(t.match_registry, t.match_details, self.scope)
+        return self._stage(ingest.candidate_rows(t.match_registry, t.match_details, self.scope))
 
     @cached_property
     def labelled(self) -> DataFrame:
@@ -61,8 +110,12 @@ class Season:
 
     @cached_property
     def season_rows(self) -> DataFrame:
-        t = self.tables
-        return ingest.season_match_rows(t.match_registry, t.match_details, t.ref_team, self.scope)
+        """Season matches with the raw file date and a rescue flag."""
+        rescued = ingest.rescued_matches(self.rescue_candidates, self.labelled, self.scope)
+        both = self.labelled.withColumn("rescued", F.lit(False)).unionByName(
+            rescued.withColumn("rescued", F.lit(True))
+        )
+        return self._stage(ingest.season_window(both, self.scope))
 
     @cached_property
     def season_matches(self) -> DataFrame:
@@ -82,9 +135,9 @@ class Season:
 
     @cached_property
     def season_player_stats(self) -> DataFrame:
-        return ingest.season_player_stats(
+        return self._stage(ingest.season_player_stats(
             self.tables.player_history_clean, self.roster, self.season_matches
-        )
+        ))
 
     # ---- side rows ----------------------------------------------------
     @cached_property
@@ -108,7 +161,7 @@ class Season:
     @cached_property
     def side_rows(self) -> DataFrame:
         sides = matches.unpivot_sides(self.kept_matches)
-        return matches.attach_team_stats(sides, self.season_team_stats)
+        return self._stage(matches.attach_team_stats(sides, self.season_team_stats))
 
     @cached_property
     def team_match_stats(self) -> DataFrame:
@@ -121,7 +174,7 @@ class Season:
 
     @cached_property
     def results(self) -> DataFrame:
-        return scoring.side_results(self.team_match_stats, self.pairs, self.scoring_rules)
+        return self._stage(scoring.side_results(self.team_match_stats, self.pairs, self.scoring_rules))
 
     @cached_property
     def team_match_scores(self) -> DataFrame:

@@ -19,7 +19,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def union_by_name(frames: list[DataFrame]) -> DataFrame:
@@ -33,27 +33,45 @@ def scan_keyed_files(
     schema: StructType,
     keys: DataFrame | None = None,
     key_column: str = "key",
+    layout: str = "files",
     skip_unreadable: bool = False,
 ) -> DataFrame:
-    """Read every ``<key>.parquet`` under ``directory`` with a declared schema.
+    """Read the per-key landed files under ``directory`` in one scan.
+
+    ``layout="files"``: one ``<key>.parquet`` per key; the key is the file
+    name without extension. ``layout="partitioned"``: one
+    ``<key_column>=<key>/`` folder per key, as Spark's partitioned writer
+    lays them out; a semi-join with ``keys`` then prunes folders at scan
+    time. Adds ``key_column`` and ``file_row`` (the row's position in its
+    file, 0 first). When ``keys`` is given (a DataFrame with
+    ``key_column``), only those keys' rows are kept; keys without a file
+    produce no rows (see :func:`missing_keys`).
 
-    Adds ``key_column`` (the file name without extension) and ``file_row``
-    (the row's position inside its file, 0 first). When ``keys`` is given
-    (a DataFrame with ``key_column``), only those files' rows are kept; keys
-    without a file simply produce no rows (see :func:`missing_keys`).
     Columns whose type drifts between files should be left out of
     ``schema``; ``skip_unreadable`` turns on Spark's corrupt-file skipping,
     which also skips files whose declared columns cannot be read.
     """
-    reader = spark.read.schema(schema).option("pathGlobFilter", "*.parquet").option(
-        "recursiveFileLookup", "true"
-    )
+    if layout not in ("files", "partitioned"):
+        raise ValueError(f"unknown layout {layout!r}")
+    fields = [f for f in schema.fields if f.name != key_column]
+    if layout == "partitioned":
+        read_schema = StructType(fields + [StructField(key_column, StringType())])
+    else:
+        read_schema = StructType(fields)
+    reader = spark.read.schema(read_schema).option("pathGlobFilter", "*.parquet")
+    if layout == "files":
+        reader = reader.option("recursiveFileLookup", "true")
     if skip_unreadable:
         reader = reader.option("ignoreCorruptFiles", "true")
-    rows = reader.parquet(directory).select(
-        F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.parquet$", 1).alias(key_column),
+    scanned = reader.parquet(directory)
+    key = (
+        F.col(key_column) if layout == "partitioned"
+        else F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.parquet$", 1)
+    )
+    rows = scanned.select(
+        key.alias(key_column),
         F.col("_metadata.row_index").alias("file_row"),
-        *schema.fieldNames(),
+        *[f.name for f in fields if f.name != "file_row"],
     )
     if keys is not None:
         rows = rows.join(keys.select(key_column), key_column, "left_semi")
