@@ -93,3 +93,13 @@ def test_parse_file_date(spark):
 def test_short_name(spark):
     df = spark.createDataFrame([("Ashton RFC",), ("Ashton",), (None,)], "n string")
     assert [r[0] for r in df.select(C.short_name("n")).collect()] == ["Ashton", "Ashton", None]
+
+
+def test_parse_file_date_ignores_session_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+    try:
+        df = spark.createDataFrame([("2026-03-29 01:30:00",), ("2026-13-01 10:00:00",), ("20260230",)], "t string")
+        got = [r[0] for r in df.select(C.parse_file_date("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [g.isoformat() if g else None for g in got] == ["2026-03-29T01:30:00", None, None]

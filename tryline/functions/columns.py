@@ -194,13 +194,26 @@ def home_evidence(
     )
 
 
+# Readable kickoff texts of landed match files: date and time separated by a
+# space or a "T", or a bare YYYYMMDD date (midnight).
+DATETIME_TEXT = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})$"
+BARE_DATE_TEXT = r"^(\d{4})(\d{2})(\d{2})$"
+
+
 def parse_file_date(c: Column | str) -> Column:
     """Kickoff text of a landed match file as a timestamp without zone.
+
     Accepts ``YYYY-MM-DD HH:MM:SS``, ``YYYY-MM-DDTHH:MM:SS`` and bare
-    ``YYYYMMDD`` (midnight); anything else gives NULL."""
+    ``YYYYMMDD`` (midnight); anything else, including impossible dates,
+    gives NULL. The value is built from its parts, so no session time zone
+    (and no daylight-saving gap) is involved."""
     t = _col(c)
-    return F.coalesce(
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")),
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss")),
-        F.when(F.length(t) == 8, F.try_to_timestamp(t, F.lit("yyyyMMdd"))),
-    ).cast("timestamp_ntz")
+
+    def parts(pattern: str, n: int) -> list[Column]:
+        return [F.regexp_extract(t, pattern, i).try_cast("int") for i in range(1, n + 1)]
+
+    zero = F.lit(0)
+    full = F.try_make_timestamp_ntz(*parts(DATETIME_TEXT, 6))
+    y, m, d = parts(BARE_DATE_TEXT, 3)
+    bare = F.try_make_timestamp_ntz(y, m, d, zero, zero, zero)
+    return F.when(t.rlike(DATETIME_TEXT), full).when(t.rlike(BARE_DATE_TEXT), bare)
