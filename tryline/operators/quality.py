@@ -188,3 +188,45 @@ def raise_on_errors(report_rows) -> None:
     failed = [f"{r['check_name']} ({r['failures']})" for r in report_rows if r["status"] == "error"]
     if failed:
         raise DataQualityError("error-level data checks failed: " + ", ".join(failed))
+
+
+def key_checks(
+    table: str,
+    df: DataFrame,
+    not_null: list[str] = (),
+    unique: list[str] = (),
+    unique_together: list[list[str]] = (),
+) -> DataFrame:
+    """Declared key rules of one table as violation rows
+    ``(check, column, value, failures)``.
+
+    All not-null rules of the table share one aggregate pass; each unique
+    rule is one grouped count (NULLs never repeat a single key, but group
+    together in a combination)."""
+    parts: list[DataFrame] = []
+    if not_null:
+        counts = df.agg(*[F.count_if(F.col(c).isNull()).cast("long").alias(c) for c in not_null])
+        stacked = counts.select(F.inline(F.array(*[
+            F.struct(F.lit(f"{table}.{c}").alias("column"), F.col(c).alias("failures")) for c in not_null
+        ])))
+        parts.append(stacked.where(F.col("failures") > 0).select(
+            F.lit("not_null").alias("check"), "column", F.lit(None).cast("string").alias("value"), "failures"))
+    for c in unique:
+        parts.append(
+            df.where(F.col(c).isNotNull()).groupBy(c).agg(_count()).where(F.col("failures") > 1).select(
+                F.lit("unique").alias("check"), F.lit(f"{table}.{c}").alias("column"),
+                F.col(c).cast("string").alias("value"), "failures"))
+    for cols in unique_together:
+        parts.append(
+            df.groupBy(*cols).agg(_count()).where(F.col("failures") > 1).select(
+                F.lit("unique_combination").alias("check"), F.lit(f"{table}.{'+'.join(cols)}").alias("column"),
+                F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in cols]).alias("value"),
+                "failures"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def missing_parents(label: str, child: DataFrame, col: str, parent: DataFrame, pcol: str) -> DataFrame:
+    """Child keys without a parent, in the ``(check, column, value,
+    failures)`` shape of :func:`key_checks`."""
+    return relationships([(label, child, col, parent, pcol)]).select(
+        F.lit("relationship").alias("check"), F.col("relation").alias("column"), "value", "failures")

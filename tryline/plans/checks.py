@@ -4,6 +4,8 @@ that publish tables: the season extract and the mart build.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,6 +115,45 @@ def check_relationships(spark: SparkSession, base_dir: str) -> DataFrame:
     return _relationships(Season(spark, base_dir))
 
 
+def check_lookup_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Declared key rules of the seven curated lookups: each first column is
+    unique and not NULL, and the listed descriptive columns are not NULL."""
+    t = Season(spark, base_dir).tables
+    return reduce(DataFrame.unionByName, [
+        quality.key_checks("ref_position", t.ref_position,
+                           ["position_id", "position", "position_description", "position_group", "position_unit"],
+                           ["position_id"]),
+        quality.key_checks("ref_stadium", t.ref_stadium,
+                           ["stadium_id", "club_name", "stadium_name", "venue_type"], ["stadium_id"]),
+        quality.key_checks("ref_team", t.ref_team, ["team_id", "team_name"], ["team_id"]),
+        quality.key_checks("ref_team_name_mapping", t.ref_team_name_mapping,
+                           ["source_team_name", "team_id"], ["source_team_name"]),
+        quality.key_checks("ref_venue_team_mapping", t.ref_venue_team_mapping, ["venue_id", "team_id"], ["venue_id"]),
+        quality.key_checks("ref_match_home_team_override", t.ref_match_home_team_override,
+                           ["match_id", "team_id"], ["match_id"]),
+        quality.key_checks("ref_rounds", t.ref_rounds,
+                           ["round_id", "season", "competition", "round_type", "start_date", "end_date"], ["round_id"]),
+    ])
+
+
+def check_mart_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Declared key rules of the published marts: dimension keys unique and
+    not NULL, one fact row per (match_id, team_key), fact keys not NULL, and
+    every fact date present in the date dimension."""
+    s = Season(spark, base_dir)
+    return reduce(DataFrame.unionByName, [
+        quality.key_checks("dim_date", s.dim_date, ["date_id", "date_day"], ["date_id", "date_day"]),
+        quality.key_checks("dim_position", s.dim_position, ["position_id"], ["position_id"]),
+        quality.key_checks("dim_stadium", s.dim_stadium, ["stadium_key"], ["stadium_key"]),
+        quality.key_checks("dim_team", s.dim_team, ["team_key", "team_id"], ["team_key", "team_id"]),
+        quality.key_checks("dim_player", s.dim_player, ["player_key", "team_key", "primary_position_key"], ["player_key"]),
+        quality.key_checks("fact_team_match", s.fact_team_match, ["team_key", "match_id", "date_key"], [],
+                           [["match_id", "team_key"]]),
+        quality.missing_parents("fact_team_match.date_key->dim_date.date_id",
+                                s.fact_team_match, "date_key", s.dim_date, "date_id"),
+    ])
+
+
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """One line per data check with its outcome."""
     return quality.quality_report(_checks(Season(spark, base_dir)))

@@ -1,0 +1,42 @@
+-- needs: dim_date, dim_position, dim_stadium, dim_team, dim_player, fact_team_match
+SELECT 'not_null' AS "check", 'dim_date.date_id' AS "column", CAST(NULL AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS failures FROM dim_date WHERE date_id IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'not_null' AS "check", 'dim_date.date_day' AS "column", CAST(NULL AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS failures FROM dim_date WHERE date_day IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'unique', 'dim_date.date_id', CAST(date_id AS VARCHAR), CAST(count(*) AS BIGINT) FROM dim_date WHERE date_id IS NOT NULL GROUP BY date_id HAVING count(*) > 1
+UNION ALL
+SELECT 'unique', 'dim_date.date_day', CAST(date_day AS VARCHAR), CAST(count(*) AS BIGINT) FROM dim_date WHERE date_day IS NOT NULL GROUP BY date_day HAVING count(*) > 1
+UNION ALL
+SELECT 'not_null' AS "check", 'dim_position.position_id' AS "column", CAST(NULL AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS failures FROM dim_position WHERE position_id IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'unique', 'dim_position.position_id', CAST(position_id AS VARCHAR), CAST(count(*) AS BIGINT) FROM dim_position WHERE position_id IS NOT NULL GROUP BY position_id HAVING count(*) > 1
+UNION ALL
+SELECT 'not_null' AS "check", 'dim_stadium.stadium_key' AS "column", CAST(NULL AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS failures FROM dim_stadium WHERE stadium_key IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'unique', 'dim_stadium.stadium_key', CAST(stadium_key AS VARCHAR), CAST(count(*) AS BIGINT) FROM dim_stadium WHERE stadium_key IS NOT NULL GROUP BY stadium_key HAVING count(*) > 1
+UNION ALL
+SELECT 'not_null' AS "check", 'dim_team.team_key' AS "column", CAST(NULL AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS failures FROM dim_team WHERE team_key IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'not_null' AS "check", 'dim_team.team_id' AS "column", CAST(NULL AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS failures FROM dim_team WHERE team_id IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'unique', 'dim_team.team_key', CAST(team_key AS VARCHAR), CAST(count(*) AS BIGINT) FROM dim_team WHERE team_key IS NOT NULL GROUP BY team_key HAVING count(*) > 1
+UNION ALL
+SELECT 'unique', 'dim_team.team_id', CAST(team_id AS VARCHAR), CAST(count(*) AS BIGINT) FROM dim_team WHERE team_id IS NOT NULL GROUP BY team_id HAVING count(*) > 1
+UNION ALL
+SELECT 'not_null' AS "check", 'dim_player.player_key' AS "column", CAST(NULL AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS failures FROM dim_player WHERE player_key IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'not_null' AS "check", 'dim_player.team_key' AS "column", CAST(NULL AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS failures FROM dim_player WHERE team_key IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'not_null' AS "check", 'dim_player.primary_position_key' AS "column", CAST(NULL AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS failures FROM dim_player WHERE primary_position_key IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'unique', 'dim_player.player_key', CAST(player_key AS VARCHAR), CAST(count(*) AS BIGINT) FROM dim_player WHERE player_key IS NOT NULL GROUP BY player_key HAVING count(*) > 1
+UNION ALL
+SELECT 'not_null' AS "check", 'fact_team_match.team_key' AS "column", CAST(NULL AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS failures FROM fact_team_match WHERE team_key IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'not_null' AS "check", 'fact_team_match.match_id' AS "column", CAST(NULL AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS failures FROM fact_team_match WHERE match_id IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'not_null' AS "check", 'fact_team_match.date_key' AS "column", CAST(NULL AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS failures FROM fact_team_match WHERE date_key IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'unique_combination', 'fact_team_match.match_id+team_key', coalesce(CAST(match_id AS VARCHAR), 'NULL') || '|' || coalesce(CAST(team_key AS VARCHAR), 'NULL'), CAST(count(*) AS BIGINT) FROM fact_team_match GROUP BY match_id, team_key HAVING count(*) > 1
+UNION ALL
+SELECT 'relationship', 'fact_team_match.date_key->dim_date.date_id', CAST(date_key AS VARCHAR), CAST(count(*) AS BIGINT) FROM fact_team_match WHERE date_key IS NOT NULL AND date_key NOT IN (SELECT date_id FROM dim_date WHERE date_id IS NOT NULL) GROUP BY date_key
