@@ -2,8 +2,8 @@
 star schema, built from one folder of landed tables.
 
 Most properties are lazy DataFrames. The few steps that many others read
-(in-window candidate rows, season matches, season player rows, side rows
-and side results) are materialised once when first used, which cuts the
+(in-window candidate rows, season matches, the squad roster, season player
+rows, side rows and side results) are materialised once when first used, which cuts the
 lineage: later plans start from the stored rows instead of repeating the
 whole history scan in every branch. With a checkpoint folder configured
 (``spark.checkpoint.dir``) each is written there once as a Parquet table
@@ -131,7 +131,7 @@ class Season:
 
     @cached_property
     def roster(self) -> DataFrame:
-        return ingest.squad_roster(self.tables.team_history, self.participants)
+        return self._stage(ingest.squad_roster(self.tables.team_history, self.participants))
 
     @cached_property
     def season_player_stats(self) -> DataFrame:
