@@ -66,3 +66,14 @@ def test_player_stream_restart_counts_rows_once(spark, scratch, sf001):
     sink = run()
     got = spark.read.parquet(sink).select(*s.season_player_stats.columns)
     assert bag(got.collect()) == bag(s.season_player_stats.collect())
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, scratch, sf001):
+    from tryline.plans.streams import stream_season_matches
+
+    s = Season(spark, sf001)
+    folder = f"{scratch}/folder-tables-{uuid.uuid4().hex[:8]}"
+    for name in ("match_registry", "match_details", "ref_team"):
+        s.tables.table(name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    got = stream_season_matches(spark, folder)
+    assert bag(got.collect()) == bag(s.season_matches.collect())

@@ -9,14 +9,13 @@ the resulting table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tryline.operators import ingest
 from tryline.plans.season import Season
 from tryline.schemas import MATCH_DETAILS, PLAYER_HISTORY
 from tryline.streaming.ingest import (
     candidate_stream,
-    read_landed_stream,
+    landed_table_stream,
     run_to_sink,
     season_matches_from_candidates,
     season_player_stream,
@@ -27,7 +26,7 @@ from tryline.streaming.ingest import (
 def stream_season_player_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Season player rows kept current from arriving player files."""
     s = Season(spark, base_dir)
-    landed = read_landed_stream(spark, base_dir, PLAYER_HISTORY, "player_history*.parquet")
+    landed = landed_table_stream(spark, base_dir, "player_history", PLAYER_HISTORY)
     stream = season_player_stream(landed, s.roster, s.season_matches.select("match_id"))
     sink = run_to_sink(stream, stream_root(spark, "season_player_stats", base_dir), "season_player_stats")
     columns = ["player_id", "name", "player_name"] + [
@@ -39,10 +38,10 @@ def stream_season_player_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_season_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Season matches kept current from arriving match files."""
     s = Season(spark, base_dir)
-    landed = read_landed_stream(spark, base_dir, MATCH_DETAILS, "match_details*.parquet")
+    landed = landed_table_stream(spark, base_dir, "match_details", MATCH_DETAILS)
     stream = candidate_stream(
         landed, s.tables.match_registry, ingest.member_ids(s.tables.ref_team), s.scope
     )
     sink = run_to_sink(stream, stream_root(spark, "season_matches", base_dir), "season_match_candidates")
     candidates = spark.read.schema(stream.schema).parquet(sink)
-    return season_matches_from_candidates(candidates, s.scope).withColumn("date", F.col("date"))
+    return season_matches_from_candidates(candidates, s.scope)

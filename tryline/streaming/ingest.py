@@ -48,6 +48,20 @@ def read_landed_stream(spark: SparkSession, folder: str, schema, file_glob: str
     return reader.parquet(folder)
 
 
+def landed_table_stream(spark: SparkSession, base_dir: str, name: str, schema,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of the landed table ``<base_dir>/<name>.parquet``: the files
+    inside it when it is a folder of part files, else the single file of
+    that name in ``base_dir``."""
+    path = f"{base_dir.rstrip('/')}/{name}.parquet"
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory():
+        return read_landed_stream(spark, path, schema, "*.parquet", max_files_per_trigger)
+    return read_landed_stream(spark, base_dir, schema, f"{name}.parquet", max_files_per_trigger)
+
+
 def season_player_stream(landed: DataFrame, roster: DataFrame, match_ids: DataFrame) -> DataFrame:
     """Arriving player rows of roster players in season matches, NaN as NULL."""
     scoped = landed.join(match_ids, "match_id", "left_semi").join(roster, "player_id", "left_semi")
