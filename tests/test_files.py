@@ -66,3 +66,25 @@ def test_publish_skips_empty_and_keeps_previous(spark, scratch):
     assert publish_table(first.where("n = 1"), root, "t") == 1
     assert [r.n for r in read_published(spark, root, "t").collect()] == [1]
     assert not [p for p in os.listdir(f"{root}/t") if p.startswith("_staging")]
+
+
+def test_load_seed_keeps_text_columns_and_quoted_commas(spark, scratch):
+    from tryline.sources.tables import load_seed
+
+    path = f"{scratch}/seed-{uuid.uuid4().hex[:8]}.csv"
+    with open(path, "w") as fh:
+        fh.write("position_id,position,position_description,position_group,position_unit,shirt_number\n")
+        fh.write('4,lock,"Lock, second row",Second Row,Forwards,4/5\n')
+        fh.write("-1,unknown,Unknown,Unknown,Unknown,N/A\n")
+    rows = sorted(tuple(r) for r in load_seed(spark, path, "ref_position").collect())
+    assert rows == [(-1, "unknown", "Unknown", "Unknown", "Unknown", "N/A"),
+                    (4, "lock", "Lock, second row", "Second Row", "Forwards", "4/5")]
+
+
+def test_materialize_as_view_and_table(spark, scratch):
+    from tryline.sources.files import materialize
+
+    df = spark.createDataFrame([(1,), (2,)], "n long")
+    assert materialize(df, "tiny_view").count() == 2
+    root = f"{scratch}/mat-{uuid.uuid4().hex[:8]}"
+    assert sorted(r.n for r in materialize(df, "tiny", "table", root).collect()) == [1, 2]

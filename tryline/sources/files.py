@@ -113,6 +113,22 @@ def publish_table(df: DataFrame, root: str, name: str) -> int:
     return rows
 
 
+def materialize(df: DataFrame, name: str, kind: str = "view", root: str | None = None) -> DataFrame:
+    """Make a result available under ``name``: as a temporary view (staging
+    and intermediate steps, nothing is stored) or as a published table
+    version under ``root`` (marts). Returns a DataFrame reading it."""
+    spark = df.sparkSession
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return spark.table(name)
+    if kind == "table":
+        if root is None:
+            raise ValueError("a table needs a root folder")
+        publish_table(df, root, name)
+        return read_published(spark, root, name)
+    raise ValueError(f"unknown kind {kind!r}")
+
+
 def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
     """Path of the newest published version of a table, if any."""
     table_dir = f"{root.rstrip('/')}/{name}"

@@ -24,6 +24,22 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def load_seed(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a curated lookup kept as a headed CSV file with its declared
+    schema. Quoted fields may hold commas; text columns such as
+    ``last_premiership_title`` (a year or ``N/A``) and ``shirt_number``
+    (``4/5``) stay text. A row that does not fit the schema fails the read
+    instead of turning into NULLs."""
+    return (
+        spark.read.schema(TABLE_SCHEMAS[name])
+        .option("header", "true")
+        .option("mode", "FAILFAST")
+        .option("multiLine", "true")
+        .option("escape", '"')
+        .csv(path)
+    )
+
+
 def without_nan(df: DataFrame, columns: list[str]) -> DataFrame:
     """Turn NaN into NULL in the given double columns, keeping column order."""
     wanted = set(columns)
