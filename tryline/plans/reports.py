@@ -5,8 +5,11 @@ Each function takes ``(spark, base_dir)`` and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tryline.config import DEFAULT_SCORING
 from tryline.operators import history, players, reports
 from tryline.plans.season import Season
 
@@ -16,6 +19,13 @@ def league_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.league_table(Season(spark, base_dir).results)
 
 
+def league_table_without_penalty_try_bonus(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Season standings with penalty tries left out of the try bonus, to
+    size how much counting them changes the table."""
+    rules = replace(DEFAULT_SCORING, penalty_tries_in_bonus=False)
+    return reports.league_table(Season(spark, base_dir, scoring_rules=rules).results)
+
+
 def standings_by_round(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cumulative league points per club after each league round."""
     s = Season(spark, base_dir)

@@ -1,0 +1,9 @@
+-- needs: side_points_open_play
+SELECT team_id,
+  CAST(count_if(mp IS NOT NULL) AS BIGINT) AS played,
+  CAST(count_if(mp = 4) AS BIGINT) AS won, CAST(count_if(mp = 2) AS BIGINT) AS drawn, CAST(count_if(mp = 0) AS BIGINT) AS lost,
+  sum(CASE WHEN mp IS NOT NULL THEN s_score END) AS points_for,
+  sum(CASE WHEN mp IS NOT NULL THEN o_score END) AS points_against,
+  CAST(sum(tb) AS BIGINT) AS try_bonus, CAST(sum(lb) AS BIGINT) AS losing_bonus,
+  CAST(sum(tp) AS BIGINT) AS league_points
+FROM side_points_open_play WHERE team_id IS NOT NULL GROUP BY team_id

@@ -1,0 +1,14 @@
+-- needs: team_match_stats, team_match_scores
+-- Side points as in side_points, with penalty tries left out of the try bonus.
+WITH sc AS (SELECT DISTINCT match_id, team_id, team_score, opponent_score, is_score_swapped FROM team_match_scores),
+j AS (
+  SELECT s.*, sc.team_score AS s_score, sc.opponent_score AS o_score, sc.is_score_swapped AS swapped,
+         CASE WHEN sc.team_score IS NULL OR sc.opponent_score IS NULL THEN NULL
+              WHEN sc.team_score > sc.opponent_score THEN 4
+              WHEN sc.team_score = sc.opponent_score THEN 2 ELSE 0 END AS mp,
+         CASE WHEN sc.team_score < sc.opponent_score AND sc.opponent_score - sc.team_score <= 7 THEN 1 ELSE 0 END AS lb,
+         CASE WHEN coalesce(s.tries, 0) >= 4 THEN 1 ELSE 0 END AS tb
+  FROM team_match_stats s
+  LEFT JOIN sc ON s.match_id = sc.match_id AND s.team_id = sc.team_id
+)
+SELECT *, mp + lb + tb AS tp FROM j
