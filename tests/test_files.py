@@ -88,3 +88,14 @@ def test_materialize_as_view_and_table(spark, scratch):
     assert materialize(df, "tiny_view").count() == 2
     root = f"{scratch}/mat-{uuid.uuid4().hex[:8]}"
     assert sorted(r.n for r in materialize(df, "tiny", "table", root).collect()) == [1, 2]
+
+
+def test_stopped_publish_stays_invisible(spark, scratch):
+    root = f"{scratch}/stopped-{uuid.uuid4().hex[:8]}"
+    df = spark.createDataFrame([(1,)], "n long")
+    publish_table(df, root, "t")
+    # a run that stopped mid-write leaves only a staging folder behind
+    spark.createDataFrame([(9,), (9,)], "n long").write.parquet(f"{root}/t/_staging-stopped")
+    assert [r.n for r in read_published(spark, root, "t").collect()] == [1]
+    publish_table(spark.createDataFrame([(2,)], "n long"), root, "t")
+    assert [r.n for r in read_published(spark, root, "t").collect()] == [2]
