@@ -39,6 +39,24 @@ def test_scan_keyed_files(spark, scratch):
     assert sorted(r.key for r in missing_keys(keys, rows).collect()) == ["k4", "k5"]
 
 
+def test_scan_tolerates_type_drift(spark, scratch):
+    folder = f"{scratch}/drift-{uuid.uuid4().hex[:8]}"
+    os.makedirs(folder)
+    pq.write_table(pa.table({"team": ["a"], "score": [1.5]}), f"{folder}/k1.parquet")
+    pq.write_table(pa.table({"team": ["b"], "score": pa.array([2], pa.int64())}), f"{folder}/k2.parquet")
+    pq.write_table(pa.table({"team": ["c"], "score": pa.array(["3"])}), f"{folder}/k3.parquet")
+    pq.write_table(pa.table({"team": ["d", "e"], "score": pa.array([4, 5], pa.int32())}), f"{folder}/k4.parquet")
+    with open(f"{folder}/k5.parquet", "wb") as fh:
+        fh.write(b"PAR1 truncated")  # deliberately corrupted file for the test
+    keys = spark.createDataFrame([(f"k{i}",) for i in range(1, 7)], "key string")
+    variants = [StructType([StructField("team", StringType()), StructField("score", LongType())]),
+                StructType([StructField("team", StringType()), StructField("score", StringType())])]
+    rows = scan_keyed_files(spark, folder, SCHEMA, keys, schema_variants=variants)
+    got = sorted((r.key, r.file_row, r.team, r.score) for r in rows.collect())
+    assert got == [("k1", 0, "a", 1.5), ("k2", 0, "b", 2.0), ("k3", 0, "c", 3.0), ("k4", 0, "d", 4.0), ("k4", 1, "e", 5.0)]
+    assert sorted(r.key for r in missing_keys(keys, rows).collect()) == ["k5", "k6"]
+
+
 def test_scan_partitioned_layout(spark, scratch):
     folder = f"{scratch}/parts-{uuid.uuid4().hex[:8]}"
     df = spark.createDataFrame([("0001", "a", 1.0), ("0001", "b", 2.0), ("0002", "c", 3.0)], "key string, team string, score double")

@@ -35,8 +35,10 @@ def scan_keyed_files(
     key_column: str = "key",
     layout: str = "files",
     skip_unreadable: bool = False,
+    schema_variants: list[StructType] | None = None,
 ) -> DataFrame:
-    """Read the per-key landed files under ``directory`` in one scan.
+    """Read the per-key landed files under ``directory`` in one scan per
+    schema.
 
     ``layout="files"``: one ``<key>.parquet`` per key; the key is the file
     name without extension. ``layout="partitioned"``: one
@@ -44,15 +46,50 @@ def scan_keyed_files(
     lays them out; a semi-join with ``keys`` then prunes folders at scan
     time. Adds ``key_column`` and ``file_row`` (the row's position in its
     file, 0 first). When ``keys`` is given (a DataFrame with
-    ``key_column``), only those keys' rows are kept; keys without a file
-    produce no rows (see :func:`missing_keys`).
-
-    Columns whose type drifts between files should be left out of
-    ``schema``; ``skip_unreadable`` turns on Spark's corrupt-file skipping,
-    which also skips files whose declared columns cannot be read.
+    ``key_column``), only those keys' rows are kept; keys without a readable
+    file produce no rows (see :func:`missing_keys`).
+
+    Type drift: ``schema_variants`` lists other physical schemas the files
+    may have (same column names, other types). The folder is read once with
+    ``schema`` and once per variant, each read skipping the files it cannot
+    decode; every file is taken from the first read that decodes it and its
+    columns are cast to ``schema``. Choosing the variant costs one shuffle
+    keyed by file and row (no key can be hot). Reads then skip unreadable
+    files, which ``skip_unreadable`` also turns on without variants.
     """
     if layout not in ("files", "partitioned"):
         raise ValueError(f"unknown layout {layout!r}")
+    variants = [schema] + list(schema_variants or [])
+    tolerant = skip_unreadable or len(variants) > 1
+    reads = []
+    for priority, variant in enumerate(variants):
+        rows = _scan_one_schema(spark, directory, variant, key_column, layout, tolerant)
+        reads.append(rows.select(
+            key_column, "file_row", "_file", F.lit(priority).alias("_priority"),
+            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields
+              if f.name not in (key_column, "file_row")],
+        ))
+    combined = reduce(DataFrame.unionByName, reads)
+    values = [c for c in combined.columns if c not in (key_column, "file_row", "_file", "_priority")]
+    if len(reads) > 1:
+        # A file may decode under several variants (an int32 column reads as
+        # long and as double). Keep each row from the first variant that
+        # reads it. The choice aggregates over the typed values themselves,
+        # so every read really decodes its columns and skips the files it
+        # cannot read.
+        best = F.min(F.struct("_priority", *values)).alias("_best")
+        combined = combined.groupBy(key_column, "file_row", "_file").agg(best).select(
+            key_column, "file_row", *[F.col(f"_best.{c}").alias(c) for c in values]
+        )
+    else:
+        combined = combined.select(key_column, "file_row", *values)
+    if keys is not None:
+        combined = combined.join(keys.select(key_column), key_column, "left_semi")
+    return combined
+
+
+def _scan_one_schema(spark: SparkSession, directory: str, schema: StructType, key_column: str,
+                     layout: str, tolerant: bool) -> DataFrame:
     fields = [f for f in schema.fields if f.name != key_column]
     if layout == "partitioned":
         read_schema = StructType(fields + [StructField(key_column, StringType())])
@@ -61,21 +98,19 @@ def scan_keyed_files(
     reader = spark.read.schema(read_schema).option("pathGlobFilter", "*.parquet")
     if layout == "files":
         reader = reader.option("recursiveFileLookup", "true")
-    if skip_unreadable:
+    if tolerant:
         reader = reader.option("ignoreCorruptFiles", "true")
     scanned = reader.parquet(directory)
     key = (
         F.col(key_column) if layout == "partitioned"
         else F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.parquet$", 1)
     )
-    rows = scanned.select(
+    return scanned.select(
         key.alias(key_column),
         F.col("_metadata.row_index").alias("file_row"),
         *[f.name for f in fields if f.name != "file_row"],
+        F.col("_metadata.file_path").alias("_file"),
     )
-    if keys is not None:
-        rows = rows.join(keys.select(key_column), key_column, "left_semi")
-    return rows
 
 
 def missing_keys(keys: DataFrame, rows: DataFrame, key_column: str = "key") -> DataFrame:
