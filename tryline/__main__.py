@@ -10,7 +10,7 @@ from __future__ import annotations
 import argparse
 
 from tryline.plans import checks
-from tryline.session import build_session
+from tryline.session import build_session, suggest_shuffle_partitions
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -25,6 +25,10 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = build_session()
+    if spark.conf.get("spark.sql.shuffle.partitions") == "200":
+        # still Spark's default: size it from the landed tables instead
+        landed = [f"{args.input.rstrip('/')}/{t}.parquet" for t in ("match_details", "team_history", "player_history")]
+        spark.conf.set("spark.sql.shuffle.partitions", str(suggest_shuffle_partitions(spark, landed)))
     if args.command == "extract":
         checks.extract_season(spark, args.input, args.output).show(truncate=False)
     elif args.command == "build":

@@ -35,6 +35,32 @@ def build_session(
     return builder.getOrCreate()
 
 
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total stored size of the given files or folders, from file-system
+    metadata (no data is read)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for path in paths:
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = jpath.getFileSystem(conf)
+        if fs.exists(jpath):
+            total += fs.getContentSummary(jpath).getLength()
+    return total
+
+
+def suggest_shuffle_partitions(
+    spark: SparkSession, paths: list[str], target_bytes: int = 256 * 1024 * 1024, expansion: float = 3.0
+) -> int:
+    """Shuffle partitions so that each holds about ``target_bytes`` of
+    decoded rows: stored Parquet size times ``expansion`` (columnar
+    compression), never fewer than the cores. Adaptive execution then merges
+    partitions that turn out small, so erring high is the cheaper side."""
+    cores = spark.sparkContext.defaultParallelism
+    wanted = int(input_bytes(spark, paths) * expansion // target_bytes) + 1
+    return max(cores, wanted)
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names, if any."""
     value = spark.conf.get("spark.checkpoint.dir", None)
