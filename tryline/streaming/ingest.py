@@ -101,18 +101,25 @@ def season_matches_from_candidates(candidates: DataFrame, scope: SeasonScope = D
     return ingest.season_window(labelled.unionByName(rescued), scope).select(*SEASON_MATCH_COLUMNS)
 
 
-def run_to_sink(stream: DataFrame, root: str, query_name: str) -> str:
-    """Run a stream over everything available now into a Parquet sink under
-    ``root``; returns the sink path. Rerunning resumes from the checkpoint."""
-    sink = f"{root}/table"
-    query = (
+def start_to_sink(stream: DataFrame, root: str, query_name: str, processing_time: str | None = None):
+    """Start a stream into a Parquet sink ``<root>/table`` with its
+    checkpoint in ``<root>/checkpoint``. With ``processing_time`` (for
+    example ``"5 minutes"``) it keeps running and picks up new files on
+    that schedule; without it, it processes what is available and stops.
+    Returns the running query."""
+    writer = (
         stream.writeStream.format("parquet")
-        .option("path", sink)
+        .option("path", f"{root}/table")
         .option("checkpointLocation", f"{root}/checkpoint")
         .outputMode("append")
         .queryName(query_name)
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
-    return sink
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def run_to_sink(stream: DataFrame, root: str, query_name: str) -> str:
+    """Run a stream over everything available now into a Parquet sink under
+    ``root``; returns the sink path. Rerunning resumes from the checkpoint."""
+    start_to_sink(stream, root, query_name).awaitTermination()
+    return f"{root}/table"
