@@ -98,13 +98,15 @@ def modal_attributes(positioned: DataFrame) -> DataFrame:
 
 
 def player_name_variants(player_history: DataFrame) -> DataFrame:
-    """Players whose rows carry two or more distinct non-null names."""
+    """Players whose rows carry two or more distinct non-null names.
+
+    Rows are first counted per (player, name), which combines map-side and
+    leaves a handful of rows per player; the per-player step then counts
+    names and sums rows without a distinct-count expansion."""
+    per_name = player_history.groupBy("player_id", "name").agg(F.count(F.lit(1)).alias("_n"))
     return (
-        player_history.groupBy("player_id")
-        .agg(
-            F.count_distinct("name").alias("variants"),
-            F.count(F.lit(1)).alias("appearances"),
-        )
+        per_name.groupBy("player_id")
+        .agg(F.count("name").alias("variants"), F.sum("_n").cast("long").alias("appearances"))
         .where(F.col("variants") >= 2)
     )
 
@@ -121,23 +123,23 @@ def same_day_double_appearances(player_history: DataFrame) -> DataFrame:
 
 def player_club_history(player_history: DataFrame) -> DataFrame:
     """Every club of each player: appearances, first and last game date and
-    the club label used most (ties to the smaller label)."""
+    the club label used most (ties to the smaller label).
+
+    One pass over the history counts rows per (player, club, label); the
+    second, small step folds labels into the club row. The most used label
+    is the smallest (-count, label) pair among non-null labels."""
     rows = player_history.where(F.col("team_id").isNotNull())
-    spans = rows.groupBy("player_id", "team_id").agg(
-        F.count(F.lit(1)).alias("appearances"),
-        F.min("game_date").alias("first_game"),
-        F.max("game_date").alias("last_game"),
-    )
-    labels = rows.where(F.col("team").isNotNull()).groupBy("player_id", "team_id", "team").agg(
-        F.count(F.lit(1)).alias("_n")
+    per_label = rows.groupBy("player_id", "team_id", "team").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("game_date").alias("_first"),
+        F.max("game_date").alias("_last"),
     )
-    # The most used label is the smallest (-count, label) pair, found by an
-    # aggregate so it combines map-side like the counts above.
-    best = labels.groupBy("player_id", "team_id").agg(
-        F.min(F.struct((-F.col("_n")).alias("neg_n"), F.col("team"))).alias("_best"),
-    ).select("player_id", "team_id", F.col("_best.team").alias("team"))
-    return spans.join(best, ["player_id", "team_id"], "left").select(
-        "player_id", "team_id", "appearances", "first_game", "last_game", "team"
+    best = F.min(F.when(F.col("team").isNotNull(), F.struct((-F.col("_n")).alias("neg_n"), F.col("team"))))
+    return per_label.groupBy("player_id", "team_id").agg(
+        F.sum("_n").cast("long").alias("appearances"),
+        F.min("_first").alias("first_game"),
+        F.max("_last").alias("last_game"),
+        best["team"].alias("team"),
     )
 
 
