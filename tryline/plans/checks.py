@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tryline.operators import quality
+from tryline.operators import ingest, quality
 from tryline.plans.season import Season
 from tryline.session import warehouse_dir
 from tryline.sources.files import publish_table
@@ -171,14 +171,20 @@ def extract_season(spark: SparkSession, base_dir: str, output_root: str | None =
     """
     s = Season(spark, base_dir)
     root = _output_root(spark, output_root, "raw")
+    # the player rows are published straight from their plan: staging them
+    # first would write the largest table twice
+    player_rows = ingest.season_player_stats(s.tables.player_history_clean, s.roster, s.season_matches)
     results = []
-    for name, df in (
-        ("match_details", s.season_matches),
-        ("team_stats", s.season_team_stats),
-        ("player_stats", s.season_player_stats),
-    ):
-        rows = publish_table(df, root, name)
-        results.append((name, rows, rows > 0))
+    try:
+        for name, df in (
+            ("match_details", s.season_matches),
+            ("team_stats", s.season_team_stats),
+            ("player_stats", player_rows),
+        ):
+            rows = publish_table(df, root, name)
+            results.append((name, rows, rows > 0))
+    finally:
+        s.release()
     return spark.createDataFrame(results, "table_name string, rows_written bigint, replaced boolean")
 
 
@@ -192,9 +198,12 @@ def build_marts(
     ``fail_on_error`` is false). Returns one row per mart with its rows.
     """
     s = Season(spark, base_dir)
-    report = quality.quality_report(_checks(s)).collect()
-    if fail_on_error:
-        quality.raise_on_errors(report)
-    root = _output_root(spark, output_root, "marts")
-    results = [(name, publish_table(df, root, name)) for name, df in s.marts().items()]
+    try:
+        report = quality.quality_report(_checks(s)).collect()
+        if fail_on_error:
+            quality.raise_on_errors(report)
+        root = _output_root(spark, output_root, "marts")
+        results = [(name, publish_table(df, root, name)) for name, df in s.marts().items()]
+    finally:
+        s.release()
     return spark.createDataFrame(results, "table_name string, rows bigint")
