@@ -111,13 +111,9 @@ def rescued_matches(candidates: DataFrame, labelled: DataFrame, scope: SeasonSco
     return backfilled.withColumn("competition", F.col("_name")).select(*candidates.columns)
 
 
-def season_match_rows(
-    registry: DataFrame, details: DataFrame, ref_team: DataFrame, scope: SeasonScope = DEFAULT_SCOPE
-) -> DataFrame:
-    """Season matches with ``file_date`` (raw text) and a ``rescued`` flag."""
-    rows = candidate_rows(registry, details, scope)
-    labelled = labelled_matches(rows, scope)
-    candidates = rescue_candidates(rows, member_ids(ref_team))
+def combine_season_rows(labelled: DataFrame, candidates: DataFrame, scope: SeasonScope = DEFAULT_SCOPE) -> DataFrame:
+    """Labelled rows plus the rescued candidates, with a ``rescued`` flag,
+    kept inside the season window."""
     rescued = rescued_matches(candidates, labelled, scope)
     both = labelled.withColumn("rescued", F.lit(False)).unionByName(
         rescued.withColumn("rescued", F.lit(True))
@@ -125,6 +121,14 @@ def season_match_rows(
     return season_window(both, scope)
 
 
+def season_match_rows(
+    registry: DataFrame, details: DataFrame, ref_team: DataFrame, scope: SeasonScope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Season matches with ``file_date`` (raw text) and a ``rescued`` flag."""
+    rows = candidate_rows(registry, details, scope)
+    return combine_season_rows(labelled_matches(rows, scope), rescue_candidates(rows, member_ids(ref_team)), scope)
+
+
 def season_matches(
     registry: DataFrame, details: DataFrame, ref_team: DataFrame, scope: SeasonScope = DEFAULT_SCOPE
 ) -> DataFrame:

@@ -19,7 +19,6 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tryline.config import (
     DEFAULT_CALENDAR,
@@ -111,11 +110,7 @@ class Season:
     @cached_property
     def season_rows(self) -> DataFrame:
         """Season matches with the raw file date and a rescue flag."""
-        rescued = ingest.rescued_matches(self.rescue_candidates, self.labelled, self.scope)
-        both = self.labelled.withColumn("rescued", F.lit(False)).unionByName(
-            rescued.withColumn("rescued", F.lit(True))
-        )
-        return self._stage(ingest.season_window(both, self.scope))
+        return self._stage(ingest.combine_season_rows(self.labelled, self.rescue_candidates, self.scope))
 
     @cached_property
     def season_matches(self) -> DataFrame:
