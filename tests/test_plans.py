@@ -43,3 +43,21 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         spark.conf.set("spark.sql.shuffle.partitions", "4")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert before == after
+
+
+def test_first_row_filter_reaches_the_match_file_scan(spark, sf001):
+    text = plan_text(Season(spark, sf001, materialize="none").candidate_rows)
+    assert "EqualTo(file_row,0)" in text
+
+
+def test_lookups_are_broadcast_while_small(spark, sf001):
+    s = Season(spark, sf001)
+    text = plan_text(s.resolved)
+    assert text.count("BroadcastHashJoin") >= 4
+    assert "SortMergeJoin" not in text
+
+
+def test_scan_reads_only_needed_columns(spark, sf001):
+    text = plan_text(reports.player_name_variants(spark, sf001))
+    read = next(line for line in text.splitlines() if "ReadSchema" in line)
+    assert "ReadSchema: struct<player_id:string,name:string>" in read
