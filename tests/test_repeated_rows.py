@@ -49,3 +49,13 @@ def test_lineage_cut_modes_agree(spark, sf001, name):
     tables = [bag(getattr(Season(spark, sf001, materialize=mode), name).collect())
               for mode in ("checkpoint", "persist", "none")]
     assert tables[0] == tables[1] == tables[2]
+
+
+def test_expand_copies_in_chunks(spark):
+    from pyspark.sql import functions as F
+
+    from tryline.operators.scoring import expand_copies
+
+    df = spark.createDataFrame([("a", 1), ("b", 7), ("c", 8), ("d", 23)], "k string, copies long")
+    got = expand_copies(df, chunk=7).groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()
+    assert {r.k: r.n for r in got} == {"a": 1, "b": 7, "c": 8, "d": 23}

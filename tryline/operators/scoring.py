@@ -67,10 +67,17 @@ def score_pairs(side_rows: DataFrame, rules: ScoringRules = DEFAULT_SCORING) ->
     )
 
 
-def expand_copies(df: DataFrame) -> DataFrame:
-    """Repeat each row ``copies`` times (restores bag semantics)."""
-    return df.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).drop(
-        "_copy", "copies"
+def expand_copies(df: DataFrame, chunk: int = 4096) -> DataFrame:
+    """Repeat each row ``copies`` times (restores bag semantics).
+
+    Copies are generated in chunks of at most ``chunk``, so a row standing
+    for millions of copies never builds one huge array in memory."""
+    n = F.col("copies").cast("long")
+    chunks = F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long"))
+    with_chunk = df.where(n > 0).withColumn("_chunk", F.explode(chunks))
+    size = F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk).cast("int")
+    return with_chunk.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), size))).drop(
+        "_copy", "_chunk", "copies"
     )
 
 
