@@ -38,3 +38,11 @@ def test_build_publishes_six_marts_when_told_to_go_on(spark, scratch, sf001):
     out = {r.table_name: r.rows for r in checks.build_marts(spark, sf001, root, fail_on_error=False).collect()}
     assert set(out) == {"fact_team_match", "dim_player", "dim_team", "dim_stadium", "dim_position", "dim_date"}
     assert read_published(spark, root, "dim_date").count() == out["dim_date"]
+
+
+def test_command_line_extract(spark, scratch, sf001):
+    from tryline.__main__ import main
+
+    root = f"{scratch}/cli-{uuid.uuid4().hex[:8]}"
+    main(["extract", sf001, root])
+    assert read_published(spark, root, "match_details").count() == Season(spark, sf001).season_matches.count()
