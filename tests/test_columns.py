@@ -103,3 +103,14 @@ def test_parse_file_date_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert [g.isoformat() if g else None for g in got] == ["2026-03-29T01:30:00", None, None]
+
+
+def test_reversed_round_covers_no_day(spark):
+    from tryline.operators.dimensions import round_days
+    from tryline.schemas import REF_ROUNDS
+
+    rounds = spark.createDataFrame(
+        [(1, "25_26", "League", "normal", date(2025, 10, 3), date(2025, 10, 5)),
+         (2, "25_26", "Cup", "final", date(2026, 3, 1), date(2026, 2, 27))], REF_ROUNDS)
+    days = round_days(rounds).collect()
+    assert sorted((r.round_id, r.date_id) for r in days) == [(1, 20251003), (1, 20251004), (1, 20251005)]
