@@ -28,7 +28,7 @@ def stream_season_player_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     s = Season(spark, base_dir)
     landed = landed_table_stream(spark, base_dir, "player_history", PLAYER_HISTORY)
     stream = season_player_stream(landed, s.roster, s.season_matches.select("match_id"))
-    sink = run_to_sink(stream, stream_root(spark, "season_player_stats", base_dir), "season_player_stats")
+    sink = run_to_sink(stream, stream_root(spark, "season_player_stats", base_dir, stream.schema), "season_player_stats")
     columns = ["player_id", "name", "player_name"] + [
         c for c in stream.columns if c not in ("player_id", "name", "player_name")
     ]
@@ -42,6 +42,6 @@ def stream_season_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     stream = candidate_stream(
         landed, s.tables.match_registry, ingest.member_ids(s.tables.ref_team), s.scope
     )
-    sink = run_to_sink(stream, stream_root(spark, "season_matches", base_dir), "season_match_candidates")
+    sink = run_to_sink(stream, stream_root(spark, "season_matches", base_dir, stream.schema), "season_match_candidates")
     candidates = spark.read.schema(stream.schema).parquet(sink)
     return season_matches_from_candidates(candidates, s.scope)

@@ -28,12 +28,14 @@ from tryline.schemas import PLAYER_COLUMNS, PLAYER_MEASURES, SEASON_MATCH_COLUMN
 from tryline.session import checkpoint_dir, warehouse_dir
 
 
-def stream_root(spark: SparkSession, job: str, source: str) -> str:
+def stream_root(spark: SparkSession, job: str, source: str, schema=None) -> str:
     """Folder for a stream's sink and checkpoint: under the cluster's shared
     checkpoint folder when set, else under the warehouse. One folder per
-    job and source, so a rerun resumes its own checkpoint."""
+    job, source and output schema, so a rerun resumes its own checkpoint
+    and a changed output never lands in an old sink."""
     base = checkpoint_dir(spark) or f"{warehouse_dir(spark).rstrip('/')}/_streams"
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
+    identity = source if schema is None else f"{source}|{schema.simpleString()}"
+    tag = hashlib.sha1(identity.encode()).hexdigest()[:12]
     return f"{base.rstrip('/')}/tryline/{job}-{tag}"
 
 
