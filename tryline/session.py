@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
-# partition counts from runtime sizes, splits skewed join partitions, and
-# the session zone is pinned so timestamp parsing never depends on the host.
+# partition counts from runtime sizes (merging shuffle partitions up to the
+# advisory size rather than keeping one per core), splits skewed join
+# partitions, and the session zone is pinned so timestamp parsing never
+# depends on the host.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
