@@ -70,15 +70,22 @@ def score_pairs(side_rows: DataFrame, rules: ScoringRules = DEFAULT_SCORING) ->
 def expand_copies(df: DataFrame, chunk: int = 4096) -> DataFrame:
     """Repeat each row ``copies`` times (restores bag semantics).
 
-    Copies are generated in chunks of at most ``chunk``, so a row standing
-    for millions of copies never builds one huge array in memory."""
+    Rows standing for at most ``chunk`` copies expand in place. Larger ones
+    (a match whose team row was landed very many times) are first split
+    into chunks of ``chunk`` copies, and the chunks are spread over tasks
+    before expanding, so one hot match neither builds a huge array nor
+    lands whole in one task."""
     n = F.col("copies").cast("long")
+    small = df.where((n > 0) & (n <= chunk)).withColumn(
+        "_copy", F.explode(F.array_repeat(F.lit(1), n.cast("int")))
+    )
     chunks = F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long"))
-    with_chunk = df.where(n > 0).withColumn("_chunk", F.explode(chunks))
+    large = df.where(n > chunk).withColumn("_chunk", F.explode(chunks)).repartition("_chunk", *[
+        c for c in ("match_id", "team_id") if c in df.columns
+    ])
     size = F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk).cast("int")
-    return with_chunk.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), size))).drop(
-        "_copy", "_chunk", "copies"
-    )
+    large = large.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), size))).drop("_chunk")
+    return small.unionByName(large).drop("_copy", "copies")
 
 
 def team_match_scores(pairs: DataFrame) -> DataFrame:
