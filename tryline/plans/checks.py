@@ -15,7 +15,7 @@ from tryline.session import warehouse_dir
 from tryline.sources.files import publish_table
 
 
-def _checks(s: Season) -> dict[str, DataFrame]:
+def _all_checks(s: Season) -> dict[str, DataFrame]:
     return {
         "check_season_match_keys": quality.season_match_keys(s.season_matches),
         "check_team_stats_keys": quality.team_stats_keys(s.season_team_stats),
@@ -199,7 +199,7 @@ def build_marts(
     """
     s = Season(spark, base_dir)
     try:
-        report = quality.quality_report(_checks(s)).collect()
+        report = quality.quality_report(_all_checks(s)).collect()
         if fail_on_error:
             quality.raise_on_errors(report)
         root = _output_root(spark, output_root, "marts")
