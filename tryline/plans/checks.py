@@ -156,7 +156,7 @@ def check_mart_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """One line per data check with its outcome."""
-    return quality.quality_report(_checks(Season(spark, base_dir)))
+    return quality.quality_report(_all_checks(Season(spark, base_dir)))
 
 
 def _output_root(spark: SparkSession, output_root: str | None, leaf: str) -> str:
