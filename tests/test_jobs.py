@@ -46,3 +46,16 @@ def test_command_line_extract(spark, scratch, sf001):
     root = f"{scratch}/cli-{uuid.uuid4().hex[:8]}"
     main(["extract", sf001, root])
     assert read_published(spark, root, "match_details").count() == Season(spark, sf001).season_matches.count()
+
+
+def test_release_removes_only_its_own_staging(spark, sf001):
+    from tryline.session import checkpoint_dir
+
+    root = checkpoint_dir(spark).replace("file:", "")
+    before = set(os.listdir(root)) if os.path.isdir(root) else set()
+    s = Season(spark, sf001, materialize="checkpoint")
+    s.season_matches.count()
+    made = set(os.listdir(root)) - before
+    assert len(made) == 1
+    s.release()
+    assert set(os.listdir(root)) == before
