@@ -57,5 +57,6 @@ def test_expand_copies_in_chunks(spark):
     from tryline.operators.scoring import expand_copies
 
     df = spark.createDataFrame([("a", 1), ("b", 7), ("c", 8), ("d", 23)], "k string, copies long")
-    got = expand_copies(df, chunk=7).groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()
-    assert {r.k: r.n for r in got} == {"a": 1, "b": 7, "c": 8, "d": 23}
+    for spread in (True, False):
+        got = expand_copies(df, chunk=7, spread=spread).groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()
+        assert {r.k: r.n for r in got} == {"a": 1, "b": 7, "c": 8, "d": 23}

@@ -124,7 +124,7 @@ def points_match_scores(points: DataFrame, scores: DataFrame) -> DataFrame:
     ts, os_, mp = F.col("team_score"), F.col("opponent_score"), F.col("match_points")
     implied = F.when(ts > os_, 4).when(ts == os_, 2).otherwise(0)
     bad = joined.where(mp.isNotNull() & ts.isNotNull() & os_.isNotNull() & (mp != implied))
-    return expand_copies(bad.withColumn("copies", F.col("_np") * F.col("_ns"))).select(
+    return expand_copies(bad.withColumn("copies", F.col("_np") * F.col("_ns")), spread=False).select(
         "match_id", "team_id", "team_score", "opponent_score", "match_points"
     )
 

@@ -67,15 +67,21 @@ def score_pairs(side_rows: DataFrame, rules: ScoringRules = DEFAULT_SCORING) ->
     )
 
 
-def expand_copies(df: DataFrame, chunk: int = 4096) -> DataFrame:
+def expand_copies(df: DataFrame, chunk: int = 4096, spread: bool = True) -> DataFrame:
     """Repeat each row ``copies`` times (restores bag semantics).
 
     Rows standing for at most ``chunk`` copies expand in place. Larger ones
     (a match whose team row was landed very many times) are first split
     into chunks of ``chunk`` copies, and the chunks are spread over tasks
     before expanding, so one hot match neither builds a huge array nor
-    lands whole in one task."""
+    lands whole in one task. ``spread=False`` skips the spreading step
+    (for inputs that are small by nature, such as check violations)."""
     n = F.col("copies").cast("long")
+    if not spread:
+        chunks = F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long"))
+        one = df.where(n > 0).withColumn("_chunk", F.explode(chunks))
+        size = F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk).cast("int")
+        return one.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), size))).drop("_copy", "_chunk", "copies")
     small = df.where((n > 0) & (n <= chunk)).withColumn(
         "_copy", F.explode(F.array_repeat(F.lit(1), n.cast("int")))
     )
