@@ -2,13 +2,26 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tryline.llm import exact_dedup, simhash_dedup
+from tryline.llm import chat_format, decontamination, exact_dedup, language_id, segmentation, simhash_dedup, tokenizers
+from tryline.llm import token_files as packed
+from tryline.llm.staging import Staging
+from tryline.llm.token_counts import context_limits, length_histogram
 from tryline.sources.tables import read_table
 
 
+def tokenizer_file(name: str) -> str:
+    """A file of the folder that holds the public tokenizers."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Verdict of exact deduplication and text digest of every document."""
     docs = read_table(spark, sf_dir, "documents")
@@ -20,3 +33,89 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document."""
     found = simhash_dedup.near_duplicates(read_table(spark, sf_dir, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter is held out from learning."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = language_id.is_held_out()
+    found = language_id.identify(docs, docs.filter(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document encoded into packed id files, then read back from them."""
+    path = tokenizer_file("word_bpe_49k.json")
+    folder = Staging(spark, "packed-ids").folder
+    files = packed.write_token_files(
+        read_table(spark, sf_dir, "documents"), folder, lambda: tokenizers.word_encoder(path), vocabulary=49_408, end_id=2
+    )
+    return packed.read_token_files(files)
+
+
+def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token totals of all documents for every context limit."""
+    path = tokenizer_file("byte_bpe_50k.tiktoken")
+
+    def count(texts: list[str]) -> list[int]:
+        encode = tokenizers.byte_pairs(path).encode_ordinary
+        return [len(encode(text)) for text in texts]
+
+    return context_limits(length_histogram(read_table(spark, sf_dir, "documents"), count))
+
+
+def segmentation_samples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Two sampled segmentations of every document, with the digest of the text they decode to."""
+    path = tokenizer_file("piece_bpe_32k.model")
+    samples = segmentation.sample_encodings(read_table(spark, sf_dir, "documents"), path)
+    return segmentation.decode(samples.withColumn("n_tokens", F.size("ids")).withColumn("pieces", F.col("ids")), path).select(
+        "doc_id", "sample", "n_tokens", F.col("pieces").alias("ids"), "log_prob", "inclusion", F.sha2("text", 256).alias("decoded_sha256")
+    )
+
+
+def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every place where a document repeats a benchmark item."""
+    return decontamination.find_passages(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """What the formatted windows of each conversation hold, read back from them."""
+    path = tokenizer_file("byte_bpe_50k.tiktoken")
+
+    def count(texts: list[str]) -> list[int]:
+        encode = tokenizers.byte_pairs(path).encode_ordinary
+        return [len(encode(text)) for text in texts]
+
+    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Windows come in order, so a conversation of any length is digested as it passes."""
+        last, totals = None, None
+
+        def finished() -> dict:
+            return {"conv_id": last, "n_turns": totals[0], "turns_sha256": totals[1].hexdigest(), "loss_chars": totals[2],
+                    "loss_sha256": totals[3].hexdigest(), "formatted_chars": totals[4]}
+
+        for batch in batches:
+            done = []
+            for row in batch.to_pylist():
+                if totals is None or row["conv_id"] != last:
+                    if totals is not None:
+                        done.append(finished())
+                    last, totals = row["conv_id"], [0, hashlib.sha256(), 0, hashlib.sha256(), 0]
+                text = row["formatted"]
+                for role, said in chat_format.turns_of(text)[row["repeated"] :]:
+                    totals[0] += 1
+                    totals[1].update(f"{role}\n{said}\n".encode())
+                for span in row["loss"]:
+                    learned = chat_format.unescape(text[span["begin"] : span["end"]])
+                    totals[2] += len(learned)
+                    totals[3].update(learned.encode())
+                totals[4] += len(text)
+            if done:
+                yield pa.RecordBatch.from_pylist(done)
+        if totals is not None:
+            yield pa.RecordBatch.from_pylist([finished()])
+
+    windows = chat_format.format_windows(turns, count)
+    return windows.repartition("conv_id").sortWithinPartitions("conv_id", "window").mapInArrow(
+        read_back, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    )
