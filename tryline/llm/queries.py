@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tryline.llm import chat_format, decontamination, exact_dedup, language_id, segmentation, simhash_dedup, tokenizers
+from tryline.llm import repeated_passages as passages
 from tryline.llm import token_files as packed
-from tryline.llm.staging import Staging
+from tryline.llm.staging import Staging, text_bytes
 from tryline.llm.token_counts import context_limits, length_histogram
 from tryline.sources.tables import read_table
 
@@ -119,3 +120,22 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     return windows.repartition("conv_id").sortWithinPartitions("conv_id", "window").mapInArrow(
         read_back, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     )
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the passages of earlier ones."""
+    docs = read_table(spark, sf_dir, "documents")
+    spans = passages.repeated_spans(docs).withColumnRenamed("doc_id", "of")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc_id, text, found in zip(*(batch[c] for c in ("doc_id", "text", "spans")), strict=True):
+                removed = passages.merged([(s["begin"], s["end"]) for s in found.as_py() or []])
+                whole = text.as_py()
+                kept = passages.cut(whole, removed)
+                rows.append((doc_id.as_py(), len(whole), len(whole) - len(kept), len(removed), hashlib.sha256(kept).hexdigest()))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+
+    texts = docs.select("doc_id", text_bytes("text").alias("text")).join(spans, F.col("doc_id") == F.col("of"), "left").drop("of")
+    return texts.mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
