@@ -78,7 +78,7 @@ def test_publish_skips_empty_and_keeps_previous(spark, scratch):
     first = spark.createDataFrame([(1,), (2,)], StructType([StructField("n", LongType())]))
     assert publish_table(first, root, "t") == 2
     v1 = latest_version(spark, root, "t")
-    assert publish_table(first.limit(0), root, "t") == 0
+    assert publish_table(first.limit(0), root, "t", keep_if_empty=True) == 0
     assert latest_version(spark, root, "t") == v1
     assert sorted(r.n for r in read_published(spark, root, "t").collect()) == [1, 2]
     assert publish_table(first.where("n = 1"), root, "t") == 1
@@ -117,3 +117,13 @@ def test_stopped_publish_stays_invisible(spark, scratch):
     assert [r.n for r in read_published(spark, root, "t").collect()] == [1]
     publish_table(spark.createDataFrame([(2,)], "n long"), root, "t")
     assert [r.n for r in read_published(spark, root, "t").collect()] == [2]
+
+
+def test_an_unmarked_version_is_not_read_and_an_empty_one_replaces(spark, scratch):
+    root = f"{scratch}/marked-{uuid.uuid4().hex[:8]}"
+    rows = spark.createDataFrame([(1,)], "n long")
+    publish_table(rows, root, "t")
+    rows.write.parquet(f"{root}/t/v99999999999999999999-stopped")  # a run that stopped before its marker
+    assert read_published(spark, root, "t").count() == 1 and "stopped" not in latest_version(spark, root, "t")
+    publish_table(rows.limit(0), root, "t")
+    assert read_published(spark, root, "t").count() == 0

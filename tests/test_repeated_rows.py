@@ -1,6 +1,6 @@
 """Repeated landed rows keep exact bag semantics: a side whose team row was
-landed many times pairs every copy in the score table, yet the fact and the
-points keep one row per side row. Both ways of cutting lineage give the
+landed many times, with equal or with other values, keeps one row per side row
+in the scores, the points and the fact. Both ways of cutting lineage give the
 same tables. Ids and numbers are made up for the test."""
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def folder(spark, scratch):
 def test_copies_pair_but_fact_keeps_one_row_per_side(spark, folder):
     s = Season(spark, folder)
     assert s.team_match_stats.count() == COPIES + 3
-    assert s.team_match_scores.count() == 2 * COPIES * 3
+    assert s.team_match_scores.count() == COPIES + 3
     assert s.fact_team_match.count() == COPIES + 3
     assert s.team_match_points.where("team_id = 'ash'").select("total_points").distinct().collect()[0][0] == 5
 
@@ -57,6 +57,37 @@ def test_expand_copies_in_chunks(spark):
     from tryline.operators.scoring import expand_copies
 
     df = spark.createDataFrame([("a", 1), ("b", 7), ("c", 8), ("d", 23)], "k string, copies long")
-    for spread in (True, False):
-        got = expand_copies(df, chunk=7, spread=spread).groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()
-        assert {r.k: r.n for r in got} == {"a": 1, "b": 7, "c": 8, "d": 23}
+    got = expand_copies(df, chunk=7).groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()
+    assert {r.k: r.n for r in got} == {"a": 1, "b": 7, "c": 8, "d": 23}
+
+
+def test_differing_copies_do_not_multiply(spark, scratch):
+    """The away club's stats landed twice with other values: three side rows stay three."""
+    when = datetime(2025, 10, 4, 15)
+    folder = write_tables(
+        spark, scratch,
+        match_registry=[{"match_id": "m", "home_team": "Ash", "away_team": "Birch", "date": when}],
+        match_details=[{"match_id": "m", "file_row": 0, "home_team_id": "A", "home_team": "Ash", "home_score": 24.0,
+                        "away_team_id": "B", "away_team": "Birch", "away_score": 10.0, "competition_id": TARGET}],
+        team_history=[{"team_id": "A", "match_id": "m", "tries": 4.0, "conversions": 2.0},
+                      {"team_id": "B", "match_id": "m", "tries": 2.0}, {"team_id": "B", "match_id": "m", "tries": 1.0}],
+        ref_team=[{"team_id": "ash", "team_name": "Ash", "source_team_id": "A"},
+                  {"team_id": "birch", "team_name": "Birch", "source_team_id": "B"}],
+        ref_team_name_mapping=[{"source_team_name": "Ash", "team_id": "ash"}, {"source_team_name": "Birch", "team_id": "birch"}],
+    )
+    s = Season(spark, folder)
+    assert [s.team_match_stats.count(), s.team_match_points.count(), s.fact_team_match.count(), s.team_match_scores.count()] == [3] * 4
+    points = {(r.team_id, r.total_points) for r in s.team_match_points.collect()}
+    assert points == {("ash", 5), ("birch", 0)}
+
+
+def test_fixture_key_ignores_the_session_zone(spark):
+    from tryline.functions.columns import fixture_key
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+    try:
+        row = spark.sql("select timestamp_ntz'2026-03-29 01:30:00' d, 'b' x, 'a' y").select(fixture_key("d", "x", "y")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row[0] == "2026-03-29 01:30:00|a|b"

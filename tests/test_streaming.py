@@ -12,11 +12,11 @@ from tryline.operators import ingest
 from tryline.plans.season import Season
 from tryline.schemas import MATCH_DETAILS, PLAYER_HISTORY
 from tryline.streaming.ingest import (
-    candidate_stream,
+    match_stream,
+    player_stream,
     read_landed_stream,
     run_to_sink,
-    season_matches_from_candidates,
-    season_player_stream,
+    season_matches_from_landed,
 )
 
 
@@ -37,12 +37,10 @@ def test_match_stream_equals_batch(spark, scratch, sf001):
     # rescue candidates land before the labelled rows that shadow them
     _split(unlabelled, landed, "a", "match_id", 3)
     _split(labelled, landed, "b", "match_id", 2)
-    stream = candidate_stream(
-        read_landed_stream(spark, landed + "/*", MATCH_DETAILS, max_files_per_trigger=1),
-        s.tables.match_registry, ingest.member_ids(s.tables.ref_team), s.scope,
-    )
+    stream = match_stream(read_landed_stream(spark, landed + "/*", MATCH_DETAILS, max_files_per_trigger=1))
     sink = run_to_sink(stream, f"{root}/out", "test_matches")
-    got = season_matches_from_candidates(spark.read.schema(stream.schema).parquet(sink), s.scope)
+    stored = spark.read.schema(stream.schema).parquet(sink)
+    got = season_matches_from_landed(stored, s.tables.match_registry, ingest.member_ids(s.tables.ref_team), s.scope)
     assert bag(got.collect()) == bag(s.season_matches.collect())
 
 
@@ -54,17 +52,14 @@ def test_player_stream_restart_counts_rows_once(spark, scratch, sf001):
     history.where(F.col("game_date") % 2 == 0).coalesce(1).write.parquet(f"{landed}/first")
 
     def run():
-        stream = season_player_stream(
-            read_landed_stream(spark, landed + "/*", PLAYER_HISTORY),
-            s.roster, s.season_matches.select("match_id"),
-        )
+        stream = player_stream(read_landed_stream(spark, landed + "/*", PLAYER_HISTORY))
         return run_to_sink(stream, f"{root}/out", "test_players")
 
     run()
     # more files land, including rows with a NULL game_date
     history.where((F.col("game_date") % 2 != 0) | F.col("game_date").isNull()).coalesce(1).write.parquet(f"{landed}/second")
     sink = run()
-    got = spark.read.parquet(sink).select(*s.season_player_stats.columns)
+    got = ingest.season_player_stats(spark.read.parquet(sink), s.roster, s.season_matches)
     assert bag(got.collect()) == bag(s.season_player_stats.collect())
 
 
@@ -77,3 +72,28 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, scratch, sf001):
         s.tables.table(name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
     got = stream_season_matches(spark, folder)
     assert bag(got.collect()) == bag(s.season_matches.collect())
+
+
+def test_rows_wait_for_the_tables_that_scope_them(spark, scratch, sf001):
+    """Player and match rows land first; squads, registry and match files follow."""
+    from tryline.plans.streams import stream_season_matches, stream_season_player_stats
+
+    tables = Season(spark, sf001).tables
+    folder = f"{scratch}/late-tables-{uuid.uuid4().hex[:8]}"
+
+    def land(name, rows):
+        rows.coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+
+    late = ("match_registry", "match_details", "team_history")
+    for name in ("player_history", "ref_team"):
+        land(name, tables.table(name))
+    for name in late:
+        land(name, tables.table(name).where(F.xxhash64("match_id") % 2 == 0))
+    stream_season_player_stats(spark, folder).count()
+    stream_season_matches(spark, folder).count()
+    for name in late:
+        land(name, tables.table(name).where(F.xxhash64("match_id") % 2 != 0))
+    whole = Season(spark, sf001)
+    players = stream_season_player_stats(spark, folder)
+    assert bag(players.select(*whole.season_player_stats.columns).collect()) == bag(whole.season_player_stats.collect())
+    assert bag(stream_season_matches(spark, folder).collect()) == bag(whole.season_matches.collect())

@@ -86,7 +86,7 @@ def fixture_key(date: Column | str, a: Column | str, b: Column | str) -> Column:
     b = F.coalesce(_col(b), F.lit("None"))
     return F.concat_ws(
         "|",
-        F.date_format(_col(date), "yyyy-MM-dd HH:mm:ss"),
+        F.substring(_col(date).cast("string"), 1, 19),
         F.least(a, b),
         F.greatest(a, b),
     )

@@ -67,39 +67,24 @@ def score_pairs(side_rows: DataFrame, rules: ScoringRules = DEFAULT_SCORING) ->
     )
 
 
-def expand_copies(df: DataFrame, chunk: int = 4096, spread: bool = True) -> DataFrame:
-    """Repeat each row ``copies`` times (restores bag semantics).
-
-    Rows standing for at most ``chunk`` copies expand in place. Larger ones
-    (a match whose team row was landed very many times) are first split
-    into chunks of ``chunk`` copies, and the chunks are spread over tasks
-    before expanding, so one hot match neither builds a huge array nor
-    lands whole in one task. ``spread=False`` skips the spreading step
-    (for inputs that are small by nature, such as check violations)."""
+def expand_copies(df: DataFrame, chunk: int = 4096) -> DataFrame:
+    """Repeat each row ``copies`` times (restores bag semantics). Copies are
+    made ``chunk`` at a time, and the chunks are spread over tasks first, so a
+    match whose team row was landed very many times is shared out."""
     n = F.col("copies").cast("long")
-    if not spread:
-        chunks = F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long"))
-        one = df.where(n > 0).withColumn("_chunk", F.explode(chunks))
-        size = F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk).cast("int")
-        return one.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), size))).drop("_copy", "_chunk", "copies")
-    small = df.where((n > 0) & (n <= chunk)).withColumn(
-        "_copy", F.explode(F.array_repeat(F.lit(1), n.cast("int")))
-    )
     chunks = F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long"))
-    large = df.where(n > chunk).withColumn("_chunk", F.explode(chunks)).repartition("_chunk", *[
-        c for c in ("match_id", "team_id") if c in df.columns
-    ])
+    keys = [c for c in ("match_id", "team_id") if c in df.columns]
+    spread = df.where(n > 0).withColumn("_chunk", F.explode(chunks)).repartition("_chunk", *keys)
     size = F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk).cast("int")
-    large = large.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), size))).drop("_chunk")
-    return small.unionByName(large).drop("_copy", "copies")
+    return spread.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), size))).drop("_copy", "_chunk", "copies")
 
 
-def team_match_scores(pairs: DataFrame) -> DataFrame:
-    """Reported, derived and corrected scores per side, one row per pair of
-    side rows of the same match with different slugs."""
-    return expand_copies(pairs).select(
-        "match_id", "team_id", "reported_score", "derived_score", "team_score",
-        "opponent_score", "is_score_swapped",
+def team_match_scores(results: DataFrame) -> DataFrame:
+    """Reported, derived and corrected scores, one row per side row that has
+    an opponent."""
+    return results.where("has_scores").select(
+        "match_id", "team_id", F.col("team_score").alias("reported_score"), "derived_score",
+        F.col("corrected_score").alias("team_score"), "opponent_score", "is_score_swapped",
     )
 
 
@@ -121,15 +106,18 @@ def side_results(
     both sides mapped to one club). Points follow the rules: result points
     are NULL without both scores, the bonuses are never NULL.
     """
-    info = pairs.select(
-        F.col("match_id").alias("_p_match_id"),
-        F.col("team_id").alias("_p_team_id"),
-        F.col("reported_score").alias("_p_reported"),
-        F.col("derived_score").alias("_p_derived"),
-        "opponent_id",
-        F.col("team_score").alias("corrected_score"),
-        "opponent_score",
-        "is_score_swapped",
+    # The opponent's row may be repeated with other values. The variant landed
+    # most often counts, of equals the smallest, so each side has one result.
+    variant = F.struct(
+        (-F.col("copies")).alias("rarity"), "opponent_id", F.col("opponent_reported_score").isNull().alias("unscored"),
+        "opponent_reported_score", F.col("team_score").alias("corrected_score"), "opponent_score", "is_score_swapped",
+    )
+    info = pairs.groupBy(
+        F.col("match_id").alias("_p_match_id"), F.col("team_id").alias("_p_team_id"),
+        F.col("reported_score").alias("_p_reported"), F.col("derived_score").alias("_p_derived"),
+    ).agg(F.min(variant).alias("_v")).select(
+        "_p_match_id", "_p_team_id", "_p_reported", "_p_derived",
+        *[F.col(f"_v.{c}").alias(c) for c in ("opponent_id", "corrected_score", "opponent_score", "is_score_swapped")],
     )
     rows = with_derived_score(side_rows, rules)
     cond = (

@@ -181,7 +181,7 @@ def extract_season(spark: SparkSession, base_dir: str, output_root: str | None =
             ("team_stats", s.season_team_stats),
             ("player_stats", player_rows),
         ):
-            rows = publish_table(df, root, name)
+            rows = publish_table(df, root, name, keep_if_empty=True)
             results.append((name, rows, rows > 0))
     finally:
         s.release()

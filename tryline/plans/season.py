@@ -173,7 +173,7 @@ class Season:
 
     @cached_property
     def team_match_scores(self) -> DataFrame:
-        return scoring.team_match_scores(self.pairs)
+        return scoring.team_match_scores(self.results)
 
     @cached_property
     def team_match_points(self) -> DataFrame:

@@ -14,34 +14,34 @@ from tryline.operators import ingest
 from tryline.plans.season import Season
 from tryline.schemas import MATCH_DETAILS, PLAYER_HISTORY
 from tryline.streaming.ingest import (
-    candidate_stream,
     landed_table_stream,
+    match_stream,
+    player_stream,
     run_to_sink,
-    season_matches_from_candidates,
-    season_player_stream,
+    season_matches_from_landed,
     stream_root,
 )
 
 
+def _stored(spark: SparkSession, stream: DataFrame, base_dir: str, job: str) -> DataFrame:
+    """Rows of the stream that have landed so far, read back from its sink."""
+    sink = run_to_sink(stream, stream_root(spark, job, base_dir, stream.schema), job)
+    return spark.read.schema(stream.schema).parquet(sink)
+
+
 def stream_season_player_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Season player rows kept current from arriving player files."""
-    s = Season(spark, base_dir)
     landed = landed_table_stream(spark, base_dir, "player_history", PLAYER_HISTORY)
-    stream = season_player_stream(landed, s.roster, s.season_matches.select("match_id"))
-    sink = run_to_sink(stream, stream_root(spark, "season_player_stats", base_dir, stream.schema), "season_player_stats")
-    columns = ["player_id", "name", "player_name"] + [
-        c for c in stream.columns if c not in ("player_id", "name", "player_name")
-    ]
-    return spark.read.schema(stream.schema).parquet(sink).select(*columns)
+    stored = _stored(spark, player_stream(landed), base_dir, "landed_players")
+    s = Season(spark, base_dir)
+    rows = ingest.season_player_stats(stored, s.roster, s.season_matches)
+    first = ["player_id", "name", "player_name"]
+    return rows.select(*first, *[c for c in stored.columns if c not in first])
 
 
 def stream_season_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Season matches kept current from arriving match files."""
-    s = Season(spark, base_dir)
     landed = landed_table_stream(spark, base_dir, "match_details", MATCH_DETAILS)
-    stream = candidate_stream(
-        landed, s.tables.match_registry, ingest.member_ids(s.tables.ref_team), s.scope
-    )
-    sink = run_to_sink(stream, stream_root(spark, "season_matches", base_dir, stream.schema), "season_match_candidates")
-    candidates = spark.read.schema(stream.schema).parquet(sink)
-    return season_matches_from_candidates(candidates, s.scope)
+    stored = _stored(spark, match_stream(landed), base_dir, "landed_matches")
+    s = Season(spark, base_dir)
+    return season_matches_from_landed(stored, s.tables.match_registry, ingest.member_ids(s.tables.ref_team), s.scope)

@@ -5,10 +5,10 @@ Landed data arrives as one Parquet file per entity (``<dir>/<key>.parquet``).
 recovers each row's key from the file name Spark reports in ``_metadata``,
 instead of opening files one by one from the driver.
 
-Published tables are versioned: a job writes its result into a fresh
-staging folder, and only a complete, non-empty result is renamed into place
-as the newest version. Readers take the newest version, so a stopped run
-never leaves a partial table visible and a rerun simply adds a new version.
+Published tables are versioned: a job writes its result into a folder of its
+own and then puts a marker file into it. Readers take the newest folder that
+has the marker, so a stopped run never leaves a partial table visible, on file
+systems without an atomic rename too, and a rerun simply adds a new version.
 """
 
 from __future__ import annotations
@@ -124,27 +124,26 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def publish_table(df: DataFrame, root: str, name: str) -> int:
+PUBLISHED = "_PUBLISHED"
+
+
+def publish_table(df: DataFrame, root: str, name: str, keep_if_empty: bool = False) -> int:
     """Write ``df`` as the newest version of table ``name`` under ``root``.
 
-    Returns the number of rows written. An empty result is not published
-    and the previous version stays current; its staging folder (made by
-    this call) is removed.
+    Returns the number of rows written. With ``keep_if_empty``, an empty
+    result is not published and the previous version stays current.
     """
     spark = df.sparkSession
-    table_dir = f"{root.rstrip('/')}/{name}"
-    staging = f"{table_dir}/_staging-{uuid.uuid4().hex}"
+    version = f"{root.rstrip('/')}/{name}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     counter = Observation(f"rows_{uuid.uuid4().hex}")
-    df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(staging)
+    df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(version)
     rows = int(counter.get["rows"])
-    fs, staged = _fs(spark, staging)
-    if rows == 0:
-        fs.delete(staged, True)
+    fs, folder = _fs(spark, version)
+    if rows == 0 and keep_if_empty:
+        fs.delete(folder, True)
         return 0
-    version = f"{table_dir}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    _, target = _fs(spark, version)
-    if not fs.rename(staged, target):
-        raise OSError(f"could not publish {staging} as {version}")
+    _, marker = _fs(spark, f"{version}/{PUBLISHED}")
+    fs.create(marker).close()
     return rows
 
 
@@ -170,11 +169,10 @@ def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
     fs, path = _fs(spark, table_dir)
     if not fs.exists(path):
         return None
-    versions = sorted(
-        st.getPath().getName() for st in fs.listStatus(path)
-        if st.isDirectory() and st.getPath().getName().startswith("v")
-    )
-    return f"{table_dir}/{versions[-1]}" if versions else None
+    names = sorted((st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()), reverse=True)
+    done = (n for n in names if n.startswith("v") and fs.exists(_fs(spark, f"{table_dir}/{n}/{PUBLISHED}")[1]))
+    newest = next(done, None)
+    return newest and f"{table_dir}/{newest}"
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:

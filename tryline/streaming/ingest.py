@@ -1,17 +1,13 @@
 """Structured Streaming versions of the season ingest.
 
-Landed files arrive over time in a folder. The streams filter each arriving
-batch against the static registry and scope tables (stream-static joins)
-and append the survivors to a Parquet file sink, which is exactly-once
-with its checkpoint: a stopped query restarts where it left off without
-losing or repeating rows.
-
-Player rows need no cross-row logic, so the sink is the season player
-table itself. Match rows do: a rescued match must disappear when a labelled
-match with the same fixture arrives later. The stream therefore keeps every
-in-scope candidate row, and :func:`season_matches_from_candidates` settles
-rescues over that small accumulated table when it is read, which makes the
-result independent of arrival order.
+Landed files arrive over time in a folder. The streams append the arriving
+rows to a Parquet file sink, which is exactly-once with its checkpoint: a
+stopped query restarts where it left off without losing or repeating rows.
+
+Which rows belong to the season depends on tables that grow too: a match file,
+a registry row or a squad may land after the rows that need it. Arriving rows
+are therefore stored before any such filter, and the season's tables are
+settled over the stored rows when they are read, whatever the arrival order.
 """
 
 from __future__ import annotations
@@ -64,43 +60,24 @@ def landed_table_stream(spark: SparkSession, base_dir: str, name: str, schema,
     return read_landed_stream(spark, base_dir, schema, f"{name}.parquet", max_files_per_trigger)
 
 
-def season_player_stream(landed: DataFrame, roster: DataFrame, match_ids: DataFrame) -> DataFrame:
-    """Arriving player rows of roster players in season matches, NaN as NULL."""
-    scoped = landed.join(match_ids, "match_id", "left_semi").join(roster, "player_id", "left_semi")
-    return scoped.select(
-        *[nan_to_null(c).alias(c) if c in PLAYER_MEASURES else F.col(c) for c in PLAYER_COLUMNS]
-    )
+def player_stream(landed: DataFrame) -> DataFrame:
+    """Arriving player rows, NaN read as NULL."""
+    return landed.select(*[nan_to_null(c).alias(c) if c in PLAYER_MEASURES else F.col(c) for c in PLAYER_COLUMNS])
 
 
-def candidate_stream(landed: DataFrame, registry: DataFrame, members: DataFrame,
-                     scope: SeasonScope = DEFAULT_SCOPE) -> DataFrame:
-    """Arriving first file rows of in-window registry matches that are either
-    labelled with the target competition or unlabelled between members."""
-    window = ingest.registry_season_window(registry, scope).select(
-        "match_id", F.col("date").alias("registry_date")
-    )
-    first = landed.where(F.col("file_row") == 0).join(window, "match_id", "inner")
-    rows = first.select(
-        *[
-            F.col("registry_date").alias("date") if c == "date"
-            else nan_to_null(c).alias(c) if c in ("home_score", "away_score")
-            else F.col(c)
-            for c in SEASON_MATCH_COLUMNS
-        ],
-        F.col("date").alias("file_date"),
-    )
-    labelled = rows.where(F.col("competition_id") == F.lit(scope.competition_id))
-    unlabelled = ingest.rescue_candidates(rows, members)
-    return labelled.unionByName(unlabelled)
-
-
-def season_matches_from_candidates(candidates: DataFrame, scope: SeasonScope = DEFAULT_SCOPE) -> DataFrame:
-    """Season matches from the accumulated candidate rows: labelled rows,
-    plus rescued rows no labelled fixture shadows, with backfilled labels."""
-    labelled = ingest.labelled_matches(candidates, scope)
-    rescue = candidates.where(F.col("competition_id").isNull())
-    rescued = ingest.rescued_matches(rescue, labelled, scope)
-    return ingest.season_window(labelled.unionByName(rescued), scope).select(*SEASON_MATCH_COLUMNS)
+def match_stream(landed: DataFrame) -> DataFrame:
+    """Arriving first rows of match files."""
+    return landed.where(F.col("file_row") == 0)
+
+
+def season_matches_from_landed(
+    stored: DataFrame, registry: DataFrame, members: DataFrame, scope: SeasonScope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Season matches from the stored match rows: labelled rows, plus rescued
+    rows that no labelled fixture shadows, with backfilled labels."""
+    rows = ingest.candidate_rows(registry, stored, scope)
+    found = ingest.combine_season_rows(ingest.labelled_matches(rows, scope), ingest.rescue_candidates(rows, members), scope)
+    return found.select(*SEASON_MATCH_COLUMNS)
 
 
 def start_to_sink(stream: DataFrame, root: str, query_name: str, processing_time: str | None = None):
