@@ -34,7 +34,7 @@ SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 SHARE, UP_TO, TARGET, PIECE = range(4)
 #: Edges held in memory before the lattices of earlier words are forgotten.
-MOST_EDGES = 4_000_000
+MOST_EDGES = 1_500_000
 #: Log-weight of a character that only bytes can spell; no other way competes with it.
 BYTES_WEIGHT = -12.0
 #: Odd, so that no code is lost when hashes are taken modulo 2**64.
@@ -63,7 +63,9 @@ class Lattices:
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in range(model.vocab_size()) if model.is_byte(i)}
         by_length: dict[int, list[tuple[int, int, float]]] = {}
         for i, piece in zip(known, pieces, strict=True):
-            hashed = int(self.hashes(codes(piece), len(piece))[0])
+            hashed = 0
+            for char in piece:
+                hashed = (hashed + ord(char)) * int(MULTIPLIER) % 2**64
             by_length.setdefault(len(piece), []).append((hashed, i, -math.log(1 - model.get_score(i))))
         self.vocabulary = {
             size: tuple(np.array(column, dtype=kind) for column, kind in zip(zip(*sorted(found), strict=True), (np.uint64, np.int64, float), strict=True))
@@ -71,14 +73,6 @@ class Lattices:
         }
         self.forget()
 
-    @staticmethod
-    def hashes(text: np.ndarray, size: int) -> np.ndarray:
-        """Hash of the ``size`` codes from each place on."""
-        found = np.zeros(max(0, len(text) - size + 1), dtype=np.uint64)
-        for i in range(size):
-            found = (found + text[i : i + len(found)]) * MULTIPLIER
-        return found
-
     def forget(self) -> None:
         self.first: dict[str, int] = {}
         self.edges_at = np.zeros(1, dtype=np.int64)
@@ -90,14 +84,22 @@ class Lattices:
         text = codes("".join(words))
         left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(text))  # characters to the word's end
         parts = []
-        for size, (hashed, ids, weights) in self.vocabulary.items():
-            found = self.hashes(text, size)
+        # Nodes with room for a piece of the size, and the hash of the characters it would have.
+        room, found = np.arange(len(text)), np.zeros(len(text), dtype=np.uint64)
+        for size in range(1, max(self.vocabulary) + 1):
+            fits = left[room] >= size
+            room, found = room[fits], found[fits]
+            found = (found + text[room + size - 1]) * MULTIPLIER
+            if size not in self.vocabulary:
+                continue
+            hashed, ids, weights = self.vocabulary[size]
             at = np.searchsorted(hashed, found)
             at[at == len(hashed)] = 0
-            node = np.flatnonzero((hashed[at] == found) & (left[: len(found)] >= size))
-            parts.append((node, np.full(len(node), size), ids[at[node]], weights[at[node]]))
+            hit = np.flatnonzero(hashed[at] == found)
+            node, at = room[hit], at[hit]
+            parts.append((node, np.full(len(node), size), ids[at], weights[at]))
             if size == 1:
-                bare = np.setdiff1d(np.arange(len(text)), node)
+                bare = np.delete(room, hit)
                 parts.append((bare, np.full(len(bare), 1), -1 - text[bare].astype(np.int64), np.full(len(bare), BYTES_WEIGHT)))
         node, size, piece, weight = (np.concatenate(column) for column in zip(*parts, strict=True))
         order = np.argsort((left[node] << 40) + (node << 8) - size)
@@ -199,7 +201,7 @@ class TextSampler:
         words, edges, _ = path
         word = int(words[place])
         node = int(np.searchsorted(self.edges_at, edges[place], side="right")) - 1
-        others = np.setdiff1d(np.arange(self.edges_at[node], self.edges_at[node + 1]), taken)
+        others = np.array([e for e in range(self.edges_at[node], self.edges_at[node + 1]) if e not in taken])
         upto = np.cumsum(self.edges[others, SHARE])
         edge = int(others[min(np.searchsorted(upto, self.rng.random() * upto[-1], side="right"), len(others) - 1)])
         rest_words, rest_nodes = np.arange(word + 1, len(self.roots)), self.roots[word + 1 :]

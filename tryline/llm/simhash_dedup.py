@@ -32,7 +32,7 @@ CELL = 1024
 #: Shingles hashed at a time, so that a long text needs little memory.
 CHUNK = 1 << 15
 #: Pairs of nodes compared at a time.
-PAIRS = 1 << 21
+PAIRS = 1 << 19
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
