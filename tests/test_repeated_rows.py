@@ -91,3 +91,23 @@ def test_fixture_key_ignores_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert row[0] == "2026-03-29 01:30:00|a|b"
+
+
+def test_key_rules_name_each_violation(spark):
+    from tryline.operators.quality import scores_points_keys
+
+    scores = spark.createDataFrame([("m", "a", True), ("m", "a", None), ("m", "b", False)], "match_id string, team_id string, is_score_swapped boolean")
+    points = spark.createDataFrame([("m", None, 0, 1), ("m", None, 0, None)], "match_id string, team_id string, try_bonus_point long, losing_bonus_point long")
+    assert {tuple(r) for r in scores_points_keys(scores, points).collect()} == {
+        ("team_match_scores", "unique_side", "m", "a", 2), ("team_match_scores", "not_null_is_score_swapped", None, None, 1),
+        ("team_match_points", "unique_side", "m", None, 2), ("team_match_points", "not_null_team_id", None, None, 2),
+        ("team_match_points", "not_null_losing_bonus_point", None, None, 1),
+    }
+
+
+def test_patched_player_table_is_stored(spark, sf001):
+    from tryline.plans.marts import patch_player_table
+
+    stored = patch_player_table(spark, sf001)
+    assert "patched_player_stats" in stored.inputFiles()[0]
+    assert stored.count() == Season(spark, sf001).season_player_stats.count()

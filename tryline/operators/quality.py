@@ -129,6 +129,24 @@ def points_match_scores(points: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
+def scores_points_keys(scores: DataFrame, points: DataFrame) -> DataFrame:
+    """Repeated sides and NULL keys, swap flags or bonuses in the scores and
+    points tables, one row per violation."""
+    found = []
+    for table, df, required in (
+        ("team_match_scores", scores, ["match_id", "team_id", "is_score_swapped"]),
+        ("team_match_points", points, ["match_id", "team_id", "try_bonus_point", "losing_bonus_point"]),
+    ):
+        none = F.lit(None).cast("string")
+        repeated = df.groupBy("match_id", "team_id").agg(F.count(F.lit(1)).alias("failures")).where("failures > 1")
+        found.append(repeated.select(F.lit(table).alias("table_name"), F.lit("unique_side").alias("check"), "match_id", "team_id", "failures"))
+        nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required])
+        each = F.array(*[F.struct(F.lit(f"not_null_{c}").alias("check"), F.col(c).alias("failures")) for c in required])
+        found.append(nulls.select(F.inline(each)).where("failures > 0").select(
+            F.lit(table).alias("table_name"), "check", none.alias("match_id"), none.alias("team_id"), "failures"))
+    return reduce(DataFrame.unionByName, found)
+
+
 def bonus_points(points: DataFrame) -> DataFrame:
     """Rows with a losing bonus on a non-loss, a total unequal to its parts,
     or a total above five."""

@@ -154,6 +154,12 @@ def check_mart_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     ])
 
 
+def check_scores_points_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violations of the key rules of the scores and points tables."""
+    s = Season(spark, base_dir)
+    return quality.scores_points_keys(s.team_match_scores, s.team_match_points)
+
+
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """One line per data check with its outcome."""
     return quality.quality_report(_all_checks(Season(spark, base_dir)))

@@ -1,7 +1,8 @@
 """Extract queries: scope the landed files to the season.
 
 Each function takes ``(spark, base_dir)``, reads the landed tables of that
-folder and returns a lazy DataFrame.
+folder and returns a lazy DataFrame. The two stats tables are written to the
+warehouse first, and the stored rows returned.
 """
 
 from __future__ import annotations
@@ -68,8 +69,9 @@ def season_participants(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def season_team_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Team rows of season matches, squad as JSON text."""
-    return Season(spark, base_dir).season_team_stats
+    """Team rows of season matches, squad as JSON text, stored as a table."""
+    s = Season(spark, base_dir)
+    return s.store(s.season_team_stats, "season_team_stats")
 
 
 def squad_roster(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,8 +80,9 @@ def squad_roster(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def season_player_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Season appearance rows of roster players."""
-    return Season(spark, base_dir).season_player_stats
+    """Season appearance rows of roster players, stored as a table."""
+    s = Season(spark, base_dir)
+    return s.store(s.season_player_stats, "season_player_stats")
 
 
 def missing_player_files(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Side rows, scores, points and the star schema, as queries over a folder.
 
-Each function takes ``(spark, base_dir)`` and returns a lazy DataFrame.
+Each function takes ``(spark, base_dir)`` and returns a DataFrame. The fact, the
+dimensions and the patched player table are written to the warehouse first, and
+the stored rows returned; nothing else reads these copies.
 """
 
 from __future__ import annotations
@@ -67,32 +69,38 @@ def team_match_points(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fact_team_match(spark: SparkSession, base_dir: str) -> DataFrame:
     """The team-match fact table."""
-    return Season(spark, base_dir).fact_team_match
+    s = Season(spark, base_dir)
+    return s.store(s.fact_team_match, "fact_team_match")
 
 
 def dim_player(spark: SparkSession, base_dir: str) -> DataFrame:
     """The player dimension."""
-    return Season(spark, base_dir).dim_player
+    s = Season(spark, base_dir)
+    return s.store(s.dim_player, "dim_player")
 
 
 def dim_team(spark: SparkSession, base_dir: str) -> DataFrame:
     """The team dimension."""
-    return Season(spark, base_dir).dim_team
+    s = Season(spark, base_dir)
+    return s.store(s.dim_team, "dim_team")
 
 
 def dim_stadium(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stadium dimension."""
-    return Season(spark, base_dir).dim_stadium
+    s = Season(spark, base_dir)
+    return s.store(s.dim_stadium, "dim_stadium")
 
 
 def dim_position(spark: SparkSession, base_dir: str) -> DataFrame:
     """The position dimension."""
-    return Season(spark, base_dir).dim_position
+    s = Season(spark, base_dir)
+    return s.store(s.dim_position, "dim_position")
 
 
 def dim_date(spark: SparkSession, base_dir: str) -> DataFrame:
     """The date dimension."""
-    return Season(spark, base_dir).dim_date
+    s = Season(spark, base_dir)
+    return s.store(s.dim_date, "dim_date")
 
 
 def round_days(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -125,5 +133,5 @@ def player_modal_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
 def patch_player_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The season player table with the raw-table name patches applied."""
     s = Season(spark, base_dir)
-    return players.patch_player_table(s.season_player_stats, s.player_rules.patches)
+    return s.store(players.patch_player_table(s.season_player_stats, s.player_rules.patches), "patched_player_stats")
 

@@ -32,7 +32,8 @@ from tryline.config import (
 )
 from tryline.operators import dimensions, ingest, matches, players, scoring
 from tryline.schemas import SEASON_MATCH_COLUMNS
-from tryline.session import checkpoint_dir
+from tryline.session import checkpoint_dir, warehouse_dir
+from tryline.sources.files import materialize
 from tryline.sources.tables import Tables
 
 
@@ -80,6 +81,15 @@ class Season:
             return stored
         return df
 
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Publish a table of this season under the warehouse, release the
+        staged steps and return the stored table."""
+        root = f"{warehouse_dir(self.spark).rstrip('/')}/tryline/tables"
+        try:
+            return materialize(df, name, "table", root)
+        finally:
+            self.release()
+
     def release(self) -> None:
         """Drop persisted steps from the cache and remove the checkpoint
         tables this model wrote. DataFrames derived from them must not be
