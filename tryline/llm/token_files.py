@@ -33,7 +33,7 @@ MAGIC = b"IDBLOCKS"
 TRAILER = struct.Struct("<4q8s")
 BLOCK = 1 << 16
 #: Documents encoded together.
-TOGETHER = 256
+TOGETHER = 1024
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
