@@ -1,6 +1,6 @@
 import random
 
-from tryline.llm.repeated_passages import cut, merged, repeated_spans
+from tryline.llm.repeated_passages import cut, first_owners, merged, repeated_spans
 from tryline.llm.suffix_array import suffix_array
 
 
@@ -11,6 +11,20 @@ def test_suffix_array_sorts_all_suffixes():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_owners_of_overlapping_contents():
+    rng = random.Random(3)
+    for _ in range(300):
+        size = rng.choice([1, 2, 5, 7, 8, 10])
+        parts = [bytes(rng.choices(b"ab", k=rng.randint(3, 14))) for _ in range(4)]
+        contents = [b"".join(rng.choices(parts, k=rng.randint(1, 4))) + b"x" * size for _ in range(rng.randint(1, 6))]
+        owners = [rng.randint(0, 9) for _ in contents]
+        passages = [[c[i : i + size] for i in range(len(c) - size + 1)] for c in contents]
+        least = {}
+        for owner, found in sorted(zip(owners, passages, strict=True), reverse=True):
+            least |= dict.fromkeys(found, owner)
+        assert [f.tolist() for f in first_owners(contents, owners, size)] == [[least[p] for p in found] for found in passages]
+
+
 def test_spans_match_brute_force(spark):
     rng = random.Random(2)
     parts = ["".join(rng.choices("abcdeé ", k=rng.randint(30, 140))) for _ in range(12)] + ["a" * 90, "é" * 60]

@@ -6,7 +6,8 @@ the k-gram in it with the smallest hash, and equal passages have equal
 landmarks. Neighbouring passages with the same landmark form a stretch. Only
 stretches whose landmark two documents share are looked at further. Equal
 stretches are merged; where a landmark still has several, a suffix array over
-them (:mod:`tryline.llm.suffix_array`) brings equal passages together.
+what they may share (:mod:`tryline.llm.suffix_array`) brings equal passages
+together. Whole texts that an earlier document has are set aside first.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 CHUNK = 1 << 20
 #: Bits that tell which landmarks are shared: 16 MB, whatever the input's size.
 SHARED_BITS = 27
-#: Bytes put into one suffix array, unless a single landmark has more.
-BLOCK = 1 << 16
+#: Bytes compared at a time, unless a single landmark has more.
+BLOCK = 1 << 20
 
 
 def stretches(text: bytes, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -95,11 +96,66 @@ def _shared_stretches(size: int, bitmap, with_content: bool):
     return run
 
 
-def first_owners(contents: list[bytes], owners: list[int], size: int) -> list[list[int]]:
-    """For each passage of each content, the smallest owner of a content that has it."""
+def passage_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` bytes from each place on, put together from powers of two."""
+    whole, done = None, 0
+    part, reach, factor = data.astype(np.uint64) + np.uint64(1), 1, int(MULTIPLIER)
+    while True:
+        if size & reach:
+            if whole is None:
+                whole = part
+            else:
+                kept = len(data) - done - reach + 1
+                whole = whole[:kept] * np.uint64(factor) + part[done : done + kept]
+            done += reach
+        if done == size:
+            return whole
+        part = part[:-reach] * np.uint64(factor) + part[reach:]
+        reach, factor = 2 * reach, factor * factor % 2**64
+
+
+def shared_runs(joined: bytes, source: np.ndarray, starts: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """First and last place of each run of neighbouring passages that more than
+    one content may have; ``starts`` are the places where passages begin."""
+    hashes = passage_hashes(np.frombuffer(joined, dtype=np.uint8), size)[starts]
+    order = np.argsort(hashes, kind="stable")  # keeps the contents of equals in order
+    cuts = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]))
+    ends = np.append(cuts[1:], len(order))
+    of = source[starts[order]]
+    several = np.repeat(of[cuts] != of[ends - 1], ends - cuts)
+    places = np.sort(starts[order[several]])
+    breaks = np.flatnonzero((np.diff(places) > 1) | (np.diff(source[places]) > 0))
+    firsts, lasts = np.append(places[:1], places[breaks + 1]), np.append(places[breaks], places[-1:])
+    return zip(firsts.tolist(), lasts.tolist(), strict=True)
+
+
+def first_owners(contents: list[bytes], owners: list[int], size: int) -> list[np.ndarray]:
+    """For each passage of each content, the smallest owner of a content that has it.
+
+    Hashes first tell which passages can be shared at all. Around a common
+    passage the surroundings differ, so what is left is mostly the same few
+    pieces; the suffix array compares each piece once."""
     joined = b"".join(contents)
-    ends = np.cumsum([len(c) for c in contents])
-    source = np.repeat(np.arange(len(contents)), [len(c) for c in contents]).tolist()
+    sizes = np.array([len(c) for c in contents])
+    source = np.repeat(np.arange(len(contents)), sizes)
+    ends = np.cumsum(sizes)
+    found = np.array(owners, dtype=np.int64)[source]
+    starts = np.flatnonzero(np.arange(len(joined)) <= (ends - size)[source])
+    pieces: dict[bytes, list[int]] = {}
+    for first, last in shared_runs(joined, source, starts, size):
+        pieces.setdefault(joined[first : last + size], []).append(first)
+    least = [int(found[places].min()) for places in pieces.values()]
+    for places, firsts in zip(pieces.values(), compared(list(pieces), least, size), strict=True):
+        for place in places:
+            found[place : place + len(firsts)] = firsts
+    return [found[end - count : end - size + 1] for end, count in zip(ends.tolist(), sizes.tolist(), strict=True)]
+
+
+def compared(pieces: list[bytes], owners: list[int], size: int) -> list[list[int]]:
+    """:func:`first_owners` by a suffix array over all pieces."""
+    joined = b"".join(pieces)
+    ends = np.cumsum([len(p) for p in pieces], dtype=np.int64)
+    source = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces]).tolist()
     last = (ends - size).tolist()
     found = [0] * len(joined)
     run: list[int] = []
@@ -120,8 +176,7 @@ def first_owners(contents: list[bytes], owners: list[int], size: int) -> list[li
             run.append(at)
     if run:
         settle()
-    begins = (ends - [len(c) for c in contents]).tolist()
-    return [found[a : b + 1] for a, b in zip(begins, last, strict=True)]
+    return [found[end - len(p) : end - size + 1] for end, p in zip(ends.tolist(), pieces, strict=True)]
 
 
 def _owners(size: int):
@@ -144,13 +199,22 @@ def _owners(size: int):
         rows = []
         for row, firsts in zip(block, first_owners([r["content"] for r in block], [r["owner"] for r in block], size), strict=True):
             cuts = np.flatnonzero(np.diff(firsts, prepend=firsts[0] - 1)).tolist()
-            spans = [{"at": a, "n": b - a, "owner": firsts[a]} for a, b in zip(cuts, [*cuts[1:], len(firsts)], strict=True)]
+            spans = [{"at": a, "n": b - a, "owner": int(firsts[a])} for a, b in zip(cuts, [*cuts[1:], len(firsts)], strict=True)]
             rows.append({"digest": row["digest"], "spans": spans})
         return pa.RecordBatch.from_pylist(rows)
 
     return run
 
 
+def later_copies(source: DataFrame, size: int) -> DataFrame:
+    """Texts with a passage that equal the whole text of a smaller id."""
+    texts = source.filter(F.length("text") >= size).select(
+        "id", F.xxhash64("text").alias("hash"), F.length("text").cast("long").alias("bytes"), F.unhex(F.sha2("text", 256)).alias("digest")
+    )
+    firsts = texts.groupBy("digest").agg(F.min("id").alias("first"))
+    return texts.join(firsts, "digest").filter("first < id").select("id", "hash", "bytes").distinct()
+
+
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 50) -> DataFrame:
     """``id_col`` and ``spans`` (``begin`` and ``end`` in bytes, possibly
     overlapping) of every document that repeats passages of ``size`` bytes from
@@ -164,6 +228,10 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spark = docs.sparkSession
     stage = Staging(spark, "passages")
     source = docs.select(F.col(id_col).cast("long").alias("id"), text_bytes(text_col).alias("text")).filter("id is not null")
+    copies = stage.write(later_copies(source, size))
+    source = source.join(
+        copies.select(F.col("id").alias("copy"), "hash"), (F.col("id") == F.col("copy")) & (F.xxhash64("text") == F.col("hash")), "left_anti"
+    )
     shared = stage.write(
         source.mapInArrow(_landmarks(size), "mark long, id long").groupBy("mark")
         .agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("mark")
@@ -194,8 +262,9 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         places.select("id", "digest", "start").join(owned, "digest").select("id", "start", F.inline("spans")).filter("owner < id")
         .select("id", F.struct((F.col("start") + F.col("at")).alias("begin"), (F.col("start") + F.col("at") + F.col("n") + size - 1).alias("end")).alias("span"))
     )
+    whole = copies.select("id", F.struct(F.lit(0).cast("long").alias("begin"), F.col("bytes").alias("end")).alias("span"))
     # As many spans as the document is long, at most.
-    return stage.write(repeated.groupBy("id").agg(F.collect_list("span").alias("spans"))).withColumnRenamed("id", id_col)
+    return stage.write(repeated.unionAll(whole).groupBy("id").agg(F.collect_list("span").alias("spans"))).withColumnRenamed("id", id_col)
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
