@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from tryline.llm.repeated_passages import cut, first_owners, merged, repeated_spans
 from tryline.llm.suffix_array import suffix_array
 
@@ -22,7 +24,7 @@ def test_owners_of_overlapping_contents():
         least = {}
         for owner, found in sorted(zip(owners, passages, strict=True), reverse=True):
             least |= dict.fromkeys(found, owner)
-        assert [f.tolist() for f in first_owners(contents, owners, size)] == [[least[p] for p in found] for found in passages]
+        assert first_owners(contents, np.array(owners), size).tolist() == [least[p] for found in passages for p in found]
 
 
 def test_spans_match_brute_force(spark):

@@ -31,6 +31,26 @@ CHUNK = 1 << 20
 SHARED_BITS = 27
 #: Bytes compared at a time, unless a single landmark has more.
 BLOCK = 1 << 20
+#: Rows sent to Spark at a time, and a document's more.
+ROWS = 1 << 15
+
+
+def passage_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` bytes from each place on, put together from powers of two."""
+    whole, done = None, 0
+    part, reach, factor = data.astype(np.uint64) + np.uint64(1), 1, int(MULTIPLIER)
+    while True:
+        if size & reach:
+            if whole is None:
+                whole = part
+            else:
+                kept = len(data) - done - reach + 1
+                whole = whole[:kept] * np.uint64(factor) + part[done : done + kept]
+            done += reach
+        if done == size:
+            return whole
+        part = part[:-reach] * np.uint64(factor) + part[reach:]
+        reach, factor = 2 * reach, factor * factor % 2**64
 
 
 def stretches(text: bytes, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -40,11 +60,7 @@ def stretches(text: bytes, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     data = np.frombuffer(text, dtype=np.uint8)
     found = []
     for begin in range(0, len(data) - size + 1, CHUNK):
-        part = data[begin : begin + CHUNK + size - 1].astype(np.uint64)
-        hashes = np.zeros(len(part) - gram + 1, dtype=np.uint64)
-        for i in range(gram):
-            hashes += part[i : i + len(hashes)] + np.uint64(1)
-            hashes *= MULTIPLIER
+        hashes = passage_hashes(data[begin : begin + CHUNK + size - 1], gram)
         hashes ^= hashes >> np.uint64(32)
         hashes *= MULTIPLIER
         # The place in the low bits makes the first of equals the smallest.
@@ -56,27 +72,41 @@ def stretches(text: bytes, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
         if reach < width:
             least = np.minimum(least[: reach - width], least[width - reach :])
         place = (least & np.uint64(0x1FFFFF)).astype(np.int64)
-        starts = np.flatnonzero(np.diff(place, prepend=-1))
-        found.append((hashes[place[starts]].view(np.int64), begin + starts, np.diff(starts, append=len(place))))
+        cuts = np.concatenate([[0], np.flatnonzero(place[1:] != place[:-1]) + 1, [len(place)]])
+        starts = cuts[:-1]
+        found.append((hashes[place[starts]].view(np.int64), begin + starts, cuts[1:] - starts))
     if not found:
         return (np.zeros(0, dtype=np.int64),) * 3
-    return tuple(np.concatenate(column) for column in zip(*found, strict=True))
+    return found[0] if len(found) == 1 else tuple(np.concatenate(column) for column in zip(*found, strict=True))
+
+
+def gathered(documents: Iterator[dict[str, pa.Array]]) -> Iterator[pa.RecordBatch]:
+    """Rows of many documents in one batch, since small ones cost more to send than to fill."""
+    held, rows = [], 0
+    for columns in documents:
+        held.append(pa.RecordBatch.from_pydict(columns))
+        rows += held[-1].num_rows
+        if rows >= ROWS:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, rows = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
 
 def _landmarks(size: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Array]]:
         for batch in batches:
             for row, text in enumerate(batch["text"]):
-                marks = np.unique(stretches(text.as_py(), size)[0])
-                yield pa.RecordBatch.from_arrays([pa.array(marks), pa.repeat(batch["id"][row], len(marks))], ["mark", "id"])
+                marks = stretches(text.as_py(), size)[0]
+                yield {"mark": pa.array(marks), "id": pa.repeat(batch["id"][row], len(marks))}
 
-    return run
+    return lambda batches: gathered(found(batches))
 
 
 def _shared_stretches(size: int, bitmap, with_content: bool):
     """Stretches whose landmark has its bit set: with their content, or with their place."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Array]]:
         shared = bitmap.value
         for batch in batches:
             for row, scalar in enumerate(batch["text"]):
@@ -90,28 +120,9 @@ def _shared_stretches(size: int, bitmap, with_content: bool):
                     "mark": pa.array(marks[hit]), "id": pa.repeat(batch["id"][row], len(hit)),
                     "digest": pa.array([xxhash.xxh3_128_digest(c) for c in content], pa.binary()),
                 }
-                columns |= {"content": pa.array(content, pa.binary())} if with_content else {"start": pa.array(starts[hit])}
-                yield pa.RecordBatch.from_pydict(columns)
-
-    return run
-
+                yield columns | ({"content": pa.array(content, pa.binary())} if with_content else {"start": pa.array(starts[hit])})
 
-def passage_hashes(data: np.ndarray, size: int) -> np.ndarray:
-    """Hash of the ``size`` bytes from each place on, put together from powers of two."""
-    whole, done = None, 0
-    part, reach, factor = data.astype(np.uint64) + np.uint64(1), 1, int(MULTIPLIER)
-    while True:
-        if size & reach:
-            if whole is None:
-                whole = part
-            else:
-                kept = len(data) - done - reach + 1
-                whole = whole[:kept] * np.uint64(factor) + part[done : done + kept]
-            done += reach
-        if done == size:
-            return whole
-        part = part[:-reach] * np.uint64(factor) + part[reach:]
-        reach, factor = 2 * reach, factor * factor % 2**64
+    return lambda batches: gathered(found(batches))
 
 
 def shared_runs(joined: bytes, source: np.ndarray, starts: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
@@ -129,8 +140,8 @@ def shared_runs(joined: bytes, source: np.ndarray, starts: np.ndarray, size: int
     return zip(firsts.tolist(), lasts.tolist(), strict=True)
 
 
-def first_owners(contents: list[bytes], owners: list[int], size: int) -> list[np.ndarray]:
-    """For each passage of each content, the smallest owner of a content that has it.
+def first_owners(contents: list[bytes], owners: np.ndarray, size: int) -> np.ndarray:
+    """For all passages of all contents in order, the smallest owner of a content that has each.
 
     Hashes first tell which passages can be shared at all. Around a common
     passage the surroundings differ, so what is left is mostly the same few
@@ -139,7 +150,7 @@ def first_owners(contents: list[bytes], owners: list[int], size: int) -> list[np
     sizes = np.array([len(c) for c in contents])
     source = np.repeat(np.arange(len(contents)), sizes)
     ends = np.cumsum(sizes)
-    found = np.array(owners, dtype=np.int64)[source]
+    found = owners[source]
     starts = np.flatnonzero(np.arange(len(joined)) <= (ends - size)[source])
     pieces: dict[bytes, list[int]] = {}
     for first, last in shared_runs(joined, source, starts, size):
@@ -148,11 +159,11 @@ def first_owners(contents: list[bytes], owners: list[int], size: int) -> list[np
     for places, firsts in zip(pieces.values(), compared(list(pieces), least, size), strict=True):
         for place in places:
             found[place : place + len(firsts)] = firsts
-    return [found[end - count : end - size + 1] for end, count in zip(ends.tolist(), sizes.tolist(), strict=True)]
+    return found[starts]
 
 
 def compared(pieces: list[bytes], owners: list[int], size: int) -> list[list[int]]:
-    """:func:`first_owners` by a suffix array over all pieces."""
+    """For each piece, the smallest owner of each of its passages, by a suffix array over all pieces."""
     joined = b"".join(pieces)
     ends = np.cumsum([len(p) for p in pieces], dtype=np.int64)
     source = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces]).tolist()
@@ -182,26 +193,32 @@ def compared(pieces: list[bytes], owners: list[int], size: int) -> list[list[int
 def _owners(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by landmark; landmarks are gathered into blocks."""
-        block: list[dict] = []
-        held, mark = 0, None
+        block: list[pa.RecordBatch] = []
         for batch in batches:
-            for row in batch.to_pylist():
-                if row["mark"] != mark and held >= BLOCK:
-                    yield settled(block)
-                    block, held = [], 0
-                mark = row["mark"]
-                block.append(row)
-                held += len(row["content"])
+            if sum(held.nbytes for held in block) >= BLOCK:
+                others = np.flatnonzero(batch["mark"].to_numpy() != block[-1]["mark"][-1].as_py())
+                if len(others):
+                    yield settled([*block, batch.slice(0, others[0])])
+                    block, batch = [], batch.slice(others[0])
+            if batch.num_rows:
+                block.append(batch)
         if block:
             yield settled(block)
 
-    def settled(block: list[dict]) -> pa.RecordBatch:
-        rows = []
-        for row, firsts in zip(block, first_owners([r["content"] for r in block], [r["owner"] for r in block], size), strict=True):
-            cuts = np.flatnonzero(np.diff(firsts, prepend=firsts[0] - 1)).tolist()
-            spans = [{"at": a, "n": b - a, "owner": int(firsts[a])} for a, b in zip(cuts, [*cuts[1:], len(firsts)], strict=True)]
-            rows.append({"digest": row["digest"], "spans": spans})
-        return pa.RecordBatch.from_pylist(rows)
+    def settled(block: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(block)
+        contents = rows["content"].to_pylist()
+        owners = first_owners(contents, rows["owner"].to_numpy(), size)
+        counts = np.array([len(c) - size + 1 for c in contents])
+        source = np.repeat(np.arange(len(contents)), counts)
+        # Neighbouring passages of one content with one owner make a span.
+        cuts = np.flatnonzero((np.diff(source, prepend=-1) != 0) | (np.diff(owners, prepend=0) != 0))
+        begins = (np.cumsum(counts) - counts)[source[cuts]]
+        spans = pa.StructArray.from_arrays(
+            [pa.array(cuts - begins), pa.array(np.diff(cuts, append=len(owners))), pa.array(owners[cuts])], ["at", "n", "owner"]
+        )
+        offsets = np.searchsorted(source[cuts], np.arange(len(contents) + 1)).astype(np.int32)
+        return pa.RecordBatch.from_arrays([rows["digest"].combine_chunks(), pa.ListArray.from_arrays(pa.array(offsets), spans)], ["digest", "spans"])
 
     return run
 
