@@ -260,14 +260,11 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     bitmap = np.zeros(1 << (SHARED_BITS - 6), dtype=np.uint64)
     bitmap[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     sent = spark.sparkContext.broadcast(bitmap)
-    stage.drop(shared)
-    stage.free_shuffles()
 
     contents = source.mapInArrow(_shared_stretches(size, sent, True), "mark long, id long, digest binary, content binary")
     distinct = stage.write(
         contents.groupBy("mark", "digest").agg(F.min("id").alias("owner"), F.first("content").alias("content"))
     )
-    stage.free_shuffles()
     several = stage.write(distinct.groupBy("mark").count().filter("count > 1").select("mark"))
     alone = distinct.join(several, "mark", "left_anti").select(
         "digest", F.array(F.struct(F.lit(0).cast("long").alias("at"), (F.length("content") - size + 1).cast("long").alias("n"), "owner")).alias("spans")
@@ -277,7 +274,6 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     owned = stage.write(alone.unionAll(compared))
     stage.drop(distinct)
-    stage.free_shuffles()
     places = source.mapInArrow(_shared_stretches(size, sent, False), "mark long, id long, digest binary, start long")
     repeated = (
         places.select("id", "digest", "start").join(owned, "digest").select("id", "start", F.inline("spans")).filter("owner < id")

@@ -35,11 +35,6 @@ class Staging:
         self._paths.append((stored, path))
         return stored
 
-    def free_shuffles(self) -> None:
-        """Let Spark delete the shuffle files of finished steps. It does so once
-        the driver has collected its garbage, which an idle driver hardly does."""
-        self.spark.sparkContext._jvm.System.gc()
-
     def drop(self, stored: DataFrame) -> None:
         """Delete a step that :meth:`write` stored and nothing reads any more."""
         made = next(path for df, path in self._paths if df is stored)
