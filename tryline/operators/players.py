@@ -112,12 +112,21 @@ def player_name_variants(player_history: DataFrame) -> DataFrame:
 
 
 def same_day_double_appearances(player_history: DataFrame) -> DataFrame:
-    """Player ids seen for two or more clubs on one day."""
+    """Player ids seen for two or more clubs on one day.
+
+    The few days with differing clubs are found first, by an aggregate that
+    combines map-side; only their rows take part in the distinct counts."""
     rows = player_history.where(F.col("game_date").isNotNull() & F.col("team_id").isNotNull())
+    days = (
+        rows.groupBy(F.col("player_id").alias("_player"), F.col("game_date").alias("_day"))
+        .agg(F.min("team_id").alias("_low"), F.max("team_id").alias("_high"))
+        .where(F.col("_low") != F.col("_high"))
+    )
+    same_day = F.col("player_id").eqNullSafe(F.col("_player")) & (F.col("game_date") == F.col("_day"))
     return (
-        rows.groupBy("player_id", "game_date")
+        rows.join(days, same_day, "left_semi")
+        .groupBy("player_id", "game_date")
         .agg(F.count_distinct("team_id").alias("teams"), F.count_distinct("match_id").alias("matches"))
-        .where(F.col("teams") >= 2)
     )
 
 
