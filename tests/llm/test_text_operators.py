@@ -9,7 +9,7 @@ import pytest
 
 from tryline.llm import chat_format, decontamination, segmentation, token_files, tokenizers
 from tryline.llm.language_id import Parser, identify
-from tryline.llm.licence_scan import scan_licences
+from tryline.llm.licence_scan import Matcher, common_templates, scan_licences
 from tryline.llm.staging import Staging
 from tryline.llm.token_counts import at_limit, context_limits, length_histogram, quantile
 from tryline.sources.tables import read_table
@@ -225,3 +225,48 @@ def test_licences_are_stated_or_inherited(spark):
         "/abs/f": ("MIT", "folder"), None: (None, None),
     }
     assert scan_licences(spark.createDataFrame([], "path string, text string")).collect() == []
+
+
+GPL_HEADER = """
+ * This program is free software{mark} you can redistribute it and/or modify
+ * it under the terms of the GNU {kind} Public License as published by
+ * the Free Software Foundation, either version {version} of the License, or
+ * (at your option) any later version.
+ */
+int main() {{ return 0; }}
+"""
+
+
+@pytest.mark.parametrize("text, licence", [
+    (GPL_HEADER.format(mark=";", kind="General", version=2), "GPL-2.0"),
+    (GPL_HEADER.format(mark=":", kind="General", version=3), "GPL-3.0"),
+    (GPL_HEADER.format(mark=":", kind="Lesser General", version=2.1), "LGPL-2.1"),
+    (GPL_HEADER.format(mark=":", kind="Affero General", version=3), "AGPL-3.0"),
+    ("# Licensed under the Apache License, Version 2.0 (the \"License\");\n# you may not use this file except in compliance\nimport os", "Apache-2.0"),
+    ("// SPDX-License-Identifier: GPL-2.0", "GPL-2.0"),
+    ("# SPDX-License-Identifier: BSD-2-Clause\nx = 1", "BSD-2-Clause"),
+    ("/* SPDX-License-Identifier: (MIT OR GPL-2.0-or-later) */", "MIT OR GPL-2.0"),
+    ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+    ("Licensed under the Apache License, Version 1.0", None),
+    ("They discussed the MIT License at length.", None),
+])
+def test_headers_and_versions_are_told_apart(text, licence):
+    assert Matcher(common_templates()).best(text, 0.7)[0] == licence
+
+
+def test_whole_licences_in_other_layouts():
+    matcher = Matcher(common_templates())
+    texts = {t.licence: t.text for t in common_templates() if t.extent == "text"}
+    assert {"GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0"} <= texts.keys()
+    for licence, text in texts.items():
+        one_line = " ".join(text.split())
+        commented = "Copyright (c) 2019 The Authors\n" + "".join(f"# {line}\n" for line in text.splitlines()) + "import os\n" * 50
+        assert [matcher.best(t, 0.7)[0] for t in (text, one_line, commented)] == [licence] * 3
+
+
+@pytest.mark.parametrize("package, licence", [("pytest", "MIT"), ("pandas", "BSD-3-Clause"), ("pyarrow", "Apache-2.0")])
+def test_licence_files_of_installed_packages(package, licence):
+    from importlib.metadata import files
+
+    found = [f.read_text() for f in files(package) if f.name.startswith("LICENSE") and "dist-info" in str(f)]
+    assert found and Matcher(common_templates()).best(found[0], 0.7)[0] == licence

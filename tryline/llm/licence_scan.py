@@ -1,9 +1,12 @@
 """Licences of files, from their own statements or from the folders above.
 
-Each line of a file is compared with short templates by the cosine of their
-TF-IDF vectors. A licence file (``LICENSE``, ``COPYING``) speaks for its
-folder: files that state nothing themselves inherit from the nearest folder
-above that has one.
+Files are compared with the full texts of common licences, with their usual
+headers and with short statements, by the cosine of TF-IDF vectors. Where a
+file has a rare word of a template, as many words around it as the template
+has are compared, so line breaks, comment marks and the rest of the file do
+not matter. A licence file (``LICENSE``, ``COPYING``) speaks for its folder:
+files that state nothing themselves inherit from the nearest folder above that
+has one.
 """
 
 from __future__ import annotations
@@ -11,7 +14,10 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from importlib import resources
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,74 +25,195 @@ from pyspark.sql import functions as F
 
 from tryline.llm.staging import Staging, decoded, text_bytes
 
-#: Usual statements of licences in file headers.
-TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "SPDX-License-Identifier: Apache-2.0"],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted.",
-                     "SPDX-License-Identifier: BSD-3-Clause"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", "SPDX-License-Identifier: GPL-3.0"],
-    "MIT": ["Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software.",
-            "SPDX-License-Identifier: MIT"],
+#: Ways to name each licence and version; all words of a name but "version" have to be there.
+NAMES = {
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD License", "0BSD License"],
+    "Apache-1.1": ["Apache License, Version 1.1", "Apache Software License, Version 1.1"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache Software License, Version 2.0"],
+    "Artistic-1.0": ["Artistic License 1.0"],
+    "Artistic-2.0": ["Artistic License 2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"],
+    "BSL-1.0": ["Boost Software License, Version 1.0"],
+    "CC0-1.0": ["CC0 1.0 Universal", "Creative Commons Zero 1.0", "CC0 1.0"],
+    "EPL-1.0": ["Eclipse Public License, Version 1.0"],
+    "EPL-2.0": ["Eclipse Public License, Version 2.0", "Eclipse Public License 2.0"],
+    "GFDL-1.2": ["GNU Free Documentation License, Version 1.2"],
+    "GFDL-1.3": ["GNU Free Documentation License, Version 1.3"],
+    "ISC": ["ISC License"],
+    "MIT": ["MIT License", "MIT"],
+    "MIT-0": ["MIT No Attribution License", "MIT-0 License"],
+    "MPL-1.1": ["Mozilla Public License, Version 1.1"],
+    "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"],
+    "OFL-1.1": ["SIL Open Font License, Version 1.1"],
+    "Unlicense": ["Unlicense"],
+    "Zlib": ["zlib License"],
 }
-WORD = re.compile(r"\w+")
-LICENCE_FILE = r"(?i)^(licen[cs]e|copying)([.-].*)?$"
+for _short, _kind, _versions in (("GPL", "General", "123"), ("LGPL", "Lesser General", ("2.1", "3")), ("LGPL", "Library General", "2"), ("AGPL", "Affero General", "3")):
+    for _v in _versions:
+        NAMES.setdefault(f"{_short}-{float(_v)}", []).extend(
+            name for v in dict.fromkeys([_v, str(float(_v))])
+            for name in (f"GNU {_kind} Public License, version {v}", f"GNU {_kind} Public License v{v}", f"GNU {_short} version {v}", f"{_short} v{v}", f"{_short}v{v}", f"{_short}-{v}")
+        )
+for _short, _long in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC", "Attribution-NonCommercial"),
+                      ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
+    for _v, _where in (("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International")):
+        NAMES[f"CC-{_short}-{_v}"] = [f"CC {_short} {_v}", f"Creative Commons {_long} {_v}", f"Creative Commons {_long} {_v} {_where} License"]
+
+#: Statements around a name, each with the word that makes it one.
+STATEMENTS = [
+    ("Licensed under {}.", "licensed"), ("Licensed under the {}.", "licensed"), ("This work is licensed under a {}.", "licensed"),
+    ("This work is licensed under the {}.", "licensed"), ("Licensed under the terms of the {}.", "licensed"),
+    ("Released under the {}.", "released"), ("Released under the terms of the {}.", "released"), ("Distributed under the {}.", "distributed"),
+    ("Distributed under the terms of the {}.", "distributed"), ("Available under the {}.", "available"), ("Published under the {}.", "published"),
+    ("Use of this source code is governed by the {}.", "governed"), ("Subject to the terms of the {}.", "subject"),
+]
+#: Usual headers of source files: the words around the name, the licences they are of, and the name in them.
+HEADERS = [
+    ("Licensed under the {} (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at",
+     {"Apache-2.0": "Apache License, Version 2.0"}),
+    ("The contents of this file are subject to the {} (the \"License\"); you may not use this file except in compliance with the License.",
+     {"MPL-1.1": "Mozilla Public License Version 1.1"}),
+    ("This Source Code Form is subject to the terms of the {}. If a copy of the MPL was not distributed with this file, You can obtain one at",
+     {"MPL-2.0": "Mozilla Public License, v. 2.0"}),
+    ("This program and the accompanying materials are made available under the terms of the {} which accompanies this distribution, and is available at",
+     {"EPL-1.0": "Eclipse Public License v1.0", "EPL-2.0": "Eclipse Public License v2.0"}),
+    ("Permission is granted to copy, distribute and/or modify this document under the terms of the {} or any later version published by the Free Software Foundation;",
+     {"GFDL-1.2": "GNU Free Documentation License, Version 1.2", "GFDL-1.3": "GNU Free Documentation License, Version 1.3"}),
+    *((f"This program is free software: you can redistribute it and/or modify it under the terms of the {{}}{rest}", {
+        f"{short}-{float(v)}": f"GNU {kind} Public License{by.format(v)}"
+        for short, kind, v in (("GPL", "General", "1"), ("GPL", "General", "2"), ("GPL", "General", "3"), ("LGPL", "Library General", "2"),
+                               ("LGPL", "Lesser General", "2.1"), ("LGPL", "Lesser General", "3"), ("AGPL", "Affero General", "3"))})
+      for by, rest in ((" as published by the Free Software Foundation, either version {}", " of the License, or (at your option) any later version."),
+                       (" version {}", " as published by the Free Software Foundation."))),
+]
+WORD = re.compile(r"[^\W\d]*\d+(?:\.\d+)+|\w+")
+#: A tag names its licence exactly; it may combine several.
+TAG = re.compile(r"SPDX-License-Identifier:[ \t]*\(?((?:[\w.+-]+)(?:\)?[ \t]+(?:AND|OR|WITH)[ \t]+\(?[\w.+-]+)*\)?)", re.IGNORECASE)
+LICENCE_FILE = r"(?i)^(((un)?licen[cs]e|copying)([.-].*)?)$"
+
+
+class Template(NamedTuple):
+    """A text that shows a licence; ``needs`` are words it must not lack.
+    ``extent`` is ``text`` for a whole licence, ``part`` for a passage
+    anywhere, ``line`` for a line that says nothing else."""
+
+    licence: str
+    text: str
+    needs: str = ""
+    extent: str = "part"
+
+
+def words_of(text: str) -> list[str]:
+    return WORD.findall(text.lower().replace("licence", "license"))
+
+
+@lru_cache(maxsize=1)
+def common_templates() -> tuple[Template, ...]:
+    """Full texts, headers and statements of the common licences."""
+    folder = resources.files("tryline.llm").joinpath("licences")
+    found = [Template(f.name.removesuffix(".txt"), f.read_text("utf-8"), extent="text") for f in sorted(folder.iterdir(), key=lambda f: f.name)]
+    found += [Template(licence, around.format(name), name) for around, names in HEADERS for licence, name in names.items()]
+    for licence, names in NAMES.items():
+        for name in (*names, licence):
+            found += [Template(licence, around.format(name), f"{name} {verb}") for around, verb in STATEMENTS]
+            found.append(Template(licence, f"License: {name}", f"{name} license", "line"))
+            if len(words_of(name)) > 1:
+                found.append(Template(licence, name, name, "line"))
+    return tuple(found)
 
 
 class Matcher:
-    """TF-IDF vectors of the templates, and the cosine of lines with them."""
-
-    def __init__(self, templates: Mapping[str, list[str]]):
-        counts = [(name, Counter(WORD.findall(t.lower()))) for name in sorted(templates) for t in templates[name]]
-        seen = Counter(word for _, words in counts for word in words)
-        self.rarity = {word: 1 + math.log((1 + len(counts)) / (1 + n)) for word, n in seen.items()}
-        self.unseen = 1 + math.log(1 + len(counts))
-        self.names = [name for name, _ in counts]
-        self.index: dict[str, list[tuple[int, float]]] = {}
-        for i, (_, words) in enumerate(counts):
-            norm = math.sqrt(sum((n * self.rarity[w]) ** 2 for w, n in words.items()))
-            for word, n in words.items():
-                self.index.setdefault(word, []).append((i, n * self.rarity[word] / norm))
-
-    def best(self, text: str) -> tuple[str | None, float]:
-        """Licence whose template is most like a line of ``text``, and how much; the first of equals."""
-        found, name = 0.0, None
-        for line in dict.fromkeys(text.lower().splitlines()):
-            words = WORD.findall(line)
-            if self.index.keys().isdisjoint(words):
-                continue
-            counts = Counter(words)
-            norm = math.sqrt(sum((n * self.rarity.get(w, self.unseen)) ** 2 for w, n in counts.items()))
-            scores: Counter[int] = Counter()
-            for word in counts.keys() & self.index.keys():
-                for i, weight in self.index[word]:
-                    scores[i] += counts[word] * self.rarity[word] * weight / norm
-            i = max(sorted(scores), key=scores.__getitem__)
-            if scores[i] > found:
-                found, name = min(1.0, scores[i]), self.names[i]
-        return name, found
+    """TF-IDF vectors of the templates, and their cosine with passages.
+
+    The vectors have the words of the templates. Others, such as the names of
+    projects and holders, do not count against a passage.
+    """
+
+    def __init__(self, templates: Iterable[Template]):
+        self.templates = sorted(set(templates))
+        split = [words_of(t.text) for t in self.templates]
+        seen = Counter(word for words in split for word in set(words))
+        self.rarity = {word: 1 + math.log((1 + len(split)) / (1 + n)) for word, n in seen.items()}
+        self.vectors = [self.vector(words) for words in split]
+        self.sizes = [len(words) for words in split]
+        self.needs = [frozenset(words_of(t.needs)) - {"version", "v", "of", "by", "the"} for t in self.templates]
+        #: Templates by their rare words, with the place of the word in them.
+        self.index: dict[str, list[tuple[int, int]]] = {}
+        for i, words in enumerate(split):
+            once = [w for w, n in Counter(words).items() if n == 1]
+            rare = sorted(self.needs[i] or once or set(words), key=lambda w: (w[-1].isdigit(), -self.rarity[w], -len(w), w))
+            for word in rare[: 1 if self.needs[i] else 4]:
+                self.index.setdefault(word, []).append((i, words.index(word)))
+
+    def vector(self, words: Iterable[str]) -> dict[str, float]:
+        weights = {w: n * self.rarity[w] for w, n in Counter(words).items() if w in self.rarity}
+        norm = math.sqrt(sum(x * x for x in weights.values()))
+        return {w: x / norm for w, x in weights.items()}
+
+    def best(self, text: str, least: float = 0.0) -> tuple[str | None, float]:
+        """Licence that ``text`` states, and how like its template it is.
+
+        A whole licence goes before tags and statements, as it may speak of
+        other licences; if several follow each other, the first counts. A tag
+        goes before other statements. Of equals the first name is taken.
+        """
+        words = words_of(text)
+        there, stated, whole = set(words), [], []
+        passages: dict[tuple[str, ...], dict[str, float]] = {}
+        lines = None
+        for rare in there & self.index.keys():
+            near = [(i, at) for i, at in self.index[rare] if self.needs[i] <= there]
+            places = [p for p, word in enumerate(words) if word == rare] if near else []
+            for i, at in near:
+                template, size = self.templates[i], self.sizes[i]
+                if template.extent == "line":
+                    lines = lines or {tuple(words_of(line)) for line in text.splitlines()}
+                    tried = dict.fromkeys((line for line in lines if rare in line), 0)
+                else:
+                    tried = {tuple(words[max(0, p - at) : max(0, p - at + size)]): max(0, p - at) for p in reversed(places)}
+                for passage, start in tried.items():
+                    if not self.needs[i].issubset(passage):
+                        continue
+                    if passage not in passages:
+                        passages[passage] = self.vector(passage)
+                    ours, theirs = passages[passage], self.vectors[i]
+                    score = min(1.0, round(sum(x * theirs.get(w, 0.0) for w, x in ours.items()), 9))
+                    if score >= least and template.extent == "text":
+                        whole.append((start, start + size, -score, template.licence))
+                    elif score >= least:
+                        stated.append((-score, template.licence))
+        if whole:
+            _, end, *_ = min(whole)
+            score, licence = min(found for start, _, *found in whole if start < end)
+        elif "spdx" in there and (tag := TAG.search(text)):
+            return re.sub(r"(?i)(-only|-or-later|\+)(?![\w.-])", "", tag[1]).strip("()"), 1.0
+        elif stated:
+            score, licence = min(stated)
+        else:
+            return None, 0.0
+        return licence, -score
 
 
 def scan_licences(
-    files: DataFrame, path_col: str = "path", text_col: str = "text", templates: Mapping[str, list[str]] = TEMPLATES, least: float = 0.7
+    files: DataFrame, path_col: str = "path", text_col: str = "text", templates: Iterable[Template] | None = None, least: float = 0.7
 ) -> DataFrame:
     """One row per row of ``files``: ``path``, ``licence``, ``score`` and
     ``origin``: ``file`` if the file states the licence itself, ``folder`` if
     it inherits it, NULL (as the licence) if there is none.
 
-    A statement counts from cosine ``least`` on. If a folder has several
+    ``templates`` are those of the common licences unless given. A statement
+    counts from cosine ``least`` on. If a folder has several
     licence files, the best score decides, then the name. NULL and empty
     texts state nothing; a NULL path has no folder. Repeated rows are each
     answered. An empty table gives an empty result. Other columns are not read.
     """
     stage = Staging(files.sparkSession, "licences")
+    matcher = Matcher(common_templates() if templates is None else templates)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = Matcher(templates)
         for batch in batches:
-            found = [matcher.best(text) for text in decoded(batch["text"])]
-            stated = [(name, score) if score >= least else (None, None) for name, score in found]
+            stated = [found if (found := matcher.best(text, least))[0] else (None, None) for text in decoded(batch["text"])]
             yield pa.RecordBatch.from_arrays(
                 [batch["path"], pa.array([s[0] for s in stated], pa.string()), pa.array([s[1] for s in stated], pa.float64())],
                 ["path", "own", "own_score"],
