@@ -9,8 +9,8 @@ import pytest
 
 from tryline.llm import chat_format, decontamination, segmentation, token_files, tokenizers
 from tryline.llm.language_id import Parser, identify
-from tryline.llm.licence_scan import Matcher, common_templates, scan_licences
-from tryline.llm.staging import Staging
+from tryline.llm.licence_scan import Matcher, common_templates, files_with_words, scan_licences
+from tryline.llm.staging import Staging, text_bytes
 from tryline.llm.token_counts import at_limit, context_limits, length_histogram, quantile
 from tryline.sources.tables import read_table
 
@@ -264,6 +264,14 @@ def test_whole_licences_in_other_layouts():
         assert [matcher.best(t, 0.7)[0] for t in (text, one_line, commented)] == [licence] * 3
 
 
+def test_weights_follow_the_files(spark):
+    texts = spark.createDataFrame([("Free of charge, free of cost",), ("charge",), (None,), ("other words",)], "text string").repartition(3)
+    seen, files = files_with_words(texts.select(text_bytes("text").alias("text")), ["free", "charge", "absent"])
+    assert (seen, files) == ({"free": 1, "charge": 2}, 4)
+    rarity = Matcher(common_templates(), {"mozilla": 900, "eclipse": 3}, 1000).rarity
+    assert rarity["mozilla"] < rarity["eclipse"]
+
+
 @pytest.mark.parametrize("package, licence", [("pytest", "MIT"), ("pandas", "BSD-3-Clause"), ("pyarrow", "Apache-2.0")])
 def test_licence_files_of_installed_packages(package, licence):
     from importlib.metadata import files

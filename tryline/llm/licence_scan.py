@@ -14,9 +14,10 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache
 from importlib import resources
+from types import MappingProxyType
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -96,7 +97,7 @@ LICENCE_FILE = r"(?i)^(((un)?licen[cs]e|copying)([.-].*)?)$"
 class Template(NamedTuple):
     """A text that shows a licence; ``needs`` are words it must not lack.
     ``extent`` is ``text`` for a whole licence, ``part`` for a passage
-    anywhere, ``line`` for a line that says nothing else."""
+    anywhere, ``line`` for a line with two more words at most."""
 
     licence: str
     text: str
@@ -116,7 +117,8 @@ def common_templates() -> tuple[Template, ...]:
     found += [Template(licence, around.format(name), name) for around, names in HEADERS for licence, name in names.items()]
     for licence, names in NAMES.items():
         for name in (*names, licence):
-            found += [Template(licence, around.format(name), f"{name} {verb}") for around, verb in STATEMENTS]
+            found += [Template(licence, around.format(name), f"{name} {verb}") for around, verb in STATEMENTS
+                      if len(words_of(name)) > 1 or verb in ("licensed", "released")]
             found.append(Template(licence, f"License: {name}", f"{name} license", "line"))
             if len(words_of(name)) > 1:
                 found.append(Template(licence, name, name, "line"))
@@ -127,14 +129,17 @@ class Matcher:
     """TF-IDF vectors of the templates, and their cosine with passages.
 
     The vectors have the words of the templates. Others, such as the names of
-    projects and holders, do not count against a passage.
+    projects and holders, do not count against a passage. ``seen`` says in how
+    many of ``files`` files each word is. The whole licences among the
+    templates count as files too, so that few files do not make all words alike.
     """
 
-    def __init__(self, templates: Iterable[Template]):
+    def __init__(self, templates: Iterable[Template], seen: Mapping[str, int] = MappingProxyType({}), files: int = 0):
         self.templates = sorted(set(templates))
         split = [words_of(t.text) for t in self.templates]
-        seen = Counter(word for words in split for word in set(words))
-        self.rarity = {word: 1 + math.log((1 + len(split)) / (1 + n)) for word, n in seen.items()}
+        whole = [set(words) for t, words in zip(self.templates, split) if t.extent == "text"]
+        known = Counter(word for words in whole for word in words)
+        self.rarity = {word: 1 + math.log((1 + files + len(whole)) / (1 + seen.get(word, 0) + known[word])) for word in set().union(*split)}
         self.vectors = [self.vector(words) for words in split]
         self.sizes = [len(words) for words in split]
         self.needs = [frozenset(words_of(t.needs)) - {"version", "v", "of", "by", "the"} for t in self.templates]
@@ -169,7 +174,7 @@ class Matcher:
                 template, size = self.templates[i], self.sizes[i]
                 if template.extent == "line":
                     lines = lines or {tuple(words_of(line)) for line in text.splitlines()}
-                    tried = dict.fromkeys((line for line in lines if rare in line), 0)
+                    tried = dict.fromkeys((line for line in lines if rare in line and len(line) <= size + 2), 0)
                 else:
                     tried = {tuple(words[max(0, p - at) : max(0, p - at + size)]): max(0, p - at) for p in reversed(places)}
                 for passage, start in tried.items():
@@ -195,6 +200,23 @@ class Matcher:
         return licence, -score
 
 
+def files_with_words(texts: DataFrame, words: Iterable[str]) -> tuple[dict[str, int], int]:
+    """In how many rows of ``text`` each of ``words`` is, and the number of rows."""
+    wanted = frozenset(words)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter[str | None] = Counter()
+        for batch in batches:
+            seen[None] += len(batch)
+            for text in decoded(batch["text"]):
+                seen.update(wanted.intersection(words_of(text)))
+        yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["word", "files"])
+
+    counts = texts.mapInArrow(run, "word string, files long").groupBy("word").agg(F.sum("files").alias("files"))
+    found = {r.word: r.files for r in counts.collect()}
+    return found, found.pop(None, 0)
+
+
 def scan_licences(
     files: DataFrame, path_col: str = "path", text_col: str = "text", templates: Iterable[Template] | None = None, least: float = 0.7
 ) -> DataFrame:
@@ -202,6 +224,7 @@ def scan_licences(
     ``origin``: ``file`` if the file states the licence itself, ``folder`` if
     it inherits it, NULL (as the licence) if there is none.
 
+    The files are read twice, first for how many have each word.
     ``templates`` are those of the common licences unless given. A statement
     counts from cosine ``least`` on. If a folder has several
     licence files, the best score decides, then the name. NULL and empty
@@ -209,7 +232,10 @@ def scan_licences(
     answered. An empty table gives an empty result. Other columns are not read.
     """
     stage = Staging(files.sparkSession, "licences")
-    matcher = Matcher(common_templates() if templates is None else templates)
+    templates = common_templates() if templates is None else list(templates)
+
+    source = files.select(F.col(path_col).cast("string").alias("path"), text_bytes(text_col).alias("text"))
+    matcher = Matcher(templates, *files_with_words(source.select("text"), {word for t in templates for word in words_of(t.text)}))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,7 +245,6 @@ def scan_licences(
                 ["path", "own", "own_score"],
             )
 
-    source = files.select(F.col(path_col).cast("string").alias("path"), text_bytes(text_col).alias("text"))
     name = F.substring_index("path", "/", -1)
     folder = F.when(F.contains("path", F.lit("/")), F.regexp_replace("path", "/[^/]*$", "")).otherwise(F.when(F.col("path").isNotNull(), ""))
     stated = stage.write(source.mapInArrow(run, "path string, own string, own_score double").withColumn("folder", folder))
