@@ -179,7 +179,7 @@ def test_passages_match_full_alignment(spark):
             text[at : at + rng.randint(0, 1)] = rng.choice(["", "x", "ab"])
             text = text or ["a"]
         docs.append((n, "".join(rng.choices("abcdefgh ", k=rng.choice([0, 40]))) + "".join(text).upper()))
-    index = decontamination.Items(tuple(items), 8, 0.1)
+    index = decontamination.Items(tuple(items), 8, 0.1, 80)
     expected = {(n, i): d for n, text in docs for i, item in items if (d := edits(item, text.lower())) <= index.edits[i]}
     frames = spark.createDataFrame([*docs, (900, None)], "doc_id long, text string"), spark.createDataFrame([*items, (99, None), (98, "short")], "item_id long, text string")
     for block in (1 << 20, 200):
@@ -188,6 +188,22 @@ def test_passages_match_full_alignment(spark):
     assert decontamination.find_passages(frames[0], frames[1].limit(0)).collect() == []
 
 
+def test_parts_of_long_items_are_found():
+    rng = random.Random(12)
+    item, other, filler = ("".join(rng.choices("abcdefgh ", k=k)) for k in (300, 110, 500))
+    index = decontamination.Items(((7, item), (8, other)), 8, 0.1, 80)
+    texts = [filler]
+    for begin in (0, 33, 90, 180):
+        quote = list(item[begin : begin + 120])
+        quote[50], quote[90] = "x", "yz"
+        texts.append(f"{filler[:200]}{''.join(quote)}{filler[200:]}")
+    texts += [filler + item, filler + item[:50], filler + other[:90]]
+    found = list(index.passages(texts))
+    assert {(text, name) for text, name, *_ in found} == {(n, 7) for n in range(1, 6)}
+    assert [row for row in found if row[0] == 5] == [(5, 7, 500, 800, 0)]
+    assert all(195 <= begin < end <= 325 and edits <= 8 for text, _, begin, end, edits in found if text < 5)
+
+
 def windows_of(spark, rows, **limits):
     # The turns are made up for the test.
     turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")

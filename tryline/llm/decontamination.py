@@ -6,7 +6,8 @@ within a band of ``e + 1`` diagonals (place in the text less place in the
 item). Each text is therefore scanned for q-grams of the items, and these are
 counted in the overlapping bands that begin at each diagonal. Regions that
 reach the bound are aligned within their band, which settles the number of
-edits.
+edits. Long items are also looked for in overlapping pieces, by the same bound
+and alignment, so that a text which quotes only a part is found too.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 BREAK = 0x110000
 #: Texts scanned together, and the bits of the table that says which q-grams the items have.
 TOGETHER, TABLE_BITS = 64, 22
+#: Pieces aligned together.
+ALIGNED = 1024
 #: Cost of an edit in the alignment; lower bits carry where it began.
 EDIT = 1 << 32
 
@@ -48,13 +51,18 @@ def folded(text: str) -> np.ndarray:
 class Items:
     """Benchmark items, indexed by their q-grams."""
 
-    def __init__(self, items: tuple[tuple[object, str], ...], q: int, error_rate: float):
+    def __init__(self, items: tuple[tuple[object, str], ...], q: int, error_rate: float, piece: int):
         self.q, self.ids = q, [i for i, text in items if len(text) >= q]
         self.texts = [folded(text) for _, text in items if len(text) >= q]
         self.sizes = np.array([len(t) for t in self.texts], dtype=np.int64)
         # No more edits than leave the lemma a q-gram to count.
         self.edits = np.minimum((self.sizes * error_rate).astype(np.int64), self.sizes // q - 1)
         self.least = self.sizes + 1 - q * (self.edits + 1)
+        self.piece, self.piece_edits = piece, min(int(piece * error_rate), piece // q - 1)
+        begins = [[*range(0, n - piece, piece // 2), n - piece] if 2 * n > 3 * piece else [] for n in self.sizes.tolist()]
+        self.piece_at = np.array([at for own in begins for at in own], dtype=np.int64)
+        self.pieces = np.array([t[at : at + piece] for t, own in zip(self.texts, begins, strict=True) for at in own], dtype=np.uint32).reshape(-1, piece)
+        self.n_pieces = np.array([len(own) for own in begins], dtype=np.int64)
         grams = np.concatenate([self.grams(t) for t in self.texts] or [np.zeros(0, np.uint64)])
         item = np.repeat(np.arange(len(self.texts)), self.sizes - q + 1)
         place = np.concatenate([np.arange(n - q + 1) for n in self.sizes.tolist()] or [np.zeros(0, np.int64)])
@@ -74,8 +82,9 @@ class Items:
 
     def regions(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Items, and first diagonals of the regions in which they reach the
-        bound. A region is three bands wide: the match may begin or end with
-        edits, on diagonals below or above those of its q-grams."""
+        bound: first for whole items, then for pieces. A region is three bands
+        wide: the match may begin or end with edits, on diagonals below or
+        above those of its q-grams."""
         grams = self.grams(text)
         at = np.flatnonzero(self.known[grams >> np.uint64(64 - TABLE_BITS)])
         gram = np.searchsorted(self.gram, grams[at])
@@ -89,60 +98,87 @@ class Items:
         keys = np.sort((item << 40) + np.repeat(at, counts) - self.place[posting] + self.sizes[item])
         item = keys >> 40
         in_band = np.searchsorted(keys, keys + self.edits[item], side="right") - np.arange(len(keys))
-        keys, item = (x[in_band >= self.least[item]] for x in (keys, item))
-        step = self.edits[item] + 1
+        whole = self.beginnings(keys[in_band >= self.least[item]], self.edits)
+        others = self.piece - self.q * (self.piece_edits + 1)
+        dense = np.flatnonzero(keys[others:] - keys[: max(0, len(keys) - others)] <= self.piece_edits)
+        dense = dense[self.n_pieces[item[dense]] > 0]
+        return whole, self.beginnings(keys[dense], np.full_like(self.edits, self.piece_edits))
+
+    def beginnings(self, keys: np.ndarray, edits: np.ndarray) -> np.ndarray:
+        item = keys >> 40
+        step = edits[item] + 1
         diagonal = (keys & ((1 << 40) - 1)) // step * step - step - self.sizes[item]
-        found = np.unique(np.stack([item, diagonal]), axis=1)
-        return found[0], found[1]
-
-    def align(self, text: np.ndarray, item: int, diagonal: int) -> tuple[int, int, int]:
-        """Edits, begin and end of the item's best match within its region."""
-        wanted, width = self.texts[item], 3 * (int(self.edits[item]) + 1)
-        inside = np.full(len(wanted) + width, BREAK, dtype=np.uint32)
-        begin, end = max(0, diagonal), min(len(text), diagonal + len(inside))
-        inside[begin - diagonal : end - diagonal] = text[begin:end]
+        return np.unique(np.stack([item, diagonal]), axis=1)
+
+    def align(self, text: np.ndarray, wanted: np.ndarray, allowed: int, diagonal: np.ndarray) -> np.ndarray:
+        """Edits, begin and end of the best match of each row of ``wanted`` within its region."""
+        size, width = wanted.shape[1], 3 * (allowed + 1)
+        at = diagonal[:, None] + np.arange(size + width)
+        inside = np.where((at >= 0) & (at < len(text)), text[np.clip(at, 0, len(text) - 1)], BREAK)
         steps = np.arange(width) * EDIT
-        # best[k]: the cheapest way to end on the region's diagonal k; its low bits hold the diagonal it began on.
-        best = np.arange(width)
-        differs = (np.lib.stride_tricks.sliding_window_view(inside, width)[: len(wanted)] != wanted[:, None]) * EDIT
-        for costs in differs:
-            dropped = best[1:] + EDIT  # the item's character is missing in the text
-            best += costs
-            np.minimum(best[:-1], dropped, out=best[:-1])
+        # best[:, k]: the cheapest way to end on the region's diagonal k; its low bits hold the diagonal it began on.
+        best = np.tile(np.arange(width), (len(wanted), 1))
+        for i in range(size):
+            dropped = best[:, 1:] + EDIT  # the item's character is missing in the text
+            best += (inside[:, i : i + width] != wanted[:, i : i + 1]) * EDIT
+            np.minimum(best[:, :-1], dropped, out=best[:, :-1])
             best -= steps
-            np.minimum.accumulate(best, out=best)  # the text has characters more
+            np.minimum.accumulate(best, axis=1, out=best)  # the text has characters more
             best += steps
-        last = int(np.argmin(best))
-        edits, start = divmod(int(best[last]), EDIT)
-        return edits, diagonal + start, diagonal + len(wanted) + last
+        last = np.argmin(best, axis=1)
+        edits, start = np.divmod(best[np.arange(len(best)), last], EDIT)
+        return np.stack([edits, diagonal + start, diagonal + size + last], axis=1)
 
     def passages(self, texts: list[str]) -> Iterator[tuple[int, object, int, int, int]]:
         """Text number, item id, begin, end and edits of every match."""
         parts = [part for text in texts for part in (folded(text), np.array([BREAK], dtype=np.uint32))]
         joined = np.concatenate(parts)
         starts = np.cumsum([0, *[len(t) + 1 for t in texts]])
+        whole, partial = self.regions(joined)
+        taken: dict[int, list[tuple[int, int]]] = {}
+
+        def settled(found: list[tuple[int, int, int, int]]) -> Iterator[tuple[int, object, int, int, int]]:
+            for item, edits, begin, end in sorted(found):
+                # Neighbouring bands find the same place again; the fewest edits tell where it is.
+                if all(end <= b or begin >= e for b, e in taken.setdefault(item, [])):
+                    taken[item].append((begin, end))
+                    text = int(np.searchsorted(starts, begin, side="right")) - 1
+                    yield text, self.ids[item], begin - int(starts[text]), end - int(starts[text]), edits
+
         found = []
-        for item, diagonal in zip(*(x.tolist() for x in self.regions(joined)), strict=True):
-            edits, begin, end = self.align(joined, item, diagonal)
+        for item, diagonal in whole.T.tolist():
+            edits, begin, end = self.align(joined, self.texts[item][None], int(self.edits[item]), np.array([diagonal]))[0].tolist()
             if edits <= self.edits[item]:
                 found.append((item, edits, begin, end))
-        taken: dict[int, list[tuple[int, int]]] = {}
-        for item, edits, begin, end in sorted(found):
-            # Neighbouring bands find the same place again; the fewest edits tell where it is.
-            if all(end <= b or begin >= e for b, e in taken.setdefault(item, [])):
-                taken[item].append((begin, end))
-                text = int(np.searchsorted(starts, begin, side="right")) - 1
-                yield text, self.ids[item], begin - int(starts[text]), end - int(starts[text]), edits
+        yield from settled(found)
+        item, diagonal = partial
+        count = self.n_pieces[item]
+        piece = np.repeat((np.cumsum(self.n_pieces) - self.n_pieces)[item] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        item, diagonal = np.repeat(item, count), np.repeat(diagonal, count) + self.piece_at[piece]
+        middle = diagonal + self.piece // 2
+        left = (middle >= 0) & (middle < len(joined))
+        for known, places in taken.items():
+            for begin, end in places:
+                left &= (item != known) | (middle < begin) | (middle >= end)
+        item, diagonal, piece = item[left], diagonal[left], piece[left]
+        found = []
+        for at in range(0, len(item), ALIGNED):
+            part = slice(at, at + ALIGNED)
+            places = self.align(joined, self.pieces[piece[part]], self.piece_edits, diagonal[part])
+            close = places[:, 0] <= self.piece_edits
+            found += zip(item[part][close].tolist(), *places[close].T.tolist(), strict=True)
+        yield from settled(found)
 
 
 @lru_cache(maxsize=1)
-def indexed(items: tuple[tuple[object, str], ...], q: int, error_rate: float) -> Items:
-    return Items(items, q, error_rate)
+def indexed(items: tuple[tuple[object, str], ...], q: int, error_rate: float, piece: int) -> Items:
+    return Items(items, q, error_rate, piece)
 
 
 def find_passages(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     item_col: str = "item_id", item_text_col: str = "text", error_rate: float = 0.1, q: int = 8, block_chars: int = 1 << 20,
+    piece_chars: int = 80,
 ) -> DataFrame:
     """Where documents repeat benchmark items: ``id_col``, ``item_col``,
     ``begin`` and ``end`` (characters) and ``edits``, one row a place.
@@ -150,7 +186,10 @@ def find_passages(
     Case and kind of white space do not count. An item matches with up to
     ``error_rate`` edits per character; items of fewer than ``2 * q``
     characters must match exactly, and those of fewer than ``q`` are no
-    evidence and match nothing. Items meet the documents in blocks of about
+    evidence and match nothing. Items more than half as long again as
+    ``piece_chars`` also match by pieces of that length, each half over the one
+    before, so any quote of one and a half pieces counts. Where a text has only
+    a part of an item, every piece found that overlaps no other is a row. Items meet the documents in blocks of about
     ``block_chars`` characters, each with a scan of its own, so a benchmark
     may be of any size. NULL texts match nothing; repeated documents and items
     are each reported. No items or no documents give an empty result. Other
@@ -169,7 +208,7 @@ def find_passages(
             for batch in batches:
                 for at in range(0, batch.num_rows, TOGETHER) if known else ():
                     part = batch.slice(at, TOGETHER)
-                    if found := list(indexed(known, q, error_rate).passages(decoded(part["text"]))):
+                    if found := list(indexed(known, q, error_rate, piece_chars).passages(decoded(part["text"]))):
                         rows, names, *places = zip(*found, strict=True)
                         yield pa.RecordBatch.from_arrays(
                             [part["id"].take(pa.array(rows)), pa.array(names), *[pa.array(p, pa.int64()) for p in places]],
