@@ -12,32 +12,58 @@ from tryline.llm.staging import Staging
 from tryline.sources.tables import read_table
 
 
+#: Tells the rows of a run apart, in the order of their ids.
+ROW = "row_key"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of its own for every row.
+
+    That is the id where all rows have one of their own. Else the rows are
+    numbered in the order of their ids, rows without one first, and stored, so
+    that they keep their numbers.
+    """
+    if ROW in docs.columns:
+        return docs
+    if docs.groupBy("doc_id").count().filter("doc_id is null or count > 1").isEmpty():
+        return docs.withColumn(ROW, F.col("doc_id"))
+    numbered = docs.orderBy("doc_id", F.xxhash64("text")).withColumn(ROW, F.monotonically_increasing_id())
+    return Staging(docs.sparkSession, "rows").write(numbered)
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` but for the ids in ``dropped``, which are stored first, so
+    """``docs`` but for the rows in ``dropped``, whose keys are stored first, so
     that Spark knows their size and shuffles the texts only if they are many."""
-    ids = Staging(docs.sparkSession, "dropped").write(dropped.select(F.col("doc_id").alias("dropped_id")).distinct())
-    return docs.join(ids, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    keys = Staging(docs.sparkSession, "dropped").write(dropped.select(F.col(ROW).alias("dropped_key")).distinct())
+    return docs.join(keys, F.col(ROW) == F.col("dropped_key"), "left_anti")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in which no language can be told."""
-    found = language_id.identify(docs, docs.filter(~language_id.is_held_out()))
+    """Drops documents in which no language can be told. Those without an id
+    are judged too, but nothing is learned from them."""
+    docs = keyed(docs)
+    found = language_id.identify(docs, docs.filter(~language_id.is_held_out()), id_col=ROW)
     return _without(docs, found.filter(F.col("lang_pred") == language_id.UNDETERMINED))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one of each group of equal texts."""
-    return _without(docs, exact_dedup.find_copies(docs).filter("not kept"))
+    """Keeps one row of each group of equal texts, that with the largest id,
+    whether ids are missing or repeated."""
+    docs = keyed(docs)
+    return _without(docs, exact_dedup.find_copies(docs, id_col=ROW).filter("not kept"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the first document of each group of near duplicates."""
-    return _without(docs, simhash_dedup.near_duplicates(docs, shingle=4, distance=4).filter("doc_id <> component_id"))
+    """Keeps the first row of each group of near duplicates, in the order of
+    the ids; a row without an id comes before all others."""
+    docs = keyed(docs)
+    return _without(docs, simhash_dedup.near_duplicates(docs, id_col=ROW, shingle=4, distance=4).filter(f"{ROW} <> component_id"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that repeat a benchmark item."""
-    return _without(docs, decontamination.find_passages(docs, read_table(spark, sf_dir, "benchmark")))
+    """Drops rows that repeat a benchmark item; others under the same id stay."""
+    docs = keyed(docs)
+    return _without(docs, decontamination.find_passages(docs, read_table(spark, sf_dir, "benchmark"), id_col=ROW))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
