@@ -67,8 +67,13 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Two sampled segmentations of every document, as piece ids."""
-    return segmentation.sample_encodings(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """Two sampled segmentations of every row, as piece ids, with the digest of
+    the text read back from them. Rows that share an id each have their own."""
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    samples = segmentation.sample_encodings(docs, model_file).withColumn("pieces", F.col("ids"))
+    return segmentation.decode(samples, model_file).select(
+        "doc_id", "sample", F.col("pieces").alias("ids"), "log_prob", "inclusion", F.sha2("text", 256).alias("decoded_sha256")
+    )
 
 
 STAGES = [

@@ -1,6 +1,7 @@
+import hashlib
 import random
 
-from corpus_pipeline import STAGES
+from corpus_pipeline import STAGES, encoded
 from tryline.sources.tables import read_table
 
 
@@ -20,3 +21,10 @@ def test_missing_and_repeated_ids(spark, sf001):
             docs = step(spark, docs, sf001)
     kept = [(r.doc_id, r.text) for r in docs.collect()]
     assert sorted(kept, key=str) == sorted([*enumerate(texts[:6], 1), (None, texts[6])], key=str)
+
+
+def test_encoded_texts_are_read_back(spark, sf001):
+    rows = [(1, "A text to read back."), (None, "Another one,  with spaces."), (2, None)]
+    found = encoded(spark, spark.createDataFrame(rows, "doc_id long, text string"), sf001).collect()
+    digests = {(i, hashlib.sha256((text or "").encode()).hexdigest()) for i, text in rows}
+    assert {(r.doc_id, r.decoded_sha256) for r in found} == digests and len(found) == 5
