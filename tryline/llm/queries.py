@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tryline.llm import chat_format, decontamination, exact_dedup, language_id, segmentation, simhash_dedup, tokenizers
+from tryline.llm import byte_pair_merges, chat_format, decontamination, exact_dedup, language_id, segmentation, simhash_dedup, tokenizers
 from tryline.llm import repeated_passages as passages
 from tryline.llm import token_files as packed
 from tryline.llm.staging import Staging, text_bytes
@@ -54,6 +54,16 @@ def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packed.read_token_files(files)
 
 
+def merged_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    encoded = byte_pair_merges.encode_texts(read_table(spark, sf_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token totals of all documents for every context limit."""
     path = tokenizer_file("byte_bpe_50k.tiktoken")
