@@ -10,7 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tryline.llm import byte_pair_merges, chat_format, decontamination, exact_dedup, language_id, segmentation, simhash_dedup, tokenizers
+from tryline.llm import (
+    byte_pair_merges, chat_format, decontamination, exact_dedup, language_id, ranked_search, segmentation, simhash_dedup, tokenizers,
+)
 from tryline.llm import repeated_passages as passages
 from tryline.llm import token_files as packed
 from tryline.llm.staging import Staging, text_bytes
@@ -64,6 +66,11 @@ def merged_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.best_documents(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token totals of all documents for every context limit."""
     path = tokenizer_file("byte_bpe_50k.tiktoken")
