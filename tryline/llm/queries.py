@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tryline.llm import (
     byte_pair_merges, chat_format, decontamination, exact_dedup, language_id, ranked_search, segmentation, simhash_dedup, tokenizers,
+    whitening,
 )
 from tryline.llm import repeated_passages as passages
 from tryline.llm import token_files as packed
@@ -71,6 +72,12 @@ def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ranked_search.best_documents(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
 
 
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every usable embedding along the four widest principal components."""
+    found = whitening.whiten(read_table(spark, sf_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token totals of all documents for every context limit."""
     path = tokenizer_file("byte_bpe_50k.tiktoken")
