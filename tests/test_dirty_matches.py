@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.tables import write_tables
-from tryline.operators import quality
+from tryline.operators import quality, reports
 from tryline.plans.season import Season
 
 TARGET = "5e0d7a3c"
@@ -41,20 +41,24 @@ def season(spark, scratch):
         match_details=[d for _, d in rows],
         ref_team=[{"team_id": n.lower(), "team_name": n, "source_team_id": i} for n, i in SOURCE.items() if n in ("Ash", "Birch", "Cedar")],
         ref_team_name_mapping=[{"source_team_name": n, "team_id": n.lower()} for n in ("Ash", "Birch", "Cedar")],
+        team_history=[{"team_id": "A", "match_id": "x1", "tries": 5.0}],
         ref_venue_team_mapping=[{"venue_id": "vA", "team_id": "ash"}],
         ref_match_home_team_override=[{"match_id": "w1", "team_id": "cedar"}],
     )
     return Season(spark, folder)
 
 
-def test_unmapped_side_keeps_rows_with_null_scores(season):
+def test_sides_without_an_opponent_have_no_scores_or_points(season):
     fact = {(r.match_id, r.team_key is None): r for r in season.fact_team_match.where(F.col("match_id") == "x1").collect()}
     elm, ash = fact[("x1", True)], fact[("x1", False)]
     assert elm.is_home == "N" and ash.is_home == "N"
-    assert all(elm[c] is None for c in ("team_score", "opponent_score", "is_score_swapped", "match_points",
-                                        "losing_bonus_point", "try_bonus_point", "total_points"))
-    assert ash.team_score is None and ash.match_points is None and ash.total_points is None
-    assert ash.losing_bonus_point == 0
+    assert all(side[c] is None for side in (elm, ash) for c in (
+        "team_score", "opponent_score", "is_score_swapped", "match_points",
+        "losing_bonus_point", "try_bonus_point", "total_points"))
+    assert season.team_match_points.where(F.col("match_id").isin("x1", "y1")).count() == 0
+    # each club won one match and lost the other narrowly; ash's five tries in x1 earn nothing
+    table = {r.team_id: (r.played, r.try_bonus, r.league_points) for r in reports.league_table(season.results).collect()}
+    assert table == {"ash": (2, 0, 4 + 1), "birch": (2, 0, 4 + 1)}
 
 
 def test_null_slug_pairs_collide_and_smallest_id_survives(season):

@@ -102,9 +102,10 @@ def side_results(
 ) -> DataFrame:
     """Each side row with its corrected scores, swap flag and points.
 
-    ``has_scores`` is false for a side with no opponent row (a NULL slug, or
-    both sides mapped to one club). Points follow the rules: result points
-    are NULL without both scores, the bonuses are never NULL.
+    ``has_scores`` is false for a side with no opponent row (a NULL slug, an
+    unmapped opponent, or both sides mapped to one club); it has no scores, swap
+    flag or points. Other sides' points follow the rules: result points are NULL
+    without both scores, the bonuses are never NULL.
     """
     # The opponent's row may be repeated with other values. The variant landed
     # most often counts, of equals the smallest, so each side has one result.
@@ -128,13 +129,14 @@ def side_results(
     )
     joined = rows.join(info, cond, "left")
     s, o = F.col("corrected_score"), F.col("opponent_score")
+    has_scores = F.col("_p_match_id").isNotNull()
     points = match_points(s, o, rules)
-    losing = losing_bonus(s, o, rules)
-    tries_bonus = try_bonus(total_tries("tries", "penalty_tries", rules), rules)
+    losing = F.when(has_scores, losing_bonus(s, o, rules))
+    tries_bonus = F.when(has_scores, try_bonus(total_tries("tries", "penalty_tries", rules), rules))
     return joined.select(
         *side_rows.columns,
         "derived_score",
-        F.col("_p_match_id").isNotNull().alias("has_scores"),
+        has_scores.alias("has_scores"),
         "opponent_id",
         "corrected_score",
         "opponent_score",
@@ -147,32 +149,23 @@ def side_results(
 
 
 def team_match_points(results: DataFrame) -> DataFrame:
-    """League points per side row."""
-    return results.select(
+    """League points, one row per side row that has an opponent."""
+    return results.where("has_scores").select(
         "match_id", "team_id", "match_points", "try_bonus_point", "losing_bonus_point", "total_points"
     )
 
 
 def fact_team_match(results: DataFrame) -> DataFrame:
     """The team-match fact: the side's key, measures, corrected scores, swap
-    flag and points. A side with a NULL slug has all seven score and points
-    columns NULL."""
-    known = F.col("team_id").isNotNull()
-
-    def keep(c: str, kind: str):
-        return F.when(known, F.col(c)).otherwise(F.lit(None).cast(kind))
-
+    flag and points. A side without an opponent has all seven score and
+    points columns NULL."""
     return results.select(
         surrogate_key("team_id").alias("team_key"),
         "match_id", "date_key", "kickoff_time", "is_home", "is_away",
         *TEAM_MEASURES,
-        keep("corrected_score", "double").alias("team_score"),
-        keep("opponent_score", "double").alias("opponent_score"),
-        keep("is_score_swapped", "boolean").alias("is_score_swapped"),
-        keep("match_points", "long").alias("match_points"),
-        keep("losing_bonus_point", "long").alias("losing_bonus_point"),
-        keep("try_bonus_point", "long").alias("try_bonus_point"),
-        keep("total_points", "long").alias("total_points"),
+        F.col("corrected_score").alias("team_score"),
+        "opponent_score", "is_score_swapped",
+        "match_points", "losing_bonus_point", "try_bonus_point", "total_points",
     )
 
 

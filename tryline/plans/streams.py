@@ -34,9 +34,7 @@ def stream_season_player_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     landed = landed_table_stream(spark, base_dir, "player_history", PLAYER_HISTORY)
     stored = _stored(spark, player_stream(landed), base_dir, "landed_players")
     s = Season(spark, base_dir)
-    rows = ingest.season_player_stats(stored, s.roster, s.season_matches)
-    first = ["player_id", "name", "player_name"]
-    return rows.select(*first, *[c for c in stored.columns if c not in first])
+    return ingest.season_player_stats(stored, s.roster, s.season_matches)
 
 
 def stream_season_matches(spark: SparkSession, base_dir: str) -> DataFrame:
