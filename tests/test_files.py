@@ -12,7 +12,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from tryline.sources.files import (
     latest_version,
-    missing_keys,
+    missing_keyed_files,
     publish_table,
     read_published,
     scan_keyed_files,
@@ -22,39 +22,51 @@ from tryline.sources.files import (
 SCHEMA = StructType([StructField("team", StringType()), StructField("score", DoubleType())])
 
 
-def test_scan_keyed_files(spark, scratch):
+def landed_files(scratch) -> str:
     folder = f"{scratch}/landed-{uuid.uuid4().hex[:8]}"
     os.makedirs(folder)
-    pq.write_table(pa.table({"team": ["a", "b"], "score": [1.0, 2.0]}), f"{folder}/k1.parquet")
-    pq.write_table(pa.table({"team": ["c"], "score": [3.0], "extra": [9]}), f"{folder}/k2.parquet")
-    # score drifts to an integer type in this file; it is left out of the read schema below
-    pq.write_table(pa.table({"team": ["d"], "score": pa.array([4], pa.int64())}), f"{folder}/k3.parquet")
-    with open(f"{folder}/k4.parquet", "wb") as fh:
-        fh.write(b"not parquet")  # deliberately corrupted file for the test
-    keys = spark.createDataFrame([("k1",), ("k2",), ("k3",), ("k4",), ("k5",)], "key string")
-    team_only = StructType([StructField("team", StringType())])
-    rows = scan_keyed_files(spark, folder, team_only, keys, skip_unreadable=True)
-    got = sorted((r.key, r.file_row, r.team) for r in rows.collect())
-    assert got == [("k1", 0, "a"), ("k1", 1, "b"), ("k2", 0, "c"), ("k3", 0, "d")]
-    assert sorted(r.key for r in missing_keys(keys, rows).collect()) == ["k4", "k5"]
-
-
-def test_scan_tolerates_type_drift(spark, scratch):
-    folder = f"{scratch}/drift-{uuid.uuid4().hex[:8]}"
-    os.makedirs(folder)
-    pq.write_table(pa.table({"team": ["a"], "score": [1.5]}), f"{folder}/k1.parquet")
-    pq.write_table(pa.table({"team": ["b"], "score": pa.array([2], pa.int64())}), f"{folder}/k2.parquet")
-    pq.write_table(pa.table({"team": ["c"], "score": pa.array(["3"])}), f"{folder}/k3.parquet")
-    pq.write_table(pa.table({"team": ["d", "e"], "score": pa.array([4, 5], pa.int32())}), f"{folder}/k4.parquet")
-    with open(f"{folder}/k5.parquet", "wb") as fh:
-        fh.write(b"PAR1 truncated")  # deliberately corrupted file for the test
-    keys = spark.createDataFrame([(f"k{i}",) for i in range(1, 7)], "key string")
-    variants = [StructType([StructField("team", StringType()), StructField("score", LongType())]),
-                StructType([StructField("team", StringType()), StructField("score", StringType())])]
-    rows = scan_keyed_files(spark, folder, SCHEMA, keys, schema_variants=variants)
-    got = sorted((r.key, r.file_row, r.team, r.score) for r in rows.collect())
-    assert got == [("k1", 0, "a", 1.5), ("k2", 0, "b", 2.0), ("k3", 0, "c", 3.0), ("k4", 0, "d", 4.0), ("k4", 1, "e", 5.0)]
-    assert sorted(r.key for r in missing_keys(keys, rows).collect()) == ["k5", "k6"]
+    pq.write_table(pa.table({"team": ["a", "b"], "score": [1.5, 2.0]}), f"{folder}/k1.parquet")
+    pq.write_table(pa.table({"team": ["c"], "score": [3], "extra": [9]}), f"{folder}/k2.parquet")
+    pq.write_table(pa.table({"team": ["d"], "score": ["4.5"]}), f"{folder}/k3.parquet")
+    pq.write_table(pa.table({"team": ["e"], "score": ["four"]}), f"{folder}/k4.parquet")
+    pq.write_table(pa.table({"team": pa.array([], pa.string())}), f"{folder}/k5.parquet")
+    pq.write_table(pa.table({"team": ["f"]}), f"{folder}/K1 é+%.parquet")
+    return folder
+
+
+def damaged_files(folder: str) -> None:
+    """Deliberately corrupted files, made up for the test."""
+    rows = pa.table({"team": [f"team {i}" for i in range(9000)], "score": [float(i) for i in range(9000)]})
+    pq.write_table(rows, f"{folder}/whole.parquet", row_group_size=3000, compression="gzip")
+    with open(f"{folder}/whole.parquet", "rb") as file:
+        content = file.read()
+    last = pq.ParquetFile(f"{folder}/whole.parquet").metadata.row_group(2).column(0).data_page_offset
+    broken = content[: last + 40] + b"x" * 60 + content[last + 100 :]
+    for name, damaged in (("half", content[: len(content) // 2]), ("page", broken), ("text", b"not parquet"), ("none", b"")):
+        with open(f"{folder}/{name}.parquet", "wb") as file:
+            file.write(damaged)
+
+
+def test_keyed_files_count_whole_or_not_at_all(spark, scratch):
+    folder = landed_files(scratch)
+    damaged_files(folder)
+    found = scan_keyed_files(spark, folder, SCHEMA)
+    rows = sorted(tuple(r) for r in found.where("key <> 'whole'").collect())
+    assert rows == [("K1 é+%", 0, "f", None), ("k1", 0, "a", 1.5), ("k1", 1, "b", 2.0), ("k2", 0, "c", 3.0), ("k3", 0, "d", 4.5)]
+    places = [r.file_row for r in found.where("key = 'whole'").orderBy("file_row").collect()]
+    assert places == list(range(9000))
+    keys = spark.createDataFrame([("k1",), ("k1",), ("k9",), (None,)], "key string")
+    assert sorted((r.key, r.team) for r in scan_keyed_files(spark, folder, SCHEMA, keys).collect()) == [("k1", "a"), ("k1", "b")]
+
+
+def test_missing_files_are_absent_or_unreadable(spark, scratch):
+    folder = landed_files(scratch)
+    damaged_files(folder)
+    names = ["k1", "k5", "K1 é+%", "K2", "k9", "half", "page", "text", "none", "whole", "k9", None]
+    keys = spark.createDataFrame([(k,) for k in names], "key string")
+    assert sorted(tuple(r) for r in missing_keyed_files(spark, folder, keys).collect()) == [
+        ("K2", "absent"), ("half", "unreadable"), ("k9", "absent"), ("none", "absent"), ("page", "unreadable"), ("text", "unreadable"),
+    ]
 
 
 def test_scan_partitioned_layout(spark, scratch):

@@ -1,9 +1,11 @@
 """Landed per-entity files and published tables.
 
-Landed data arrives as one Parquet file per entity (``<dir>/<key>.parquet``).
-:func:`scan_keyed_files` reads a whole directory in one distributed scan and
-recovers each row's key from the file name Spark reports in ``_metadata``,
-instead of opening files one by one from the driver.
+Landed data arrives as one Parquet file per entity (``<dir>/<key>.parquet``, or a
+folder ``<key column>=<key>`` each). :func:`scan_keyed_files` reads a whole
+directory in one distributed pass: Spark lists the files and deals them to
+tasks, and each file is decoded where it lands. A file counts only whole. One
+that breaks off or has a broken page gives no rows at all, and
+:func:`missing_keyed_files` names it.
 
 Published tables are versioned: a job writes its result into a folder of its
 own and then puts a marker file into it. Readers take the newest folder that
@@ -15,11 +17,16 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections import deque
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
 def union_by_name(frames: list[DataFrame]) -> DataFrame:
@@ -27,6 +34,43 @@ def union_by_name(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def keyed_files(spark: SparkSession, directory: str, key_column: str = "key", layout: str = "files") -> DataFrame:
+    """Each landed file's key and bytes.
+
+    ``layout="files"``: the key is the file name without extension.
+    ``layout="partitioned"``: it is in the name of the folder,
+    ``<key_column>=<key>``, as Spark's partitioned writer lays files out; a join
+    with the wanted keys then leaves other folders unread. Keys are text as it
+    stands, never read as numbers.
+    """
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+    if layout == "partitioned":
+        return reader.schema(f"{schema}, {key_column} string").load(directory).select(key_column, "content")
+    if layout != "files":
+        raise ValueError(f"unknown layout {layout!r}")
+    name = F.regexp_extract("path", r"([^/]*)\.parquet$", 1)
+    files = reader.schema(schema).option("recursiveFileLookup", "true").load(directory)
+    return files.select(name.alias(key_column), "content")
+
+
+def decoded_file(content: bytes, schema: pa.Schema, rows: int = 4096) -> Iterator[pa.RecordBatch]:
+    """The file's rows with the columns and types of ``schema``: missing columns
+    are NULL, others are cast."""
+    for batch in pq.ParquetFile(pa.BufferReader(content)).iter_batches(rows):
+        found = [batch[f.name].cast(f.type) if f.name in batch.schema.names else pa.nulls(len(batch), f.type) for f in schema]
+        yield pa.RecordBatch.from_arrays(found, schema=schema)
+
+
+def is_whole(content: bytes, schema: pa.Schema = pa.schema([])) -> bool:
+    """Whether every page of the file decodes, and its values fit ``schema``."""
+    try:
+        deque(decoded_file(content, schema), maxlen=0)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
 def scan_keyed_files(
     spark: SparkSession,
     directory: str,
@@ -34,88 +78,61 @@ def scan_keyed_files(
     keys: DataFrame | None = None,
     key_column: str = "key",
     layout: str = "files",
-    skip_unreadable: bool = False,
-    schema_variants: list[StructType] | None = None,
 ) -> DataFrame:
-    """Read the per-key landed files under ``directory`` in one scan per
-    schema.
-
-    ``layout="files"``: one ``<key>.parquet`` per key; the key is the file
-    name without extension. ``layout="partitioned"``: one
-    ``<key_column>=<key>/`` folder per key, as Spark's partitioned writer
-    lays them out; a semi-join with ``keys`` then prunes folders at scan
-    time. Adds ``key_column`` and ``file_row`` (the row's position in its
-    file, 0 first). When ``keys`` is given (a DataFrame with
-    ``key_column``), only those keys' rows are kept; keys without a readable
-    file produce no rows (see :func:`missing_keys`).
-
-    Type drift: ``schema_variants`` lists other physical schemas the files
-    may have (same column names, other types). The folder is read once with
-    ``schema`` and once per variant, each read skipping the files it cannot
-    decode; every file is taken from the first read that decodes it and its
-    columns are cast to ``schema``. Choosing the variant costs one shuffle
-    keyed by file and row (no key can be hot). Reads then skip unreadable
-    files, which ``skip_unreadable`` also turns on without variants.
+    """Rows of the per-key landed files under ``directory`` (see :func:`keyed_files`).
+
+    Adds ``key_column`` and ``file_row`` (the row's position in its file, 0
+    first). With ``keys``, a DataFrame with ``key_column``, only those keys' files
+    are decoded. Columns whose type drifts from file to file are cast to
+    ``schema``. Files that can't be read whole, or hold a value that doesn't fit,
+    give no rows.
+
+    A file is checked before its first row goes out and then decoded a second
+    time, so a task holds its bytes and a few thousand rows, not the whole table.
     """
-    if layout not in ("files", "partitioned"):
-        raise ValueError(f"unknown layout {layout!r}")
-    variants = [schema] + list(schema_variants or [])
-    tolerant = skip_unreadable or len(variants) > 1
-    reads = []
-    for priority, variant in enumerate(variants):
-        rows = _scan_one_schema(spark, directory, variant, key_column, layout, tolerant)
-        reads.append(rows.select(
-            key_column, "file_row", "_file", F.lit(priority).alias("_priority"),
-            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields
-              if f.name not in (key_column, "file_row")],
-        ))
-    combined = reduce(DataFrame.unionByName, reads)
-    values = [c for c in combined.columns if c not in (key_column, "file_row", "_file", "_priority")]
-    if len(reads) > 1:
-        # A file may decode under several variants (an int32 column reads as
-        # long and as double). Keep each row from the first variant that
-        # reads it. The choice aggregates over the typed values themselves,
-        # so every read really decodes its columns and skips the files it
-        # cannot read.
-        best = F.min(F.struct("_priority", *values)).alias("_best")
-        combined = combined.groupBy(key_column, "file_row", "_file").agg(best).select(
-            key_column, "file_row", *[F.col(f"_best.{c}").alias(c) for c in values]
-        )
-    else:
-        combined = combined.select(key_column, "file_row", *values)
+    columns = StructType([f for f in schema.fields if f.name not in (key_column, "file_row")])
+    made = StructType([StructField(key_column, StringType()), StructField("file_row", LongType()), *columns.fields])
+    files = keyed_files(spark, directory, key_column, layout)
     if keys is not None:
-        combined = combined.join(keys.select(key_column), key_column, "left_semi")
-    return combined
+        files = files.join(keys.select(key_column), key_column, "left_semi")
+    wanted = to_arrow_schema(columns)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, content in zip(batch[key_column], batch["content"], strict=True):
+                if not is_whole(content.as_py(), wanted):
+                    continue
+                start = 0
+                for rows in decoded_file(content.as_py(), wanted):
+                    places = pa.array(range(start, start + len(rows)), pa.int64())
+                    named = pa.array([key.as_py()] * len(rows), pa.string())
+                    yield pa.RecordBatch.from_arrays([named, places, *rows.columns], names=made.names)
+                    start += len(rows)
+
+    return files.select(key_column, "content").mapInArrow(decode, made)
+
+
+def missing_keyed_files(
+    spark: SparkSession, directory: str, keys: DataFrame, key_column: str = "key", layout: str = "files"
+) -> DataFrame:
+    """Distinct ``keys`` without a readable file, with a ``reason``: ``absent`` if none
+    was landed, ``unreadable`` if one was but can't be read whole.
 
+    A readable file is never missing, whatever it holds. Only requested keys'
+    files are opened, each in the task it is dealt to. Spark's listing leaves out
+    files without a single byte, so these count as absent."""
 
-def _scan_one_schema(spark: SparkSession, directory: str, schema: StructType, key_column: str,
-                     layout: str, tolerant: bool) -> DataFrame:
-    fields = [f for f in schema.fields if f.name != key_column]
-    if layout == "partitioned":
-        read_schema = StructType(fields + [StructField(key_column, StringType())])
-    else:
-        read_schema = StructType(fields)
-    reader = spark.read.schema(read_schema).option("pathGlobFilter", "*.parquet")
-    if layout == "files":
-        reader = reader.option("recursiveFileLookup", "true")
-    if tolerant:
-        reader = reader.option("ignoreCorruptFiles", "true")
-    scanned = reader.parquet(directory)
-    key = (
-        F.col(key_column) if layout == "partitioned"
-        else F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.parquet$", 1)
-    )
-    return scanned.select(
-        key.alias(key_column),
-        F.col("_metadata.row_index").alias("file_row"),
-        *[f.name for f in fields if f.name != "file_row"],
-        F.col("_metadata.file_path").alias("_file"),
-    )
-
-
-def missing_keys(keys: DataFrame, rows: DataFrame, key_column: str = "key") -> DataFrame:
-    """Keys that produced no row in a keyed scan."""
-    return keys.select(key_column).distinct().join(rows.select(key_column), key_column, "left_anti")
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            whole = [is_whole(content.as_py()) for content in batch["content"]]
+            yield pa.RecordBatch.from_arrays([batch[key_column], pa.array(whole, pa.bool_())], names=[key_column, "whole"])
+
+    wanted = keys.select(key_column).where(F.col(key_column).isNotNull()).distinct()
+    files = keyed_files(spark, directory, key_column, layout).join(wanted, key_column, "left_semi")
+    checked = files.select(key_column, "content").mapInArrow(check, f"{key_column} string, whole boolean")
+    landed = checked.groupBy(key_column).agg(F.min("whole").alias("whole"))
+    reason = F.when(F.col("whole").isNull(), "absent").otherwise("unreadable")
+    return wanted.join(landed, key_column, "left").where(~F.coalesce("whole", F.lit(False))).select(key_column, reason.alias("reason"))
 
 
 def _fs(spark: SparkSession, path: str):
@@ -133,6 +150,11 @@ def publish_table(df: DataFrame, root: str, name: str, keep_if_empty: bool = Fal
     Returns the number of rows written. With ``keep_if_empty``, an empty
     result is not published and the previous version stays current.
     """
+    return _publish(df, root, name, keep_if_empty)[1]
+
+
+def _publish(df: DataFrame, root: str, name: str, keep_if_empty: bool = False) -> tuple[str, int]:
+    """Folder and row count of the version that was written."""
     spark = df.sparkSession
     version = f"{root.rstrip('/')}/{name}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     counter = Observation(f"rows_{uuid.uuid4().hex}")
@@ -141,10 +163,10 @@ def publish_table(df: DataFrame, root: str, name: str, keep_if_empty: bool = Fal
     fs, folder = _fs(spark, version)
     if rows == 0 and keep_if_empty:
         fs.delete(folder, True)
-        return 0
+        return version, 0
     _, marker = _fs(spark, f"{version}/{PUBLISHED}")
     fs.create(marker).close()
-    return rows
+    return version, rows
 
 
 def materialize(df: DataFrame, name: str, kind: str = "view", root: str | None = None) -> DataFrame:
@@ -158,8 +180,7 @@ def materialize(df: DataFrame, name: str, kind: str = "view", root: str | None =
     if kind == "table":
         if root is None:
             raise ValueError("a table needs a root folder")
-        publish_table(df, root, name)
-        return read_published(spark, root, name)
+        return spark.read.parquet(_publish(df, root, name)[0])
     raise ValueError(f"unknown kind {kind!r}")
 
 
