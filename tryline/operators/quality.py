@@ -1,6 +1,7 @@
 """Data-quality checks. Each returns its violations as a DataFrame; no rows
-means the check passes. :func:`quality_report` reduces them to one line per
-check, which is all that ever reaches the Spark driver.
+means the check passes. :func:`violation_counts` only counts them, for all checks
+together in about one pass per table; a few lines are all that ever reaches the
+Spark driver.
 
 Checks aggregate by their key before comparing, and joins that would
 multiply repeated rows are done on pre-counted distinct rows, so a key that
@@ -32,8 +33,15 @@ BONUS_POINTS = [0, 1]
 WARN_CHECKS = {"check_player_stats_pairs", "not_null_total_points"}
 
 
-class DataQualityError(RuntimeError):
-    """An error-level data check failed; nothing was published."""
+# Marts that contain or are built from the data of a table. Faults in any other
+# table concern the fact.
+BUILT_FROM = {
+    "ref_position": {"dim_position", "dim_player"},
+    "ref_stadium": {"dim_stadium", "dim_team"},
+    "ref_rounds": {"dim_date"},
+    "dim_player": {"dim_player"},
+    "dim_team": {"dim_team"},
+}
 
 
 def _count() -> F.Column:
@@ -157,55 +165,148 @@ def bonus_points(points: DataFrame) -> DataFrame:
     )
 
 
+def _tables(entries: list[tuple]) -> list[tuple[DataFrame, list[tuple]]]:
+    """Entries (table, ...) by table, so that each table is read once."""
+    found: dict[int, tuple[DataFrame, list[tuple]]] = {}
+    for df, *rest in entries:
+        found.setdefault(id(df), (df, []))[1].append(tuple(rest))
+    return list(found.values())
+
+
 def accepted_values(checks: list[tuple[str, DataFrame, str, list]]) -> DataFrame:
     """Distinct values outside their declared sets: ``(label, df, column,
     allowed)`` per check. NULL passes; matching is exact."""
-    parts = [
-        df.where(F.col(col).isNotNull() & ~F.col(col).isin(allowed))
-        .groupBy(F.col(col).cast("string").alias("value"))
-        .agg(_count())
-        .select(F.lit(label).alias("column"), "value", "failures")
-        for label, df, col, allowed in checks
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    parts = []
+    for df, columns in _tables([(df, label, column, allowed) for label, df, column, allowed in checks]):
+        outside = F.array(*[
+            F.when(~F.col(column).isin(allowed), F.struct(F.lit(label).alias("column"), F.col(column).cast("string").alias("value")))
+            for label, column, allowed in columns
+        ])
+        parts.append(df.select(F.inline(F.array_compact(outside))))
+    return reduce(DataFrame.unionByName, parts).groupBy("column", "value").agg(_count())
 
 
 def relationships(checks: list[tuple[str, DataFrame, str, DataFrame, str]]) -> DataFrame:
     """Non-NULL child keys without a parent: ``(relation, child, column,
-    parent, parent_column)`` per check."""
+    parent, parent_column)`` per check.
+
+    Child and parent keys of all relations are stacked and grouped by value, so
+    the relations share one shuffle and a value held by very many rows is counted
+    before it."""
+    children = [(child, relation, column, 1) for relation, child, column, _, _ in checks]
+    parents = [(parent, relation, column, 0) for relation, _, _, parent, column in checks]
     parts = []
-    for relation, child, col, parent, pcol in checks:
-        keys = child.select(F.col(col).alias("_k")).where(F.col("_k").isNotNull())
-        parents = parent.select(F.col(pcol).alias("_k"))
-        orphans = keys.join(parents, "_k", "left_anti")
-        parts.append(
-            orphans.groupBy("_k").agg(_count()).select(
-                F.lit(relation).alias("relation"), F.col("_k").cast("string").alias("value"), "failures"
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+    for df, columns in _tables(children + parents):
+        keys = F.array(*[
+            F.struct(F.lit(relation).alias("relation"), F.col(column).cast("string").alias("value"), F.lit(child).alias("child"))
+            for relation, column, child in columns
+        ])
+        parts.append(df.select(F.inline(keys)).where(F.col("value").isNotNull()))
+    found = reduce(DataFrame.unionByName, parts).groupBy("relation", "value").agg(
+        F.sum("child").cast("long").alias("failures"), F.min("child").alias("_orphan")
+    )
+    return found.where(F.col("_orphan") == 1).select("relation", "value", "failures")
 
 
-def quality_report(checks: dict[str, DataFrame]) -> DataFrame:
-    """One line per check: name, pass/warn/error and the violation count."""
-    lines = [
-        df.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(name).alias("check_name"), "failures")
-        for name, df in checks.items()
+def _lines(totals: DataFrame, lines: list[tuple[str, str, F.Column]]) -> DataFrame:
+    """Columns of a one-row table as lines (check_name, source, failures)."""
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(check).alias("check_name"), F.lit(source).alias("source"), F.coalesce(count, F.lit(0)).cast("long").alias("failures"))
+        for check, source, count in lines
+    ])))
+
+
+def _season_match_totals(matches: DataFrame) -> DataFrame:
+    required = ("date", "home_team", "away_team")
+    per_id = matches.groupBy("match_id").agg(
+        F.count(F.lit(1)).alias("n"), *[F.count_if(F.col(c).isNull()).alias(c) for c in required]
+    )
+    key = F.col("match_id")
+    return per_id.agg(
+        (F.count_if(key.isNotNull() & (F.col("n") > 1)) + F.count_if(key.isNull())
+         + sum(F.coalesce((F.sum(c) > 0).cast("int"), F.lit(0)) for c in required)).alias("failures")
+    )
+
+
+def _side_totals(results: DataFrame) -> DataFrame:
+    """Violations of every rule on side rows, scores and points. Rows are counted by
+    side, then by match, then in all."""
+    points, scores = F.col("match_points"), (F.col("corrected_score"), F.col("opponent_score"))
+    implied = F.when(scores[0] > scores[1], 4).when(scores[0] == scores[1], 2).when(scores[0] < scores[1], 0)
+    losing, tries, total = F.col("losing_bonus_point"), F.col("try_bonus_point"), F.col("total_points")
+    bonus = (losing == 1) & (points != 0) | (total != points + losing + tries) | (total > 5)
+    sides = results.groupBy("match_id", "team_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("is_home") == "Y").alias("home"),
+        F.sum(points).alias("points"),
+        F.count_if(bonus).alias("bonus"),
+        F.count_if(total.isNull()).alias("untotalled"),
+        F.count(points).alias("known"),
+        F.count(implied).alias("implied"),
+        *[F.count_if(points == p).alias(f"points_{p}") for p in MATCH_POINTS],
+        *[F.count_if(implied == p).alias(f"implied_{p}") for p in MATCH_POINTS],
+    )
+    # Each points row of a side is held against each of its scores rows.
+    agreeing = sum(F.col(f"points_{p}") * F.col(f"implied_{p}") for p in MATCH_POINTS)
+    matches = sides.groupBy("match_id").agg(
+        F.sum("n").alias("n"), F.sum("home").alias("home"), F.sum("points").alias("points"),
+        F.sum("bonus").alias("bonus"), F.sum("untotalled").alias("untotalled"),
+        F.count_if(F.col("n") > 1).alias("repeated"), F.count_if(F.col("team_id").isNull()).alias("unmapped"),
+        F.sum(F.when(F.col("team_id").isNotNull(), F.col("known") * F.col("implied") - agreeing)).alias("disagreeing"),
+    )
+    return matches.agg(
+        (F.sum("repeated") + F.sum("unmapped")).alias("side_keys"),
+        F.count_if(F.col("n") != 2).alias("two_teams"),
+        F.count_if(F.col("home") != 1).alias("one_home"),
+        F.count_if(F.col("points") != 4).alias("points_sum"),
+        F.sum("disagreeing").alias("disagreeing"), F.sum("bonus").alias("bonus"), F.sum("untotalled").alias("untotalled"),
+    )
+
+
+def violation_counts(
+    matches: DataFrame, team_stats: DataFrame, player_stats: DataFrame, results: DataFrame, accepted: DataFrame, orphans: DataFrame
+) -> DataFrame:
+    """Violations of every check by the table that holds the faulty data:
+    ``check_name``, ``source`` and ``failures``, with a line for each check.
+
+    Takes the season tables, the side results, and what :func:`accepted_values` and
+    :func:`relationships` find, and counts what the checks of this module list."""
+    pairs = (F.count_if((F.col("n") > 1) | F.col("match_id").isNull() | F.col("team_id").isNull())).alias("failures")
+    failures = F.col("failures")
+    by_table = [
+        _lines(_season_match_totals(matches), [("check_season_match_keys", "season_matches", failures)]),
+        _lines(team_stats.groupBy("match_id", "team_id").agg(F.count(F.lit(1)).alias("n")).agg(pairs),
+               [("check_team_stats_keys", "season_team_stats", failures)]),
+        _lines(player_stats_pairs(player_stats).agg(_count()), [("check_player_stats_pairs", "stg_player_stats", failures)]),
+        _lines(_side_totals(results), [(check, "side_results", F.col(count)) for check, count in (
+            ("check_side_keys", "side_keys"), ("check_two_teams", "two_teams"), ("check_one_home", "one_home"),
+            ("check_points_sum", "points_sum"), ("check_points_match_scores", "disagreeing"),
+            ("check_bonus_points", "bonus"), ("not_null_total_points", "untotalled"),
+        )]),
     ]
-    stacked = reduce(DataFrame.unionByName, lines)
+    for check, found, label in (("check_accepted_values", accepted, "column"), ("check_relationships", orphans, "relation")):
+        table = F.substring_index(label, ".", 1)
+        totals = found.agg(_count(), *[F.count_if(table == t).alias(t) for t in BUILT_FROM])
+        others = failures - sum(F.col(t) for t in BUILT_FROM)
+        by_table.append(_lines(totals, [(check, "side_results", others), *((check, t, F.col(t)) for t in BUILT_FROM)]))
+    return reduce(DataFrame.unionByName, by_table)
+
+
+def quality_report(counts: DataFrame) -> DataFrame:
+    """One line per check: name, pass/warn/error and the violation count."""
     status = (
         F.when(F.col("failures") == 0, F.lit("pass"))
         .when(F.col("check_name").isin(*sorted(WARN_CHECKS)), F.lit("warn"))
         .otherwise(F.lit("error"))
     )
-    return stacked.select("check_name", status.alias("status"), F.col("failures").cast("long"))
+    return counts.groupBy("check_name").agg(F.sum("failures").alias("failures")).select("check_name", status.alias("status"), "failures")
 
 
-def raise_on_errors(report_rows) -> None:
-    """Raise :class:`DataQualityError` if any report line is an error."""
-    failed = [f"{r['check_name']} ({r['failures']})" for r in report_rows if r["status"] == "error"]
-    if failed:
-        raise DataQualityError("error-level data checks failed: " + ", ".join(failed))
+def held_back(counts) -> set[str]:
+    """Marts that error-level violations hold back, from rows of
+    :func:`violation_counts`."""
+    faulty = {row.source for row in counts if row.failures and row.check_name not in WARN_CHECKS}
+    return set().union(*(BUILT_FROM.get(source, {"fact_team_match"}) for source in faulty))
 
 
 def key_checks(

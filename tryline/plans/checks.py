@@ -15,35 +15,24 @@ from tryline.session import warehouse_dir
 from tryline.sources.files import publish_table
 
 
-def _all_checks(s: Season) -> dict[str, DataFrame]:
-    return {
-        "check_season_match_keys": quality.season_match_keys(s.season_matches),
-        "check_team_stats_keys": quality.team_stats_keys(s.season_team_stats),
-        "check_player_stats_pairs": quality.player_stats_pairs(s.stg_player_stats),
-        "check_side_keys": quality.side_keys(s.team_match_stats),
-        "check_two_teams": quality.two_teams(s.fact_team_match),
-        "check_one_home": quality.one_home(s.team_match_stats),
-        "check_points_sum": quality.points_sum(s.team_match_points),
-        "check_points_match_scores": quality.points_match_scores(s.team_match_points, s.team_match_scores),
-        "check_bonus_points": quality.bonus_points(s.team_match_points),
-        "check_accepted_values": _accepted(s),
-        "check_relationships": _relationships(s),
-        "not_null_total_points": s.fact_team_match.where(F.col("total_points").isNull()),
-    }
+def _violation_counts(s: Season) -> DataFrame:
+    return quality.violation_counts(
+        s.season_matches, s.season_team_stats, s.stg_player_stats, s.results, _accepted(s), _relationships(s)
+    )
 
 
 def _accepted(s: Season) -> DataFrame:
-    t = s.tables
+    t, sides, points = s.tables, s.team_match_stats, s.team_match_points
     return quality.accepted_values([
         ("ref_position.position_group", t.ref_position, "position_group", quality.POSITION_GROUPS),
         ("ref_position.position_unit", t.ref_position, "position_unit", quality.POSITION_UNITS),
         ("ref_stadium.venue_type", t.ref_stadium, "venue_type", quality.VENUE_TYPES),
         ("ref_rounds.competition", t.ref_rounds, "competition", quality.ROUND_COMPETITIONS),
-        ("team_match_stats.is_home", s.team_match_stats, "is_home", quality.FLAGS),
-        ("team_match_stats.is_away", s.team_match_stats, "is_away", quality.FLAGS),
-        ("team_match_points.match_points", s.team_match_points, "match_points", quality.MATCH_POINTS),
-        ("team_match_points.try_bonus_point", s.team_match_points, "try_bonus_point", quality.BONUS_POINTS),
-        ("team_match_points.losing_bonus_point", s.team_match_points, "losing_bonus_point", quality.BONUS_POINTS),
+        ("team_match_stats.is_home", sides, "is_home", quality.FLAGS),
+        ("team_match_stats.is_away", sides, "is_away", quality.FLAGS),
+        ("team_match_points.match_points", points, "match_points", quality.MATCH_POINTS),
+        ("team_match_points.try_bonus_point", points, "try_bonus_point", quality.BONUS_POINTS),
+        ("team_match_points.losing_bonus_point", points, "losing_bonus_point", quality.BONUS_POINTS),
     ])
 
 
@@ -162,7 +151,7 @@ def check_scores_points_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """One line per data check with its outcome."""
-    return quality.quality_report(_all_checks(Season(spark, base_dir)))
+    return quality.quality_report(_violation_counts(Season(spark, base_dir)))
 
 
 def _output_root(spark: SparkSession, output_root: str | None, leaf: str) -> str:
@@ -194,22 +183,21 @@ def extract_season(spark: SparkSession, base_dir: str, output_root: str | None =
     return spark.createDataFrame(results, "table_name string, rows_written bigint, replaced boolean")
 
 
-def build_marts(
-    spark: SparkSession, base_dir: str, output_root: str | None = None, fail_on_error: bool = True
-) -> DataFrame:
+def build_marts(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
     """Run the data checks, then publish the fact and five dimensions.
 
-    When an error-level check fails, nothing is published and
-    :class:`~tryline.operators.quality.DataQualityError` is raised (unless
-    ``fail_on_error`` is false). Returns one row per mart with its rows.
-    """
+    An error-level violation holds back the marts that contain or are built from
+    the faulty data (see :data:`~tryline.operators.quality.BUILT_FROM`); these keep
+    their old published contents. Returns one row per mart with the rows of its new
+    result and whether it was published."""
     s = Season(spark, base_dir)
+    root = _output_root(spark, output_root, "marts")
     try:
-        report = quality.quality_report(_all_checks(s)).collect()
-        if fail_on_error:
-            quality.raise_on_errors(report)
-        root = _output_root(spark, output_root, "marts")
-        results = [(name, publish_table(df, root, name)) for name, df in s.marts().items()]
+        held = quality.held_back(_violation_counts(s).collect())
+        results = [
+            (name, df.count() if name in held else publish_table(df, root, name), name not in held)
+            for name, df in s.marts().items()
+        ]
     finally:
         s.release()
-    return spark.createDataFrame(results, "table_name string, rows bigint")
+    return spark.createDataFrame(results, "table_name string, rows bigint, published boolean")
