@@ -16,3 +16,8 @@ def write_tables(spark, root: str, **tables) -> str:
         tuples = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
         spark.createDataFrame(tuples, schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
     return folder
+
+
+def frame(spark, schema, rows: list[dict]):
+    """Rows of one landed table; columns not given are NULL."""
+    return spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)

@@ -147,13 +147,15 @@ def unpivot_sides(kept: DataFrame) -> DataFrame:
 def attach_team_stats(sides: DataFrame, team_stats: DataFrame) -> DataFrame:
     """Adds the 36 measures of the side's team row (same match, same source
     id). Sides without stats keep NULLs; repeated stats rows repeat the side.
-    ``source_id`` stays for auditing."""
-    stats = team_stats.select(
-        F.col("match_id").alias("_s_match_id"), F.col("team_id").alias("_s_team_id"), *TEAM_MEASURES
-    )
-    cond = (sides["match_id"] == stats["_s_match_id"]) & (sides["source_id"] == stats["_s_team_id"])
-    joined = sides.join(stats, cond, "left")
-    return joined.select(
+    ``source_id`` stays for auditing.
+
+    Stats rows meet their side in an inner join, either side of which Spark can
+    split when one match has very many rows; a left join would keep all stats of a
+    match in one task. Sides without stats are added after it."""
+    side = ["match_id", "source_id"]
+    stats = team_stats.select("match_id", F.col("team_id").alias("source_id"), *TEAM_MEASURES)
+    bare = sides.join(stats.select(*side).distinct(), side, "left_anti")
+    return stats.join(sides, side).unionByName(bare, allowMissingColumns=True).select(
         "team_id", "match_id", "date_key", "kickoff_time", "team_score", "is_home",
         "is_away", *TEAM_MEASURES, "source_id",
     )

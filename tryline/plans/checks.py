@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tryline.operators import ingest, quality
+from tryline.operators import quality
 from tryline.plans.season import Season
 from tryline.session import warehouse_dir
 from tryline.sources.files import publish_table
@@ -166,15 +166,12 @@ def extract_season(spark: SparkSession, base_dir: str, output_root: str | None =
     """
     s = Season(spark, base_dir)
     root = _output_root(spark, output_root, "raw")
-    # the player rows are published straight from their plan: staging them
-    # first would write the largest table twice
-    player_rows = ingest.season_player_stats(s.tables.player_history_clean, s.roster, s.season_matches)
     results = []
     try:
         for name, df in (
             ("match_details", s.season_matches),
             ("team_stats", s.season_team_stats),
-            ("player_stats", player_rows),
+            ("player_stats", s.scoped_player_rows),
         ):
             rows = publish_table(df, root, name, keep_if_empty=True)
             results.append((name, rows, rows > 0))

@@ -7,14 +7,19 @@ warehouse first, and the stored rows returned.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tryline.operators import ingest
 from tryline.plans.season import Season
 from tryline.schemas import SEASON_MATCH_COLUMNS
+from tryline.sources.files import publish_table
 from tryline.sources.files import union_by_name as stack_by_name
 
+log = logging.getLogger(__name__)
+
 
 def registry_season_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """Registry rows whose kickoff lies in the season window, one per match."""
@@ -80,9 +85,15 @@ def squad_roster(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def season_player_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Season appearance rows of roster players, stored as a table."""
+    """Season appearance rows of roster players, stored as a table.
+
+    Roster players without a landed file are reported: their number in the log, their
+    ids in the table ``missing_player_files`` beside it."""
     s = Season(spark, base_dir)
-    return s.store(s.season_player_stats, "season_player_stats")
+    missing = ingest.missing_player_files(s.roster, s.tables.player_history)
+    absent = publish_table(missing, s.table_root, "missing_player_files")
+    log.warning("%d roster players have no landed file", absent)
+    return s.store(s.scoped_player_rows, "season_player_stats")
 
 
 def missing_player_files(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -73,6 +73,12 @@ def fact_team_match(spark: SparkSession, base_dir: str) -> DataFrame:
     return s.store(s.fact_team_match, "fact_team_match")
 
 
+def fact_player_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The player-match fact table."""
+    s = Season(spark, base_dir)
+    return s.store(s.fact_player_match, "fact_player_match")
+
+
 def dim_player(spark: SparkSession, base_dir: str) -> DataFrame:
     """The player dimension."""
     s = Season(spark, base_dir)
@@ -133,5 +139,5 @@ def player_modal_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
 def patch_player_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The season player table with the raw-table name patches applied."""
     s = Season(spark, base_dir)
-    return s.store(players.patch_player_table(s.season_player_stats, s.player_rules.patches), "patched_player_stats")
+    return s.store(players.patch_player_table(s.scoped_player_rows, s.player_rules.patches), "patched_player_stats")
 

@@ -10,7 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tryline.config import DEFAULT_SCORING
-from tryline.operators import history, players, reports
+from tryline.operators import coverage, history, players, reports, scouting
 from tryline.plans.season import Season
 
 
@@ -74,6 +74,42 @@ def player_team_tries_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.player_team_tries_check(s.season_team_stats, s.season_player_stats)
 
 
+def player_scouting_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each player's averages and their standing in the position group."""
+    s = Season(spark, base_dir)
+    return scouting.player_scouting_profile(s.fact_player_match, s.dim_player, s.tables.ref_position)
+
+
+def team_scouting_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each club's averages at home, away and in all, against the league."""
+    return scouting.team_scouting_profile(Season(spark, base_dir).team_match_stats)
+
+
+def season_stats_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which team and player rows the season's matches lack."""
+    s = Season(spark, base_dir)
+    return coverage.season_stats_coverage(s.season_matches, s.tables.team_history, s.season_player_stats)
+
+
+def lookup_evidence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clubs that the season's matches tie to each raw team name and venue."""
+    s = Season(spark, base_dir)
+    t = s.tables
+    return coverage.lookup_evidence(s.season_matches, t.ref_team, t.ref_team_name_mapping, t.ref_venue_team_mapping)
+
+
+def penalty_try_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the tries measure includes penalty tries, per competition."""
+    t = Season(spark, base_dir).tables
+    return history.penalty_try_audit(t.match_registry, t.match_details, t.team_history)
+
+
+def league_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Standings of every competition and season."""
+    t = Season(spark, base_dir).tables
+    return history.league_history(t.match_registry, t.match_details, t.team_history, t.ref_team, t.ref_venue_team_mapping)
+
+
 def same_day_double_appearances(spark: SparkSession, base_dir: str) -> DataFrame:
     """Player ids seen for two clubs on one day."""
     return players.same_day_double_appearances(Season(spark, base_dir).tables.player_history)

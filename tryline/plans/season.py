@@ -30,7 +30,7 @@ from tryline.config import (
     ScoringRules,
     SeasonScope,
 )
-from tryline.operators import dimensions, ingest, matches, players, scoring
+from tryline.operators import dimensions, ingest, matches, players, scoring, scouting
 from tryline.schemas import SEASON_MATCH_COLUMNS
 from tryline.session import checkpoint_dir, warehouse_dir
 from tryline.sources.files import materialize
@@ -81,12 +81,16 @@ class Season:
             return stored
         return df
 
+    @property
+    def table_root(self) -> str:
+        """Folder of this library's stored tables."""
+        return f"{warehouse_dir(self.spark).rstrip('/')}/tryline/tables"
+
     def store(self, df: DataFrame, name: str) -> DataFrame:
         """Publish a table of this season under the warehouse, release the
         staged steps and return the stored table."""
-        root = f"{warehouse_dir(self.spark).rstrip('/')}/tryline/tables"
         try:
-            return materialize(df, name, "table", root)
+            return materialize(df, name, "table", self.table_root)
         finally:
             self.release()
 
@@ -138,11 +142,14 @@ class Season:
     def roster(self) -> DataFrame:
         return self._stage(ingest.squad_roster(self.tables.team_history, self.participants))
 
+    @cached_property
+    def scoped_player_rows(self) -> DataFrame:
+        """Season player rows straight from the landed table, for a single reader."""
+        return ingest.season_player_stats(self.tables.player_history_clean, self.roster, self.season_matches)
+
     @cached_property
     def season_player_stats(self) -> DataFrame:
-        return self._stage(ingest.season_player_stats(
-            self.tables.player_history_clean, self.roster, self.season_matches
-        ))
+        return self._stage(self.scoped_player_rows)
 
     # ---- side rows ----------------------------------------------------
     @cached_property
@@ -207,6 +214,11 @@ class Season:
         t = self.tables
         return dimensions.dim_player(self.positioned, t.ref_position, t.ref_team)
 
+    @cached_property
+    def fact_player_match(self) -> DataFrame:
+        t = self.tables
+        return scouting.fact_player_match(self.stg_player_stats, self.resolved, t.ref_team, t.ref_position)
+
     @cached_property
     def dim_team(self) -> DataFrame:
         return dimensions.dim_team(self.tables.ref_team, self.tables.ref_stadium)
