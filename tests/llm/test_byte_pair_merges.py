@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from tryline.llm.byte_pair_merges import MergeQueue, encode_texts, portions
+from tryline.llm.byte_pair_merges import MergeQueue, encode_texts
+from tryline.llm.staging import portions
 
 WORDS = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
 #: Made up: blanks of many kinds, accents, control strings, a very long word.

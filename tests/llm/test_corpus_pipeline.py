@@ -28,3 +28,20 @@ def test_encoded_texts_are_read_back(spark, sf001):
     found = encoded(spark, spark.createDataFrame(rows, "doc_id long, text string"), sf001).collect()
     digests = {(i, hashlib.sha256((text or "").encode()).hexdigest()) for i, text in rows}
     assert {(r.doc_id, r.decoded_sha256) for r in found} == digests and len(found) == 5
+
+
+def test_columns_with_clashing_names_pass_through(spark, sf001):
+    # Made up: columns named like those that the stages need for themselves.
+    schema = "doc_id long, text string, lang string, row_key long, dropped_key long, component_id long, kept boolean, id long"
+    texts = ["the house and the garden by the sea", "the house and the garden by the sea", "a boat on the river, far from any town"]
+    for ids in ([1, 2, 3], [1, 2, None]):
+        rows = [(i, text, "en", 7, 1, 3, False, None) for i, text in zip(ids, texts, strict=True)]
+        docs = spark.createDataFrame(rows, schema)
+        for _, step in STAGES[:-1]:
+            docs = step(spark, docs, sf001)
+        assert sorted((r[:8] for r in docs.collect()), key=str) == sorted(rows[1:], key=str)
+        assert docs.columns[:8] == schema.replace(" long", "").replace(" string", "").replace(" boolean", "").split(", ")
+    empty = spark.createDataFrame([], schema)
+    for _, step in STAGES:
+        empty = step(spark, empty, sf001)
+    assert empty.collect() == []

@@ -143,8 +143,7 @@ def test_segmentations_are_distinct_and_decode(spark):
     rows = samples.collect()
     assert len({(r.doc_id, tuple(r.ids)) for r in rows}) == len(rows) and {r.doc_id for r in rows} == set(range(len(ODD) + 1))
     assert rows == samples.repartition(3).orderBy("doc_id", "sample").collect()
-    texts = segmentation.decode(samples, PIECES).collect()
-    assert all(r.text == [*ODD, ""][r.doc_id] for r in texts)
+    assert all(r.decoded == [*ODD, ""][r.doc_id] for r in rows)
 
 
 def test_sampling_follows_the_probabilities():

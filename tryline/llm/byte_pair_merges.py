@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tryline.llm.staging import decoded, text_bytes
+from tryline.llm.staging import decoded, portions, text_bytes
 from tryline.llm.tokenizers import WordEncoder, packed
 
 #: Bytes of text encoded together, unless a single text is longer.
@@ -155,18 +155,6 @@ def merge_queue(path: str) -> MergeQueue:
     return MergeQueue(path)
 
 
-def portions(batches: Iterator[pa.RecordBatch], column: str, together: int = TOGETHER) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in slices whose texts fill about ``together`` bytes."""
-    for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(zero_copy_only=False))
-        start = 0
-        while start < len(batch):
-            reached = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, reached + together, side="right")))
-            yield batch.slice(start, stop - start)
-            start = stop
-
-
 def encode_texts(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``ids`` (array of int) and ``decoded`` (string) of each row.
 
@@ -176,7 +164,7 @@ def encode_texts(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = merge_queue(path)
-        for rows in portions(batches, "text"):
+        for rows in portions(batches, "text", TOGETHER):
             ids = coder.encode(decoded(rows["text"]))
             narrow = pa.ListArray.from_arrays(pc.cast(offsets_of(ids), pa.int32()), ids.flatten())
             yield pa.RecordBatch.from_arrays(

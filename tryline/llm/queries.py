@@ -93,8 +93,8 @@ def segmentation_samples(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Two sampled segmentations of every document, with the digest of the text they decode to."""
     path = tokenizer_file("piece_bpe_32k.model")
     samples = segmentation.sample_encodings(read_table(spark, sf_dir, "documents"), path)
-    return segmentation.decode(samples.withColumn("n_tokens", F.size("ids")).withColumn("pieces", F.col("ids")), path).select(
-        "doc_id", "sample", "n_tokens", F.col("pieces").alias("ids"), "log_prob", "inclusion", F.sha2("text", 256).alias("decoded_sha256")
+    return samples.select(
+        "doc_id", "sample", F.size("ids").alias("n_tokens"), "ids", "log_prob", "inclusion", F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
 

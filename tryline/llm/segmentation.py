@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tryline.llm.staging import decoded, text_bytes
+from tryline.llm.staging import decoded, portions, text_bytes
 
 SPACE = "▁"
 #: A run of spaces with the word behind it; a line break stands alone.
@@ -35,6 +35,8 @@ WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 SHARE, UP_TO, TARGET, PIECE = range(4)
 #: Edges held in memory before the lattices of earlier words are forgotten.
 MOST_EDGES = 1_500_000
+#: Bytes of text encoded together, unless a single text is longer.
+TOGETHER = 400_000
 #: Log-weight of a character that only bytes can spell; no other way competes with it.
 BYTES_WEIGHT = -12.0
 #: Odd, so that no code is lost when hashes are taken modulo 2**64.
@@ -74,7 +76,9 @@ class Lattices:
         self.forget()
 
     def forget(self) -> None:
+        """Give the memory of all lattices back."""
         self.first: dict[str, int] = {}
+        self.held = [np.zeros(0, dtype=np.int64), np.zeros((0, 4))]
         self.edges_at = np.zeros(1, dtype=np.int64)
         self.edges = np.zeros((0, 4))
 
@@ -124,8 +128,17 @@ class Lattices:
         base = len(self.edges_at) - 1
         target = np.where(size == left[node], -1, base + node + size)
         self.first.update(zip(words, (base + np.cumsum(sizes) - sizes).tolist(), strict=True))
-        self.edges_at = np.append(self.edges_at, self.edges_at[-1] + ends)
-        self.edges = np.concatenate([self.edges, np.stack([share, up_to, target, piece], axis=1)])
+        self.edges_at = self.extended(0, self.edges_at, self.edges_at[-1] + ends)
+        self.edges = self.extended(1, self.edges, np.stack([share, up_to, target, piece], axis=1))
+
+    def extended(self, which: int, table: np.ndarray, more: np.ndarray) -> np.ndarray:
+        """``table`` with ``more`` behind it, in an array with room to grow, so that adding words copies only theirs."""
+        size = len(table) + len(more)
+        if size > len(self.held[which]):
+            self.held[which] = np.empty((size + size // 2, *table.shape[1:]), dtype=table.dtype)
+            self.held[which][: len(table)] = table
+        self.held[which][len(table) : size] = more
+        return self.held[which][:size]
 
 
 def codes(text: str) -> np.ndarray:
@@ -251,47 +264,40 @@ def sample_encodings(
     docs: DataFrame, model_file: str, k: int = 2, seed: int = 0, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Up to ``k`` rows for every row of ``docs``: ``id_col``, ``sample`` (1 is
-    the first drawn), ``ids``, ``log_prob`` and ``inclusion``, the chance that a
-    sample of this size holds the segmentation, given the values of the others.
+    the first drawn), ``ids``, ``log_prob``, ``inclusion``, the chance that a sample of
+    this size holds the segmentation, given the values of the others, and ``decoded``.
 
     A text with fewer than ``k`` segmentations gives them all, with inclusion 1.
     NULL and empty texts have one, without ids. Samples depend on id, text and
     ``seed`` alone, so repeated rows get equal samples. An empty table gives an
     empty result. Other columns are not read.
+
+    ``decoded`` is the text that the ids alone give back. It is as it was, but for
+    U+2581, which the vocabulary reads as a space.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = sampler(model_file)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                texts = decoded(part["text"])
-                rows = [
-                    (row, n, *made)
-                    for row, encodings in enumerate(encoder.encode(part["id"].to_pylist(), texts, k, seed))
-                    for n, made in enumerate(encodings, 1)
-                ]
-                source, number, ids, log_p, score = zip(*rows, strict=True)
-                offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part["id"].take(pa.array(source)), pa.array(number, pa.int32()),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids).astype(np.int32))),
-                     pa.array(log_p, pa.float64()), pa.array(score, pa.float64())],
-                    ["id", "sample", "ids", "log_prob", "inclusion"],
-                )
+        for part in portions(batches, "text", TOGETHER):
+            texts = decoded(part["text"])
+            rows = [
+                (row, n, *made)
+                for row, encodings in enumerate(encoder.encode(part["id"].to_pylist(), texts, k, seed))
+                for n, made in enumerate(encodings, 1)
+            ]
+            source, number, ids, log_p, score = zip(*rows, strict=True)
+            offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [part["id"].take(pa.array(source)), pa.array(number, pa.int32()),
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids).astype(np.int32))),
+                 pa.array(log_p, pa.float64()), pa.array(score, pa.float64()),
+                 pa.array([encoder.decode(i.tolist()) for i in ids], pa.string())],
+                ["id", "sample", "ids", "log_prob", "inclusion", "decoded"],
+            )
+        encoder.lattices.forget()  # the worker may idle, or go on with other work
 
     source = docs.select(F.col(id_col).alias("id"), text_bytes(text_col).alias("text"))
-    schema = f"id {source.schema['id'].dataType.simpleString()}, sample int, ids array<int>, log_prob double, inclusion double"
+    schema = (
+        f"id {source.schema['id'].dataType.simpleString()}, sample int, ids array<int>, log_prob double, inclusion double, decoded string"
+    )
     return source.mapInArrow(run, schema).withColumnRenamed("id", id_col)
-
-
-def decode(encoded: DataFrame, model_file: str, ids_col: str = "ids") -> DataFrame:
-    """``encoded`` with the decoded ``text`` in place of its ids. A text comes
-    back as it was, but for U+2581, which the vocabulary reads as a space."""
-
-    @F.pandas_udf("string")
-    def text_of(ids):
-        model = sampler(model_file)
-        return ids.map(lambda i: model.decode(i.tolist()))
-
-    return encoded.select(*[c for c in encoded.columns if c not in (ids_col, "text")], text_of(ids_col).alias("text"))

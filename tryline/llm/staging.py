@@ -10,8 +10,11 @@ broadcasts only what has turned out small and can split skewed join keys.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,3 +53,15 @@ def text_bytes(text_col: str) -> Column:
 def decoded(column: pa.Array) -> list[str]:
     """Texts of a binary Arrow column; broken UTF-8 becomes U+FFFD."""
     return [b.decode("utf-8", "replace") for b in column.to_pylist()]
+
+
+def portions(batches: Iterator[pa.RecordBatch], column: str, together: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices whose texts fill about ``together`` bytes."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < len(batch):
+            reached = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, reached + together, side="right")))
+            yield batch.slice(start, stop - start)
+            start = stop
