@@ -178,11 +178,11 @@ def test_passages_match_full_alignment(spark):
             text[at : at + rng.randint(0, 1)] = rng.choice(["", "x", "ab"])
             text = text or ["a"]
         docs.append((n, "".join(rng.choices("abcdefgh ", k=rng.choice([0, 40]))) + "".join(text).upper()))
-    index = decontamination.Items(tuple(items), 8, 0.1, 80)
+    index = decontamination.Items(tuple(items), 8, 0.1, 200)
     expected = {(n, i): d for n, text in docs for i, item in items if (d := edits(item, text.lower())) <= index.edits[i]}
     frames = spark.createDataFrame([*docs, (900, None)], "doc_id long, text string"), spark.createDataFrame([*items, (99, None), (98, "short")], "item_id long, text string")
     for block in (1 << 20, 200):
-        found = decontamination.find_passages(*frames, block_chars=block).collect()
+        found = decontamination.find_passages(*frames, block_chars=block, piece_chars=200).collect()  # whole items only
         assert {(r.doc_id, r.item_id): r.edits for r in found} == expected
     assert decontamination.find_passages(frames[0], frames[1].limit(0)).collect() == []
 
@@ -198,11 +198,20 @@ def test_parts_of_long_items_are_found():
         texts.append(f"{filler[:200]}{''.join(quote)}{filler[200:]}")
     texts += [filler + item, filler + item[:50], filler + other[:90]]
     found = list(index.passages(texts))
-    assert {(text, name) for text, name, *_ in found} == {(n, 7) for n in range(1, 6)}
+    assert {(text, name) for text, name, *_ in found} == {(n, 7) for n in range(1, 6)} | {(7, 8)}
     assert [row for row in found if row[0] == 5] == [(5, 7, 500, 800, 0)]
+    assert [row for row in found if row[0] == 7] == [(7, 8, 500, 580, 0)]
     assert all(195 <= begin < end <= 325 and edits <= 8 for text, _, begin, end, edits in found if text < 5)
 
 
+def test_short_items_match_as_whole_words():
+    index = decontamination.Items(((1, "42"), (2, "Yes!"), (3, "42"), (4, ""), (5, "éa b")), 8, 0.1, 80)
+    texts = ["42, 421 and x42 or yes! 42", "", "42", "4 2 yes ÉA\nB", "yes!no"]
+    assert sorted(index.passages(texts)) == sorted(
+        [(n, i, at, at + 2, 0) for n, at in ((0, 0), (0, 24), (2, 0)) for i in (1, 3)] + [(0, 2, 19, 23, 0), (3, 5, 8, 12, 0), (4, 2, 0, 4, 0)]
+    )
+
+
 def windows_of(spark, rows, **limits):
     # The turns are made up for the test.
     turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")

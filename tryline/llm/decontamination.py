@@ -6,8 +6,9 @@ within a band of ``e + 1`` diagonals (place in the text less place in the
 item). Each text is therefore scanned for q-grams of the items, and these are
 counted in the overlapping bands that begin at each diagonal. Regions that
 reach the bound are aligned within their band, which settles the number of
-edits. Long items are also looked for in overlapping pieces, by the same bound
-and alignment, so that a text which quotes only a part is found too.
+edits. Items longer than a piece are also looked for in overlapping pieces, by
+the same bound and alignment, so that a text which quotes only a part is found too.
+Items too short for a q-gram are matched exactly, as whole words.
 """
 
 from __future__ import annotations
@@ -48,6 +49,12 @@ def folded(text: str) -> np.ndarray:
     return folding()[np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32)]
 
 
+@lru_cache(maxsize=1)
+def in_words() -> np.ndarray:
+    """Which code points are letters or digits."""
+    return np.array([chr(code).isalnum() for code in range(BREAK)] + [False])
+
+
 class Items:
     """Benchmark items, indexed by their q-grams."""
 
@@ -59,11 +66,16 @@ class Items:
         self.edits = np.minimum((self.sizes * error_rate).astype(np.int64), self.sizes // q - 1)
         self.least = self.sizes + 1 - q * (self.edits + 1)
         self.piece, self.piece_edits = piece, min(int(piece * error_rate), piece // q - 1)
-        begins = [[*range(0, n - piece, piece // 2), n - piece] if 2 * n > 3 * piece else [] for n in self.sizes.tolist()]
+        begins = [[*range(0, n - piece, piece // 2), n - piece] if n > piece else [] for n in self.sizes.tolist()]
         self.piece_at = np.array([at for own in begins for at in own], dtype=np.int64)
         self.pieces = np.array([t[at : at + piece] for t, own in zip(self.texts, begins, strict=True) for at in own], dtype=np.uint32).reshape(-1, piece)
         self.n_pieces = np.array([len(own) for own in begins], dtype=np.int64)
-        grams = np.concatenate([self.grams(t) for t in self.texts] or [np.zeros(0, np.uint64)])
+        self.short: dict[int, dict[int, list[object]]] = {}
+        for i, text in items:
+            if 0 < len(text) < q:
+                same = self.short.setdefault(len(text), {})
+                same.setdefault(int(self.grams(folded(text), len(text))[0]), []).append(i)
+        grams = np.concatenate([self.grams(t, q) for t in self.texts] or [np.zeros(0, np.uint64)])
         item = np.repeat(np.arange(len(self.texts)), self.sizes - q + 1)
         place = np.concatenate([np.arange(n - q + 1) for n in self.sizes.tolist()] or [np.zeros(0, np.int64)])
         order = np.argsort(grams, kind="stable")
@@ -73,9 +85,10 @@ class Items:
         self.known = np.zeros(1 << TABLE_BITS, dtype=bool)
         self.known[self.gram >> np.uint64(64 - TABLE_BITS)] = True
 
-    def grams(self, text: np.ndarray) -> np.ndarray:
-        found = np.zeros(max(0, len(text) - self.q + 1), dtype=np.uint64)
-        for i in range(self.q):
+    @staticmethod
+    def grams(text: np.ndarray, q: int) -> np.ndarray:
+        found = np.zeros(max(0, len(text) - q + 1), dtype=np.uint64)
+        for i in range(q):
             found += text[i : i + len(found)]
             found *= MULTIPLIER
         return found
@@ -85,7 +98,7 @@ class Items:
         bound: first for whole items, then for pieces. A region is three bands
         wide: the match may begin or end with edits, on diagonals below or
         above those of its q-grams."""
-        grams = self.grams(text)
+        grams = self.grams(text, self.q)
         at = np.flatnonzero(self.known[grams >> np.uint64(64 - TABLE_BITS)])
         gram = np.searchsorted(self.gram, grams[at])
         gram[gram == len(self.gram)] = 0
@@ -129,11 +142,25 @@ class Items:
         edits, start = np.divmod(best[np.arange(len(best)), last], EDIT)
         return np.stack([edits, diagonal + start, diagonal + size + last], axis=1)
 
+    def words(self, text: np.ndarray) -> Iterator[tuple[object, int, int]]:
+        """Item, begin and end of every place of a short item that cuts no word in two."""
+        for size, same in self.short.items():
+            grams = self.grams(text, size)
+            at = np.flatnonzero(np.isin(grams, np.array(list(same), dtype=np.uint64)))
+            inside = in_words()[text]
+            before, after = np.append(False, inside)[at], np.append(inside, False)[at + size]
+            for place in at[~(before & inside[at]) & ~(after & inside[at + size - 1])].tolist():
+                for item in same[int(grams[place])]:
+                    yield item, place, place + size
+
     def passages(self, texts: list[str]) -> Iterator[tuple[int, object, int, int, int]]:
         """Text number, item id, begin, end and edits of every match."""
         parts = [part for text in texts for part in (folded(text), np.array([BREAK], dtype=np.uint32))]
         joined = np.concatenate(parts)
         starts = np.cumsum([0, *[len(t) + 1 for t in texts]])
+        for item, begin, end in self.words(joined):
+            text = int(np.searchsorted(starts, begin, side="right")) - 1
+            yield text, item, begin - int(starts[text]), end - int(starts[text]), 0
         whole, partial = self.regions(joined)
         taken: dict[int, list[tuple[int, int]]] = {}
 
@@ -185,10 +212,9 @@ def find_passages(
 
     Case and kind of white space do not count. An item matches with up to
     ``error_rate`` edits per character; items of fewer than ``2 * q``
-    characters must match exactly, and those of fewer than ``q`` are no
-    evidence and match nothing. Items more than half as long again as
-    ``piece_chars`` also match by pieces of that length, each half over the one
-    before, so any quote of one and a half pieces counts. Where a text has only
+    characters must match exactly, and those of fewer than ``q`` as whole words
+    besides. Items longer than ``piece_chars`` also match by pieces of that length,
+    each half over the one before, so any quote of one and a half pieces counts. Where a text has only
     a part of an item, every piece found that overlaps no other is a row. Items meet the documents in blocks of about
     ``block_chars`` characters, each with a scan of its own, so a benchmark
     may be of any size. NULL texts match nothing; repeated documents and items

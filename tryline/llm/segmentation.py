@@ -34,7 +34,7 @@ SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 SHARE, UP_TO, TARGET, PIECE = range(4)
 #: Edges held in memory before the lattices of earlier words are forgotten.
-MOST_EDGES = 1_500_000
+MOST_EDGES = 1_000_000
 #: Bytes of text encoded together, unless a single text is longer.
 TOGETHER = 400_000
 #: Log-weight of a character that only bytes can spell; no other way competes with it.
@@ -135,7 +135,7 @@ class Lattices:
         """``table`` with ``more`` behind it, in an array with room to grow, so that adding words copies only theirs."""
         size = len(table) + len(more)
         if size > len(self.held[which]):
-            self.held[which] = np.empty((size + size // 2, *table.shape[1:]), dtype=table.dtype)
+            self.held[which] = np.empty((size + size // 4, *table.shape[1:]), dtype=table.dtype)
             self.held[which][: len(table)] = table
         self.held[which][len(table) : size] = more
         return self.held[which][:size]
