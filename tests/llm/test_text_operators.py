@@ -43,6 +43,19 @@ def test_phrases_match_plain_search():
         assert learned.phrases([folded])[0, 0] == longest_phrases(text[1:], known)
 
 
+def test_large_alphabets_take_sparse_tables(monkeypatch):
+    rng = random.Random(4)
+    letters = [chr(0x4E00 + i) for i in range(3000)]
+    samples = (("de", "der Hund und die Katze im Garten " * 9), ("zh", "".join(rng.choices(letters, k=20_000))), ("en", "the dog and the cat " * 9))
+    learned = Parser(samples)
+    assert [type(t).__name__ for t in learned.tables] == ["FullTable", "SparseTable", "FullTable"]
+    assert sum(v.nbytes for t in learned.tables for v in vars(t).values() if hasattr(v, "nbytes")) < 10 << 20
+    texts = ["die Katze und der Hund", samples[1][1][500:560], "the cat", "12", "Ж the Ж"]
+    assert [lang for lang, _ in learned.best(texts)] == ["de", "zh", "en", "und", "en"]
+    monkeypatch.setattr("tryline.llm.language_id.FULL_TABLE", 0)
+    assert Parser(samples).best(texts) == learned.best(texts)
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     from tryline.llm.queries import document_languages
 

@@ -4,7 +4,9 @@ A text is parsed greedily into the longest phrases that occur somewhere in a
 language's sample. The better the sample predicts the text, the longer its
 phrases, so the language that needs the fewest per letter wins. A suffix
 automaton of the sample finds the longest matches; it is flattened to a table,
-through which numpy steps many stretches of text at once.
+through which numpy steps many stretches of text at once. Each language has its
+own alphabet, and one with thousands of letters a sparse table, so that memory
+stays in proportion to the samples.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ GAP, STRANGE, PAD = 0, 1, 2
 STRETCH = 512
 #: Documents stepped through together.
 TOGETHER = 512
+#: Entries of a table with room for every letter in every state; beyond them only real steps are kept.
+FULL_TABLE = 1 << 23
 
 
 def sample_languages(labelled: DataFrame, text_col: str, lang_col: str, sample_chars: int, rows: int = 100) -> dict[str, str]:
@@ -81,33 +85,72 @@ def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
     return steps
 
 
+class FullTable:
+    """Steps of one automaton for every state and symbol."""
+
+    def __init__(self, steps: list[dict[int, int]], width: int):
+        # An entry holds the next state's row and, in its lowest bit, whether a phrase ended.
+        root = np.ones(width, dtype=np.int32)
+        for symbol, target in steps[0].items():
+            root[symbol] = target * width * 2 + 1
+        table = np.tile(root, (len(steps), 1))
+        for state, out in enumerate(steps):
+            table[state, list(out)] = [target * width * 2 for target in out.values()]
+        table[:, PAD] = np.arange(len(steps)) * width * 2
+        self.table = table.ravel()
+
+    def phrases(self, columns: np.ndarray) -> np.ndarray:
+        state = np.zeros(columns.shape[1], dtype=np.int32)
+        count = np.zeros(len(state), dtype=np.int32)
+        for symbols in columns:
+            entry = self.table[state + symbols]
+            count += entry & 1
+            state = entry >> 1
+        return count
+
+
+class SparseTable:
+    """Only the steps that an automaton has, sorted by state and symbol."""
+
+    def __init__(self, steps: list[dict[int, int]], width: int):
+        self.width = width
+        found = sorted((state * width + symbol, target) for state, out in enumerate(steps) for symbol, target in out.items())
+        self.keys, self.targets = np.array(found, dtype=np.int64).reshape(-1, 2).T.copy()
+        self.root = np.zeros(width, dtype=np.int64)
+        self.root[list(steps[0])] = list(steps[0].values())
+
+    def phrases(self, columns: np.ndarray) -> np.ndarray:
+        state = np.zeros(columns.shape[1], dtype=np.int64)
+        count = np.zeros(len(state), dtype=np.int32)
+        for symbols in columns:
+            key = state * self.width + symbols
+            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            known, pad = self.keys[at] == key, symbols == PAD
+            count += ~(known | pad)
+            state = np.where(pad, state, np.where(known, self.targets[at], self.root[symbols]))
+        return count
+
+
 class Parser:
     """Counts the phrases that texts need in each language."""
 
     def __init__(self, samples: tuple[tuple[str, str], ...]):
         self.languages = [lang for lang, _ in samples]
         letters = sorted({c for _, text in samples for c in text.lower() if c.isalpha()})
-        self.symbol = np.zeros(0x110000, dtype=np.uint8 if len(letters) < 250 else np.uint16)
+        self.symbol = np.zeros(0x110000, dtype=np.min_scalar_type(PAD + len(letters)))
         self.symbol[[ord(c) for c in letters]] = np.arange(PAD + 1, PAD + 1 + len(letters))
-        width = PAD + 1 + len(letters)
-        tables, self.roots, self.bits = [], [], []
+        self.alphabets, self.tables, self.bits = [], [], []
         for _, text in samples:
             folded = self.fold(text)
-            steps, base = suffix_automaton(folded.tolist()), sum(map(len, tables))
-            # An entry holds the next state's row and, in its lowest bit, whether a phrase ended.
-            root = np.full(width, base * width * 2 + 1, dtype=np.int64)
-            for symbol, target in steps[0].items():
-                root[symbol] = (base + target) * width * 2 + 1
-            table = np.tile(root, (len(steps), 1))
-            for state, out in enumerate(steps):
-                table[state, list(out)] = [(base + target) * width * 2 for target in out.values()]
-            table[:, PAD] = (base + np.arange(len(steps))) * width * 2
-            tables.append(table)
-            self.roots.append(base * width)
+            # The language's own symbols; letters that its sample lacks are strange to it.
+            own = np.setdiff1d(folded, [GAP, STRANGE, PAD])
+            alphabet = np.full(PAD + 1 + len(letters), STRANGE, dtype=np.int32)
+            alphabet[[GAP, PAD]] = GAP, PAD
+            alphabet[own] = np.arange(PAD + 1, PAD + 1 + len(own))
+            steps, width = suffix_automaton(alphabet[folded].tolist()), PAD + 1 + len(own)
+            self.alphabets.append(alphabet)
+            self.tables.append((FullTable if len(steps) * width <= FULL_TABLE else SparseTable)(steps, width))
             self.bits.append(math.log2(len(folded) + 1))
-        self.table = np.concatenate([t.ravel() for t in tables] or [np.zeros(1, dtype=np.int64)])
-        if self.table.max() < 2**31:
-            self.table = self.table.astype(np.int32)
 
     def fold(self, text: str) -> np.ndarray:
         """Lower-cased letters as symbols; whatever lies between words is one gap."""
@@ -127,13 +170,8 @@ class Parser:
         for text, begin in zip(texts, begins.tolist(), strict=True):
             padded[begin * STRETCH : begin * STRETCH + len(text)] = text
         columns = np.ascontiguousarray(padded.reshape(-1, STRETCH).T)
-        state = np.repeat(np.array(self.roots, dtype=self.table.dtype)[:, None], columns.shape[1], axis=1)
-        count = np.zeros(state.shape, dtype=np.int32)
-        for symbols in columns:
-            entry = self.table[state + symbols]
-            count += entry & 1
-            state = entry >> 1
-        totals = np.concatenate([np.zeros((len(self.roots), 1), dtype=np.int64), np.cumsum(count, axis=1)], axis=1)
+        count = np.stack([table.phrases(alphabet[columns]) for table, alphabet in zip(self.tables, self.alphabets, strict=True)])
+        totals = np.concatenate([np.zeros((len(count), 1), dtype=np.int64), np.cumsum(count, axis=1)], axis=1)
         return (totals[:, begins + stretches] - totals[:, begins]).T
 
     def best(self, texts: list[str]) -> list[tuple[str, float]]:
