@@ -10,6 +10,8 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tryline.functions.columns import nan_to_null
 from tryline.schemas import PLAYER_MEASURES, TABLE_SCHEMAS, TEAM_MEASURES
@@ -26,18 +28,24 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def load_seed(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a curated lookup kept as a headed CSV file with its declared
-    schema. Quoted fields may hold commas; text columns such as
-    ``last_premiership_title`` (a year or ``N/A``) and ``shirt_number``
-    (``4/5``) stay text. A row that does not fit the schema fails the read
-    instead of turning into NULLs."""
-    return (
-        spark.read.schema(TABLE_SCHEMAS[name])
+    schema. Quoted fields may hold commas, quotes and line breaks; text columns such
+    as ``last_premiership_title`` (a year or ``N/A``) and ``shirt_number``
+    (``4/5``) stay text as it stands, and empty text is NULL. A row or header that
+    does not fit the schema fails the read instead of turning into NULLs."""
+    schema = TABLE_SCHEMAS[name]
+    rows = (
+        spark.read.schema(schema)
         .option("header", "true")
+        .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .option("multiLine", "true")
+        .option("lineSep", "\n")
         .option("escape", '"')
         .csv(path)
     )
+    return rows.select(*[
+        F.nullif(F.col(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, StringType) else f.name for f in schema
+    ])
 
 
 def without_nan(df: DataFrame, columns: list[str]) -> DataFrame:
