@@ -71,7 +71,7 @@ def test_league_history(spark):
     ])
     clubs = frame(spark, REF_TEAM, [{"team_id": "birch", "source_team_id": "B"}])
     venues = frame(spark, REF_VENUE_TEAM_MAPPING, [{"venue_id": "vB", "team_id": "birch"}])
-    found = {tuple(r) for r in history.league_history(registry, details, stats, clubs, venues).collect()}
+    found = {tuple(r) for r in history.league_history(history.scored_matches(registry, details, stats, clubs, venues)).collect()}
     assert found == {
         ("X", 2024, "A", 1, 1, 0, 0, 1, 10.0, 16.0, 1), ("X", 2024, "B", 1, 1, 1, 0, 0, 16.0, 10.0, 4),
         ("X", 2025, "A", 2, 1, 0, 1, 0, 20.0, 20.0, 3), ("X", 2025, "B", 1, 1, 0, 1, 0, 20.0, 20.0, 2),

@@ -24,6 +24,7 @@ from tryline.functions.columns import (
     try_bonus,
 )
 from tryline.operators.ingest import first_file_rows
+from tryline.schemas import TEAM_MEASURES
 
 
 def registry_first_rows(registry: DataFrame, details: DataFrame) -> DataFrame:
@@ -145,11 +146,12 @@ def distinct_fixtures(matches: DataFrame, venues: DataFrame, ref_team: DataFrame
     return kept.select("_kept.match_id", *[F.col(f"_kept._{c}").alias(c) for c in rest])
 
 
-def league_history(
+def scored_matches(
     registry: DataFrame, details: DataFrame, team_history: DataFrame, ref_team: DataFrame, venues: DataFrame,
     rules: ScoringRules = DEFAULT_SCORING,
 ) -> DataFrame:
-    """Standings of every competition and season (August to July) by source team id.
+    """Every fixture of every competition once, with its season (August to July), both
+    sides (``h`` and ``a``) and their corrected scores (``hs`` and ``as``).
 
     Both sides of a match are folded into one row, so opponents need no join of the
     sides with themselves."""
@@ -170,12 +172,16 @@ def league_history(
         F.max(F.when(F.col("side") == "home", side)).alias("h"), F.max(F.when(F.col("side") == "away", side)).alias("a")
     )
     swapped = is_score_swapped("h.reported", "h.derived", "a.reported", "a.derived", rules.swap_tolerance)
-    scored = folded.select(
-        "competition_id", "season", "h", "a",
+    return folded.select(
+        "match_id", "competition_id", "season", "h", "a",
         F.when(swapped, F.col("a.reported")).otherwise(F.col("h.reported")).alias("hs"),
         F.when(swapped, F.col("h.reported")).otherwise(F.col("a.reported")).alias("as"),
     )
 
+
+def league_history(scored: DataFrame, rules: ScoringRules = DEFAULT_SCORING) -> DataFrame:
+    """Standings of every competition and season by source team id, from ``scored_matches``."""
+
     def result(own: str, score: str, other: str) -> F.Column:
         return F.struct(F.col(f"{own}.team_id").alias("team_id"), F.col(f"{own}.tries").alias("tries"),
                         F.col(score).alias("own"), F.col(other).alias("other"))
@@ -195,3 +201,28 @@ def league_history(
         F.coalesce(F.sum(F.when(played, other)), F.lit(0.0)).alias("points_against"),
         F.coalesce(F.sum(total), F.lit(0)).cast("long").alias("league_points"),
     )
+
+
+def winning_factors(scored: DataFrame, team_history: DataFrame) -> DataFrame:
+    """Per competition and team measure, over the decided matches that know it for both
+    sides: how often the winner had more of it, how often the loser, and both averages.
+
+    Sums and counts combine before the shuffle, so a competition may hold any number
+    of matches."""
+    home_won = F.col("hs") > F.col("as")
+    decided = scored.where(F.col("hs") != F.col("as")).select("match_id", "competition_id", F.inline(F.array(
+        F.struct(F.col("h.team_id").alias("team_id"), home_won.alias("won")), F.struct(F.col("a.team_id").alias("team_id"), (~home_won).alias("won"))
+    )))
+    measures = F.struct(*TEAM_MEASURES)
+    pairs = decided.join(_one_row_per_side(team_history, TEAM_MEASURES), ["match_id", "team_id"]).groupBy("match_id", "competition_id").agg(
+        F.max(F.when(F.col("won"), measures)).alias("w"), F.max(F.when(~F.col("won"), measures)).alias("l")
+    )
+    each = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(f"w.{m}").alias("winner"), F.col(f"l.{m}").alias("loser")) for m in TEAM_MEASURES])
+    known = pairs.select("competition_id", F.inline(each)).where(F.col("winner").isNotNull() & F.col("loser").isNotNull())
+    return known.groupBy("competition_id", "measure").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.count_if(F.col("winner") > F.col("loser")).alias("higher_won"),
+        F.count_if(F.col("winner") < F.col("loser")).alias("higher_lost"),
+        F.avg("winner").alias("winner_average"),
+        F.avg("loser").alias("loser_average"),
+    )

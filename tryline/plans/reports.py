@@ -10,7 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tryline.config import DEFAULT_SCORING
-from tryline.operators import coverage, history, players, reports, scouting
+from tryline.operators import clubs, coverage, history, players, ratings, reports, scouting
 from tryline.plans.season import Season
 
 
@@ -106,8 +106,31 @@ def penalty_try_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def league_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Standings of every competition and season."""
-    t = Season(spark, base_dir).tables
-    return history.league_history(t.match_registry, t.match_details, t.team_history, t.ref_team, t.ref_venue_team_mapping)
+    return history.league_history(Season(spark, base_dir).scored_matches)
+
+
+def winning_factors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which team measures go with winning in each competition."""
+    s = Season(spark, base_dir)
+    return history.winning_factors(s.scored_matches, s.tables.team_history)
+
+
+def team_strength_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All teams of the registry rated on one scale."""
+    s = Season(spark, base_dir)
+    return ratings.team_strengths(s.stage(s.scored_matches), s.stage)
+
+
+def club_identities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The club of every source team id."""
+    s = Season(spark, base_dir)
+    t = s.tables
+    return clubs.club_identities(t.match_details, t.team_history, t.ref_team, s.stage)
+
+
+def completed_team_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The season's team stats with gaps filled from duplicates and players."""
+    return Season(spark, base_dir).completed_team_stats
 
 
 def same_day_double_appearances(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from tryline.config import (
     ScoringRules,
     SeasonScope,
 )
-from tryline.operators import dimensions, ingest, matches, players, scoring, scouting
+from tryline.operators import completion, dimensions, history, ingest, matches, players, scoring, scouting
 from tryline.schemas import SEASON_MATCH_COLUMNS
 from tryline.session import checkpoint_dir, warehouse_dir
 from tryline.sources.files import materialize
@@ -65,7 +65,7 @@ class Season:
         self._run_dir: str | None = None
         self._steps = 0
 
-    def _stage(self, df: DataFrame) -> DataFrame:
+    def stage(self, df: DataFrame) -> DataFrame:
         """Materialise a step that many plans read (see module docs)."""
         if self.materialize == "checkpoint":
             if self._run_dir is None:
@@ -111,7 +111,7 @@ class Season:
     @cached_property
     def candidate_rows(self) -> DataFrame:
         t = self.tables
-        return self._stage(ingest.candidate_rows(t.match_registry, t.match_details, self.scope))
+        return self.stage(ingest.candidate_rows(t.match_registry, t.match_details, self.scope))
 
     @cached_property
     def labelled(self) -> DataFrame:
@@ -124,7 +124,7 @@ class Season:
     @cached_property
     def season_rows(self) -> DataFrame:
         """Season matches with the raw file date and a rescue flag."""
-        return self._stage(ingest.combine_season_rows(self.labelled, self.rescue_candidates, self.scope))
+        return self.stage(ingest.combine_season_rows(self.labelled, self.rescue_candidates, self.scope))
 
     @cached_property
     def season_matches(self) -> DataFrame:
@@ -140,7 +140,7 @@ class Season:
 
     @cached_property
     def roster(self) -> DataFrame:
-        return self._stage(ingest.squad_roster(self.tables.team_history, self.participants))
+        return self.stage(ingest.squad_roster(self.tables.team_history, self.participants))
 
     @cached_property
     def scoped_player_rows(self) -> DataFrame:
@@ -149,7 +149,7 @@ class Season:
 
     @cached_property
     def season_player_stats(self) -> DataFrame:
-        return self._stage(self.scoped_player_rows)
+        return self.stage(self.scoped_player_rows)
 
     # ---- side rows ----------------------------------------------------
     @cached_property
@@ -173,12 +173,29 @@ class Season:
     @cached_property
     def side_rows(self) -> DataFrame:
         sides = matches.unpivot_sides(self.kept_matches)
-        return self._stage(matches.attach_team_stats(sides, self.season_team_stats))
+        return self.stage(matches.attach_team_stats(sides, self.season_team_stats))
 
     @cached_property
     def team_match_stats(self) -> DataFrame:
         return matches.team_match_stats(self.side_rows)
 
+    @cached_property
+    def completed_team_stats(self) -> DataFrame:
+        shadowed = ingest.shadowed_rescues(self.rescue_candidates, self.labelled)
+        t = self.tables
+        return completion.completed_team_stats(
+            self.kept_matches, completion.duplicate_ids(self.mirrors, shadowed), t.team_history_clean, t.player_history_clean
+        )
+
+    # ---- all history --------------------------------------------------
+    @cached_property
+    def scored_matches(self) -> DataFrame:
+        """Every fixture of every competition with its corrected scores."""
+        t = self.tables
+        return history.scored_matches(
+            t.match_registry, t.match_details, t.team_history, t.ref_team, t.ref_venue_team_mapping, self.scoring_rules
+        )
+
     # ---- scores and points -------------------------------------------
     @cached_property
     def pairs(self) -> DataFrame:
@@ -186,7 +203,7 @@ class Season:
 
     @cached_property
     def results(self) -> DataFrame:
-        return self._stage(scoring.side_results(self.team_match_stats, self.pairs, self.scoring_rules))
+        return self.stage(scoring.side_results(self.team_match_stats, self.pairs, self.scoring_rules))
 
     @cached_property
     def team_match_scores(self) -> DataFrame:
