@@ -118,14 +118,14 @@ def winning_factors(spark: SparkSession, base_dir: str) -> DataFrame:
 def team_strength_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """All teams of the registry rated on one scale."""
     s = Season(spark, base_dir)
-    return ratings.team_strengths(s.stage(s.scored_matches), s.stage)
+    return ratings.team_strengths(s.write_step(s.scored_matches), s.write_step)
 
 
 def club_identities(spark: SparkSession, base_dir: str) -> DataFrame:
     """The club of every source team id."""
     s = Season(spark, base_dir)
     t = s.tables
-    return clubs.club_identities(t.match_details, t.team_history, t.ref_team, s.stage)
+    return clubs.club_identities(t.match_details, t.team_history, t.ref_team, s.write_step)
 
 
 def completed_team_stats(spark: SparkSession, base_dir: str) -> DataFrame:

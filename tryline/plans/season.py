@@ -68,19 +68,24 @@ class Season:
     def stage(self, df: DataFrame) -> DataFrame:
         """Materialise a step that many plans read (see module docs)."""
         if self.materialize == "checkpoint":
-            if self._run_dir is None:
-                root = checkpoint_dir(self.spark).rstrip("/")
-                self._run_dir = f"{root}/tryline-{uuid.uuid4().hex}"
-            self._steps += 1
-            path = f"{self._run_dir}/step-{self._steps}"
-            df.write.parquet(path)
-            return self.spark.read.schema(df.schema).parquet(path)
+            return self.write_step(df)
         if self.materialize == "persist":
             stored = df.persist(StorageLevel.MEMORY_AND_DISK)
             self._stored.append(stored)
             return stored
         return df
 
+    def write_step(self, df: DataFrame) -> DataFrame:
+        """Write a step as a table and read it back, in any mode. Loops need this: their
+        plans would double with every turn if steps were only persisted."""
+        if self._run_dir is None:
+            root = checkpoint_dir(self.spark) or f"{warehouse_dir(self.spark).rstrip('/')}/tryline/steps"
+            self._run_dir = f"{root.rstrip('/')}/tryline-{uuid.uuid4().hex}"
+        self._steps += 1
+        path = f"{self._run_dir}/step-{self._steps}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     @property
     def table_root(self) -> str:
         """Folder of this library's stored tables."""
