@@ -29,6 +29,10 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 CHUNK = 1 << 20
 #: Bits that tell which landmarks are shared: 16 MB, whatever the input's size.
 SHARED_BITS = 27
+#: Landmarks travel in groups that share these first bits: 8 bytes each, not a row each.
+GROUP_BITS = 12
+#: Landmarks dealt out at a time, and a document's more.
+MARKS = 1 << 20
 #: Bytes compared at a time, unless a single landmark has more.
 BLOCK = 1 << 20
 #: Rows sent to Spark at a time, and a document's more.
@@ -94,13 +98,28 @@ def gathered(documents: Iterator[dict[str, pa.Array]]) -> Iterator[pa.RecordBatc
 
 
 def _landmarks(size: int):
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Array]]:
+    def dealt(held: list[np.ndarray]) -> pa.RecordBatch:
+        """Landmarks by their group; two of a kind tell as much as many."""
+        marks, counts = np.unique(np.concatenate(held), return_counts=True)
+        marks = np.repeat(marks, np.minimum(counts, 2))
+        group = marks >> np.uint64(64 - GROUP_BITS)
+        cuts = np.flatnonzero(np.diff(group, prepend=~group[:1]))
+        lists = pa.ListArray.from_arrays(pa.array(np.append(cuts, len(marks)), pa.int32()), pa.array(marks.view(np.int64)))
+        return pa.RecordBatch.from_arrays([pa.array(group[cuts].astype(np.int32)), lists], ["group", "marks"])
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, marks = [], 0
         for batch in batches:
-            for row, text in enumerate(batch["text"]):
-                marks = stretches(text.as_py(), size)[0]
-                yield {"mark": pa.array(marks), "id": pa.repeat(batch["id"][row], len(marks))}
+            for text in batch["text"]:
+                held.append(np.unique(stretches(text.as_py(), size)[0].view(np.uint64)))
+                marks += len(held[-1])
+                if marks >= MARKS:
+                    yield dealt(held)
+                    held, marks = [], 0
+        if marks:
+            yield dealt(held)
 
-    return lambda batches: gathered(found(batches))
+    return found
 
 
 def _shared_stretches(size: int, bitmap, with_content: bool):
@@ -249,9 +268,10 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     source = source.join(
         copies.select(F.col("id").alias("copy"), "hash"), (F.col("id") == F.col("copy")) & (F.xxhash64("text") == F.col("hash")), "left_anti"
     )
+    # Rows that repeat an id may count twice here; they are told apart by their owners below.
+    landmarks = source.select("text").mapInArrow(_landmarks(size), "group int, marks array<long>").repartition("group")
     shared = stage.write(
-        source.mapInArrow(_landmarks(size), "mark long, id long").groupBy("mark")
-        .agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("mark")
+        landmarks.select("group", F.explode("marks").alias("mark")).groupBy("group", "mark").count().filter("count > 1").select("mark")
     )
     bit = F.shiftrightunsigned("mark", 64 - SHARED_BITS)
     words = shared.groupBy(F.shiftright(bit, 6).alias("word")).agg(
