@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from tryline.llm.repeated_passages import stretches
 from tryline.llm.repeated_passages import cut, first_owners, merged, repeated_spans
 from tryline.llm.suffix_array import suffix_array
 
@@ -46,3 +47,24 @@ def test_cutting_and_empty_tables(spark):
     assert cut(b"0123456789", merged([(5, 7), (0, 2), (1, 3), (7, 8)])) == b"3489" and cut(b"ab", []) == b"ab"
     assert repeated_spans(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     assert repeated_spans(spark.createDataFrame([(None, "x" * 60), (1, "x" * 49)], "doc_id long, text string")).collect() == []
+
+
+def test_equal_passages_share_a_hash_beside_their_landmark():
+    rng = random.Random(1)
+
+    def noise(most):
+        return bytes(rng.randrange(256) for _ in range(rng.randrange(most)))
+
+    def hashes(text, size):
+        found = {}
+        for _, first, count, sides in zip(*stretches(text, size), strict=True):
+            for at in range(first, first + count):
+                found.setdefault(text[at : at + size], []).append(set(sides.tolist()))
+        return found
+
+    for size in (7, 50, 51):
+        for _ in range(100):
+            text = bytes(rng.choice(b"ab") for _ in range(rng.randrange(200))) + noise(100)
+            at = rng.randrange(len(text) + 1)
+            one, other = hashes(text, size), hashes(noise(60) + text[at : at + 90] + noise(30), size)
+            assert all(a & b for passage in one.keys() & other.keys() for a in one[passage] for b in other[passage])
