@@ -2,8 +2,7 @@ import random
 
 import numpy as np
 
-from tryline.llm.repeated_passages import stretches
-from tryline.llm.repeated_passages import cut, first_owners, merged, repeated_spans
+from tryline.llm.repeated_passages import cut, first_owners, merged, repeated_spans, stretches
 from tryline.llm.suffix_array import suffix_array
 
 
