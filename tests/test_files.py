@@ -69,6 +69,27 @@ def test_missing_files_are_absent_or_unreadable(spark, scratch):
     ]
 
 
+def many_files(spark, scratch) -> tuple[str, int]:
+    """A folder of small files, more than ``tasks``, the most tasks that should read them."""
+    folder = f"{scratch}/many-{uuid.uuid4().hex[:8]}"
+    os.makedirs(folder)
+    tasks = 8 * spark.sparkContext.defaultParallelism
+    for i in range(tasks + 9):
+        pq.write_table(pa.table({"team": [f"team {i}"]}), f"{folder}/k{i}.parquet")
+    return folder, tasks
+
+
+def test_many_small_files_are_scanned_by_few_tasks(spark, scratch):
+    folder, tasks = many_files(spark, scratch)
+    spark.conf.set("spark.sql.files.openCostInBytes", "128m")  # a task for each file
+    try:
+        found = scan_keyed_files(spark, folder, SCHEMA)
+        assert found.rdd.getNumPartitions() <= tasks
+        assert sorted((r.key, r.team) for r in found.collect()) == sorted((f"k{i}", f"team {i}") for i in range(tasks + 9))
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
 def test_scan_partitioned_layout(spark, scratch):
     folder = f"{scratch}/parts-{uuid.uuid4().hex[:8]}"
     df = spark.createDataFrame([("0001", "a", 1.0), ("0001", "b", 2.0), ("0002", "c", 3.0)], "key string, team string, score double")
