@@ -90,6 +90,14 @@ def test_many_small_files_are_scanned_by_few_tasks(spark, scratch):
         spark.conf.unset("spark.sql.files.openCostInBytes")
 
 
+def test_many_small_files_are_checked_by_few_tasks(spark, scratch):
+    folder, tasks = many_files(spark, scratch)
+    keys = spark.createDataFrame([("k0",), ("k1",), ("gone",)], "key string")
+    missing = missing_keyed_files(spark, folder, keys)
+    assert f"Coalesce {tasks}" in missing._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in missing.collect()] == [("gone", "absent")]
+
+
 def test_scan_partitioned_layout(spark, scratch):
     folder = f"{scratch}/parts-{uuid.uuid4().hex[:8]}"
     df = spark.createDataFrame([("0001", "a", 1.0), ("0001", "b", 2.0), ("0002", "c", 3.0)], "key string, team string, score double")
