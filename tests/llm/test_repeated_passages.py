@@ -1,8 +1,9 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from tryline.llm.repeated_passages import cut, first_owners, merged, repeated_spans
+from tryline.llm.repeated_passages import cut, first_owners, merged, repeated_spans, settled_early
 from tryline.llm.suffix_array import suffix_array
 
 
@@ -27,6 +28,16 @@ def test_owners_of_overlapping_contents():
         assert first_owners(contents, np.array(owners), size).tolist() == [least[p] for found in passages for p in found]
 
 
+def test_equal_stretches_send_their_content_once():
+    rows = pa.table({
+        "mark": pa.array([7, 7, 7, 8], pa.int32()), "id": [5, 3, 9, 9], "begin": pa.array([0, 4, 1, 60], pa.int32()),
+        "end": pa.array([2, 6, 3, 62], pa.int32()), "content": pa.array([b"ab", b"ab", b"ab", b"cd"]),
+    })
+    sent = settled_early(rows).to_pylist()
+    assert [(r["id"], r["begin"], r["end"], r["content"]) for r in sent] == [(5, 0, 2, None), (3, 4, 6, b"ab"), (9, 1, 3, None), (9, 60, 62, b"cd")]
+    assert (sent[1]["mark"], sent[3]["mark"]) == (7, 8)
+
+
 def test_spans_match_brute_force(spark):
     rng = random.Random(2)
     parts = ["".join(rng.choices("abcdeé ", k=rng.randint(30, 140))) for _ in range(12)] + ["a" * 90, "é" * 60]
