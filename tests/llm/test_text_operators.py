@@ -169,6 +169,23 @@ def test_sampling_follows_the_probabilities():
     assert all(abs(counts[ids] / 3000 - p) < 0.04 for ids, p in chance.items())
 
 
+def test_texts_are_sampled_together_as_each_alone(monkeypatch):
+    walk, calls = segmentation.Lattices.walk, []
+    monkeypatch.setattr(segmentation.Lattices, "walk", lambda *args: calls.append(args) or walk(*args))
+    texts = [*ODD, "a", "", "x" * 300, "the cat sat\non the mat"] * 3
+
+    def plain(encodings):
+        return [(ids.tolist(), log_p) for ids, log_p, _ in encodings]
+
+    together = [plain(e) for e in segmentation.Sampler(PIECES).encode(range(len(texts)), texts, 2, 0)]
+    assert len(calls) == 2  # one for each sample, however many texts there are
+    sampler = segmentation.Sampler(PIECES)
+    for key, text in enumerate(texts):
+        alone = plain(next(sampler.encode([key], [text], 2, 0)))
+        assert [ids for ids, _ in alone] == [ids for ids, _ in together[key]]
+        assert [p for _, p in alone] == pytest.approx([p for _, p in together[key]])
+
+
 def edits(item, text):
     """Fewest edits that turn ``item`` into some part of ``text``."""
     row = [0] * (len(text) + 1)

@@ -7,7 +7,7 @@ is a set of segmentations with the same beginning and the largest noisy value
 in it, drawn directly. Popping an entry samples the segmentation that has this
 value, and splits what is left of the set at every piece of it, each part with
 a value drawn below the popped one. No piece spans the start of a word, so the
-lattice is kept word by word, and numpy walks all words of a text at once.
+lattice is kept word by word, and numpy walks all words of many texts at once.
 
 The vocabulary's merge ranks stand in for piece frequencies by Zipf's law: a
 piece of rank ``r`` has a weight in proportion to ``1 / (r + 1)``.
@@ -17,12 +17,13 @@ from __future__ import annotations
 
 import heapq
 import math
-import re
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from functools import lru_cache
+from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,9 +31,6 @@ from pyspark.sql import functions as F
 from tryline.llm.staging import decoded, portions, text_bytes
 
 SPACE = "▁"
-#: A run of spaces with the word behind it; a line break stands alone.
-WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
-SHARE, UP_TO, TARGET, PIECE = range(4)
 #: Edges held in memory before the lattices of earlier words are forgotten.
 MOST_EDGES = 1_000_000
 #: Bytes of text encoded together, unless a single text is longer.
@@ -47,10 +45,9 @@ class Lattices:
     """The lattices of all words met so far, as flat tables of nodes and edges.
 
     Nodes stand before each character of a word. The edges of node ``n`` are
-    ``edges_at[n]`` to ``edges_at[n + 1]``, longest first. An edge is a row of
-    four numbers, which lie together in memory: its SHARE of all segmentations
-    from the node on, that share UP_TO and with the edge, its TARGET node (-1:
-    the word's end) and its PIECE.
+    ``edges_at[n]`` to ``edges_at[n + 1]``, longest first. An edge has its
+    ``share`` of all segmentations from the node on, that share ``up_to`` and
+    with the edge, its ``target`` node (-1: the word's end) and its ``piece``.
     """
 
     def __init__(self, model_file: str):
@@ -69,82 +66,174 @@ class Lattices:
             for char in piece:
                 hashed = (hashed + ord(char)) * int(MULTIPLIER) % 2**64
             by_length.setdefault(len(piece), []).append((hashed, i, -math.log(1 - model.get_score(i))))
-        self.vocabulary = {
-            size: tuple(np.array(column, dtype=kind) for column, kind in zip(zip(*sorted(found), strict=True), (np.uint64, np.int64, float), strict=True))
-            for size, found in by_length.items()
-        }
+        self.vocabulary = {size: PiecesOfSize(found) for size, found in by_length.items()}
+        # The bytes that each id stands for in a text.
+        said = dict(zip(known, (p.replace(SPACE, " ").encode() for p in pieces), strict=True)) | {i: bytes([b]) for b, i in self.bytes.items()}
+        self.said = pa.array([said.get(i, b"") for i in range(model.vocab_size())], pa.binary())
         self.forget()
 
     def forget(self) -> None:
         """Give the memory of all lattices back."""
-        self.first: dict[str, int] = {}
-        self.held = [np.zeros(0, dtype=np.int64), np.zeros((0, 4))]
-        self.edges_at = np.zeros(1, dtype=np.int64)
-        self.edges = np.zeros((0, 4))
+        self.clear()
+        self.edges_at, self.target, self.piece = np.zeros(1, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        self.share, self.up_to = np.zeros(0), np.zeros(0)
 
-    def add(self, words: list[str]) -> None:
-        """Build the lattices of new words together."""
+    def clear(self) -> None:
+        """Start again with no words, in the memory held so far."""
+        self.first: dict[str, int] = {}
+        self.nodes = self.edges = 0
+
+    def roots(self, words: list[str]) -> np.ndarray:
+        """The first node of each of the distinct ``words``."""
+        nodes = np.fromiter(map(self.first.get, words, repeat(-1)), np.int64, len(words))
+        if len(new := np.flatnonzero(nodes < 0)):
+            nodes[new] = self.add([words[i] for i in new.tolist()])
+        return nodes
+
+    def add(self, words: list[str]) -> np.ndarray:
+        """Build the lattices of new words together, and give their first nodes. Nodes are numbered by their distance
+        from the word's end, so that all nodes with room for a piece lie together."""
         sizes = np.array([len(w) for w in words])
         text = codes("".join(words))
+        text[text == ord(" ")] = ord(SPACE)
         left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(text))  # characters to the word's end
+        place = np.argsort(left.astype(np.min_scalar_type(left.max())), kind="stable")
+        number = np.empty_like(place)
+        number[place] = np.arange(len(place))
+        levels = np.concatenate([[0], np.cumsum(np.bincount(left)[1:])])  # where nodes with more than so many characters left begin
         parts = []
-        # Nodes with room for a piece of the size, and the hash of the characters it would have.
-        room, found = np.arange(len(text)), np.zeros(len(text), dtype=np.uint64)
-        for size in range(1, max(self.vocabulary) + 1):
-            fits = left[room] >= size
-            room, found = room[fits], found[fits]
-            found = (found + text[room + size - 1]) * MULTIPLIER
+        counts = np.zeros(len(text), dtype=np.int64)
+        found = np.zeros(len(text), dtype=np.uint64)  # hash of the characters that a piece would have
+        for size in range(1, min(max(self.vocabulary), len(levels) - 1) + 1):
+            room = levels[size - 1]
+            found = (found[len(found) - len(text) + room :] + text[place[room:] + (size - 1)]) * MULTIPLIER
             if size not in self.vocabulary:
                 continue
-            hashed, ids, weights = self.vocabulary[size]
-            at = np.searchsorted(hashed, found)
-            at[at == len(hashed)] = 0
-            hit = np.flatnonzero(hashed[at] == found)
-            node, at = room[hit], at[hit]
-            parts.append((node, np.full(len(node), size), ids[at], weights[at]))
-            if size == 1:
-                bare = np.delete(room, hit)
-                parts.append((bare, np.full(len(bare), 1), -1 - text[bare].astype(np.int64), np.full(len(bare), BYTES_WEIGHT)))
-        node, size, piece, weight = (np.concatenate(column) for column in zip(*parts, strict=True))
-        order = np.argsort((left[node] << 40) + (node << 8) - size)
+            hit, ids, weights = self.vocabulary[size].find(found)
+            if size == 1 and len(hit) < len(found):
+                bare = np.delete(np.arange(len(found)), hit)
+                hit, ids = np.append(hit, bare), np.append(ids, self.bare(text[place[bare]].astype(np.int64)))
+                weights = np.append(weights, np.full(len(bare), BYTES_WEIGHT))
+            node = hit + room
+            parts.append((node, np.full(len(node), size), ids, weights, counts[node]))
+            counts[node] += 1
+        ends = np.cumsum(counts)
+        node, size, piece, weight, shorter = (np.concatenate(column) for column in zip(*parts, strict=True))
+        order = np.empty_like(node)
+        order[ends[node] - 1 - shorter] = np.arange(len(node))
         node, size, piece, weight = node[order], size[order], piece[order], weight[order]
+        onwards = place[node] + size
+        target = np.where(size == left[place[node]], -1, number[np.minimum(onwards, len(text) - 1)])
         # From the words' ends backwards: the log-weight of all ways from a node to the end.
-        ways = np.zeros(len(text) + 1)
-        for begin, end in pairs_of(np.flatnonzero(np.diff(left[node], prepend=0, append=0))):
-            here, onwards = node[begin:end], node[begin:end] + size[begin:end]
-            weight[begin:end] += np.where(size[begin:end] == left[here], 0, ways[onwards])
-            starts = np.flatnonzero(np.diff(here, prepend=-1))
-            most = np.maximum.reduceat(weight[begin:end], starts)
-            spread = np.repeat(most, np.diff(starts, append=len(here)))
-            ways[here[starts]] = most + np.log(np.add.reduceat(np.exp(weight[begin:end] - spread), starts))
+        ways = np.zeros(len(text) + 1)  # the last is that of the end itself
+        starts = ends - counts
+        for first, after in pairs_of(levels):
+            begin, end = starts[first], ends[after - 1]
+            weight[begin:end] += ways[target[begin:end]]
+            at = starts[first:after] - begin
+            most = np.maximum.reduceat(weight[begin:end], at)
+            spread = np.repeat(most, counts[first:after])
+            ways[first:after] = most + np.log(np.add.reduceat(np.exp(weight[begin:end] - spread), at))
         share = np.exp(weight - ways[node])
-        order = np.argsort((node << 8) - size)
-        node, size, piece, share = node[order], size[order], piece[order], share[order]
-        counts = np.bincount(node, minlength=len(text))
-        ends = np.cumsum(counts)
         sums = np.cumsum(share)
-        up_to = sums - np.repeat(sums[ends - counts] - share[ends - counts], counts)
+        up_to = sums - np.repeat(sums[starts] - share[starts], counts)
         up_to[ends - 1] = 2  # never passed, whatever the rounding
-        base = len(self.edges_at) - 1
-        target = np.where(size == left[node], -1, base + node + size)
-        self.first.update(zip(words, (base + np.cumsum(sizes) - sizes).tolist(), strict=True))
-        self.edges_at = self.extended(0, self.edges_at, self.edges_at[-1] + ends)
-        self.edges = self.extended(1, self.edges, np.stack([share, up_to, target, piece], axis=1))
-
-    def extended(self, which: int, table: np.ndarray, more: np.ndarray) -> np.ndarray:
-        """``table`` with ``more`` behind it, in an array with room to grow, so that adding words copies only theirs."""
-        size = len(table) + len(more)
-        if size > len(self.held[which]):
-            self.held[which] = np.empty((size + size // 4, *table.shape[1:]), dtype=table.dtype)
-            self.held[which][: len(table)] = table
-        self.held[which][len(table) : size] = more
-        return self.held[which][:size]
+        roots = self.nodes + number[np.cumsum(sizes) - sizes]
+        self.first.update(zip(words, roots.tolist(), strict=True))
+        target[target >= 0] += self.nodes
+        self.edges_at = extended(self.edges_at, self.nodes + 1, self.edges + ends)
+        for name, more in (("share", share), ("up_to", up_to), ("target", target), ("piece", piece)):
+            setattr(self, name, extended(getattr(self, name), self.edges, more))
+        self.nodes += len(text)
+        self.edges += len(node)
+        return roots
+
+    def bare(self, chars: np.ndarray) -> np.ndarray:
+        """What stands for characters outside the vocabulary: their byte if they have only one, else a number below 0."""
+        single = np.array([self.bytes.get(c, -1 - c) for c in range(128)])
+        return np.where(chars < 128, single[np.minimum(chars, 127)], -1 - chars)
+
+    def walk(self, rngs: list[np.random.Generator], starts: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Free walks to the words' ends from all nodes in ``starts``, each text's with its own
+        random numbers. For each text, the edges taken by one walk after another, and how many each took."""
+        nodes = np.concatenate(starts)
+        walks, lengths, steps = np.arange(len(nodes)), np.zeros(len(nodes), dtype=np.int64), []
+        texts = np.cumsum([0, *map(len, starts)])
+        bounds = np.stack([texts[:-1], texts[1:]])
+        while len(nodes):
+            drawn = np.empty(len(nodes))
+            cuts = np.searchsorted(walks, bounds)
+            going = cuts[0] < cuts[1]
+            if not going.all():
+                bounds, cuts, rngs = bounds[:, going], cuts[:, going], list(compress(rngs, going))
+            for rng, begin, end in zip(rngs, *cuts.tolist(), strict=True):
+                rng.random(out=drawn[begin:end])
+            edge = self.edges_at.take(nodes)
+            late = np.flatnonzero(self.up_to.take(edge) <= drawn)
+            while len(late):
+                edge[late] += 1
+                late = late[self.up_to.take(edge.take(late)) <= drawn.take(late)]
+            steps.append((walks, edge))
+            lengths[walks] += 1
+            nodes = self.target.take(edge)
+            on = np.flatnonzero(nodes >= 0)
+            walks, nodes = walks.take(on), nodes.take(on)
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        edges = np.empty(ends[-1], dtype=np.int64)
+        for step, (walks, edge) in enumerate(steps):
+            edges[ends.take(walks) + step] = edge
+        return [(edges[ends[begin] : ends[end]], lengths[begin:end]) for begin, end in pairs_of(texts)]
+
+
+class PiecesOfSize:
+    """The vocabulary's pieces of one size, found by their hashes."""
+
+    def __init__(self, pieces: list[tuple[int, int, float]]):
+        hashed, ids, weights = zip(*sorted(pieces), strict=True)
+        self.hashed = np.array([*hashed, 2**64 - 1], dtype=np.uint64)
+        self.ids, self.weights = np.array([*ids, -1]), np.array([*weights, 0.0])
+        # The first bits of a hash tell where to look, but for a few pieces that share them.
+        first = self.hashed[:-1] >> np.uint64(48)
+        self.begins = np.searchsorted(first, np.arange(1 << 16, dtype=np.uint64))
+        self.most = int(np.bincount(first.astype(np.int64)).max())
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which of ``hashes`` are pieces, with their ids and log-weights."""
+        at = self.begins.take((hashes >> np.uint64(48)).view(np.int64))
+        for _ in range(self.most - 1):
+            at += self.hashed.take(at) < hashes
+        hit = np.flatnonzero((self.hashed.take(at) == hashes) & (at < len(self.ids) - 1))
+        at = at.take(hit)
+        return hit, self.ids.take(at), self.weights.take(at)
+
+
+def extended(table: np.ndarray, used: int, more: np.ndarray) -> np.ndarray:
+    """``table`` with ``more`` behind its first ``used`` rows, with room to grow, so that adding words copies only theirs."""
+    size = used + len(more)
+    if size > len(table):
+        table = np.concatenate([table[:used], np.empty(2 * size - used, dtype=table.dtype)])
+    table[used:size] = more
+    return table
 
 
 def codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
 
 
+def words_of(texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts, and where each text's begin and end. A run of spaces
+    lies with the word behind it; a line break stands alone. Each text gets a space in front."""
+    encoded = [f" {text.replace(SPACE, ' ')}".encode() if text else b"" for text in texts]
+    joined = b"".join(encoded)
+    data, bounds = np.frombuffer(joined, dtype=np.uint8), np.cumsum([0, *map(len, encoded)])
+    space, begins = data == ord(" "), data == ord("\n")
+    begins[1:] |= begins[:-1] | (space[1:] & ~space[:-1])
+    begins[bounds[bounds < len(data)]] = True
+    offsets = np.append(np.flatnonzero(begins), len(data))
+    words = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(joined)])
+    return words.dictionary_encode(), np.searchsorted(offsets, bounds)
+
+
 def pairs_of(cuts: np.ndarray) -> Iterator[tuple[int, int]]:
     return zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)
 
@@ -153,55 +242,41 @@ class TextSampler:
     """Samples segmentations of one text."""
 
     def __init__(self, lattices: Lattices, roots: np.ndarray, rng: np.random.Generator):
-        self.edges_at, self.edges, self.roots, self.rng = lattices.edges_at, lattices.edges, roots, rng
-
-    def walk(self, words: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Free walk from one node in each of ``words`` to the word's end:
-        words, numbers of the edges taken and their rows, in order."""
-        steps = [(words[:0], words[:0], self.edges[:0])]
-        while len(nodes):
-            edge, drawn = self.edges_at[nodes], self.rng.random(len(nodes))
-            rows = self.edges[edge]
-            late = np.flatnonzero(rows[:, UP_TO] <= drawn)
-            while len(late):
-                edge[late] += 1
-                rows[late] = self.edges[edge[late]]
-                late = late[rows[late, UP_TO] <= drawn[late]]
-            steps.append((words, edge, rows))
-            on = np.flatnonzero(rows[:, TARGET] >= 0)
-            words, nodes = words[on], rows[on, TARGET].astype(np.int64)
-        words, edges, rows = (np.concatenate(x) for x in zip(*steps, strict=True))
-        order = np.argsort(words, kind="stable")
-        return words[order], edges[order], rows[order]
+        self.lattices, self.roots, self.rng = lattices, roots, rng
 
     def below(self, expected: np.ndarray, top: float) -> np.ndarray:
         """Gumbel values around ``expected``, given that they are below ``top``."""
         noise = np.exp(-expected) * self.rng.exponential(size=len(expected))
         return -np.log(math.exp(-top) + noise)
 
-    def sample(self, k: int) -> list[tuple[np.ndarray, float, float]]:
-        """Up to ``k`` distinct segmentations: pieces, log-probability and inclusion score."""
-        everything = (np.arange(len(self.roots)), self.roots.copy())
+    def sample(self, k: int) -> Generator[np.ndarray, tuple[np.ndarray, np.ndarray], list[tuple[np.ndarray, float, float]]]:
+        """Up to ``k`` distinct segmentations: pieces, log-probability and inclusion score.
+
+        Yields the nodes to walk from and is sent the walks (see :meth:`Lattices.walk`),
+        so that those of many texts can be made together."""
+        lattices = self.lattices
         start = self.rng.gumbel()
         # (-value, tie, path, place where it branches off, edges taken there before)
         queue, made, ties = [(-start, 0, None, 0, ())], [], 1
         while queue and len(made) < k:
             top, _, path, place, taken = heapq.heappop(queue)
             if path is None:
-                path = self.walk(*everything)
+                edges, lengths = yield self.roots
+                path = np.repeat(np.arange(len(self.roots)), lengths), edges
             else:
-                path = self.branch(path, place, taken)
-            _, edges, rows = path
-            with np.errstate(divide="ignore", over="ignore"):
-                logs = np.log(rows[:, SHARE])
-                made.append((rows[:, PIECE].astype(np.int64), float(logs.sum()), -top))
-                left = 1 - rows[place:, SHARE]
-                if len(left):
-                    left[0] -= self.edges[list(taken), SHARE].sum()
-                expected = np.cumsum(logs)[place:] - logs[place:] + np.log(np.where(left > 1e-12, left, 0))
-                values = self.below(expected, -top)
+                path = yield from self.branch(path, place, taken)
+            _, edges = path
+            share = lattices.share.take(edges)
+            logs = np.log(share)
+            made.append((lattices.piece.take(edges), float(logs.sum()), -top))
+            left = 1 - share[place:]
+            if taken:
+                left[0] -= lattices.share[list(taken)].sum()
+            expected = np.cumsum(logs)[place:] - logs[place:] + np.log(np.where(left > 1e-12, left, 0))
+            values = self.below(expected, -top)
             wanted = k + 1 - len(made)
-            for i in np.argsort(-values)[:wanted].tolist():
+            best = np.argpartition(-values, wanted)[:wanted] if wanted < len(values) else np.arange(len(values))
+            for i in best[np.argsort(-values[best])].tolist():
                 if values[i] > -math.inf:
                     again = (*taken, int(edges[place])) if i == 0 else (int(edges[place + i]),)
                     heapq.heappush(queue, (-values[i], ties, path, place + i, again))
@@ -211,17 +286,17 @@ class TextSampler:
 
     def branch(self, path, place: int, taken: tuple[int, ...]):
         """A segmentation that follows ``path`` up to ``place`` and takes none of the edges ``taken`` there."""
-        words, edges, _ = path
+        lattices, (words, edges) = self.lattices, path
         word = int(words[place])
-        node = int(np.searchsorted(self.edges_at, edges[place], side="right")) - 1
-        others = np.array([e for e in range(self.edges_at[node], self.edges_at[node + 1]) if e not in taken])
-        upto = np.cumsum(self.edges[others, SHARE])
+        node = int(np.searchsorted(lattices.edges_at[: lattices.nodes + 1], edges[place], side="right")) - 1
+        others = np.array([e for e in range(lattices.edges_at[node], lattices.edges_at[node + 1]) if e not in taken])
+        upto = np.cumsum(lattices.share[others])
         edge = int(others[min(np.searchsorted(upto, self.rng.random() * upto[-1], side="right"), len(others) - 1)])
         rest_words, rest_nodes = np.arange(word + 1, len(self.roots)), self.roots[word + 1 :]
-        if (after := int(self.edges[edge, TARGET])) >= 0:
+        if (after := int(lattices.target[edge])) >= 0:
             rest_words, rest_nodes = np.append(word, rest_words), np.append(after, rest_nodes)
-        rest, new = self.walk(rest_words, rest_nodes), ([word], [edge], self.edges[edge : edge + 1])
-        return tuple(np.concatenate([old[:place], one, more]) for old, one, more in zip(path, new, rest, strict=True))
+        more, lengths = yield rest_nodes
+        return np.concatenate([words[:place], [word], np.repeat(rest_words, lengths)]), np.concatenate([edges[:place], [edge], more])
 
 
 class Sampler:
@@ -233,26 +308,41 @@ class Sampler:
     def encode(self, keys: list[object], texts: list[str], k: int, seed: int) -> Iterator[list[tuple[np.ndarray, float, float]]]:
         """Up to ``k`` distinct encodings of each text, the same for the same key, text and seed."""
         lattices = self.lattices
-        if len(lattices.edges) > MOST_EDGES:
-            lattices.forget()
-        split = [WORD.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-        if new := {w for words in split for w in words} - lattices.first.keys():
-            lattices.add(sorted(new))
-        for key, words in zip(keys, split, strict=True):
-            rng = np.random.Generator(np.random.PCG64(xxhash.xxh64_intdigest(repr(key).encode(), seed)))
-            roots = np.array([lattices.first[w] for w in words], dtype=np.int64)
-            yield [(self.spelled(pieces), log_p, score) for pieces, log_p, score in TextSampler(lattices, roots, rng).sample(k)]
+        if lattices.edges > MOST_EDGES:
+            lattices.clear()
+        words, bounds = words_of(texts)
+        rngs = [np.random.Generator(np.random.PCG64(xxhash.xxh64_intdigest(repr(key).encode(), seed))) for key in keys]
+        nodes = lattices.roots(words.dictionary.to_numpy(zero_copy_only=False).tolist()).take(words.indices)
+        roots = [nodes[begin:end] for begin, end in pairs_of(bounds)]
+        searches = [TextSampler(lattices, *of).sample(k) for of in zip(roots, rngs, strict=True)]
+        made: list[list[tuple[np.ndarray, float, float]]] = [[] for _ in searches]
+        walks: dict[int, tuple[np.ndarray, np.ndarray] | None] = dict.fromkeys(range(len(searches)))
+        with np.errstate(divide="ignore", over="ignore"):
+            while walks:
+                asked = {}
+                for i, walk in walks.items():
+                    try:
+                        asked[i] = searches[i].send(walk)
+                    except StopIteration as finished:
+                        made[i] = finished.value
+                walks = dict(zip(asked, lattices.walk([rngs[i] for i in asked], list(asked.values())), strict=True)) if asked else {}
+        for found in made:
+            yield [(self.spelled(pieces), log_p, score) for pieces, log_p, score in found]
 
     def spelled(self, pieces: np.ndarray) -> np.ndarray:
         """Pieces with characters outside the vocabulary spelled in bytes."""
         spell = self.lattices.bytes
         bare = np.flatnonzero(pieces < 0)
+        if not len(bare):
+            return pieces
         spelled = [[spell[b] for b in chr(-1 - p).encode()] for p in pieces[bare].tolist()]
         repeated = np.repeat(bare, [len(s) for s in spelled])
         return np.insert(np.delete(pieces, bare), repeated - np.searchsorted(bare, repeated), [i for s in spelled for i in s])
 
-    def decode(self, ids: list[int]) -> str:
-        return self.lattices.model.decode(ids)
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts that lists of ids give back, without the space that each begins with."""
+        said = pa.ListArray.from_arrays(ids.offsets, self.lattices.said.take(ids.values))
+        return pc.utf8_slice_codeunits(pc.binary_join(said, b"").cast(pa.string()), 1)
 
 
 @lru_cache(maxsize=1)
@@ -287,11 +377,10 @@ def sample_encodings(
             ]
             source, number, ids, log_p, score = zip(*rows, strict=True)
             offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids).astype(np.int32)))
             yield pa.RecordBatch.from_arrays(
                 [part["id"].take(pa.array(source)), pa.array(number, pa.int32()),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids).astype(np.int32))),
-                 pa.array(log_p, pa.float64()), pa.array(score, pa.float64()),
-                 pa.array([encoder.decode(i.tolist()) for i in ids], pa.string())],
+                 lists, pa.array(log_p, pa.float64()), pa.array(score, pa.float64()), encoder.decode(lists)],
                 ["id", "sample", "ids", "log_prob", "inclusion", "decoded"],
             )
         encoder.lattices.forget()  # the worker may idle, or go on with other work
