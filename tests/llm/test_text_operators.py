@@ -86,6 +86,16 @@ def test_remembered_words_encode_as_the_library_does():
     assert found == expected
 
 
+def test_new_plain_words_are_packed_in_one_go(monkeypatch):
+    from tokenizers import Tokenizer
+
+    encoder, calls, packed = tokenizers.WordEncoder(WORDS), [], tokenizers.packed
+    monkeypatch.setattr(tokenizers, "packed", lambda ids: calls.append(1) or packed(ids))
+    texts = ["The cat, a house and École.", "the Cat"]
+    expected = [e.ids for e in Tokenizer.from_file(WORDS).encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in encoder.encode(texts)] == expected and not calls
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 32])
 def test_packing_round_trip(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1001, dtype=np.uint32)

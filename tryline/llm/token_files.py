@@ -38,11 +38,18 @@ TOGETHER = 1024
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """The lowest ``bits`` bits of each id, one after another."""
-    each = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")
+    whole = ids.astype("<u4").view(np.uint8).reshape(-1, 4)
+    if bits % 8 == 0:
+        return whole[:, : bits // 8].tobytes()
+    each = np.unpackbits(whole, axis=1, bitorder="little")
     return np.packbits(each[:, :bits], bitorder="little").tobytes()
 
 
 def unpack(packed: bytes, bits: int, count: int) -> np.ndarray:
+    if bits % 8 == 0:
+        whole = np.zeros((count, 4), dtype=np.uint8)
+        whole[:, : bits // 8] = np.frombuffer(packed, np.uint8).reshape(count, bits // 8)
+        return whole.view("<u4").ravel()
     each = np.zeros((count, 32), dtype=np.uint8)
     each[:, :bits] = np.unpackbits(np.frombuffer(packed, np.uint8), count=count * bits, bitorder="little").reshape(count, bits)
     return np.packbits(each, axis=1, bitorder="little").view("<u4").ravel()

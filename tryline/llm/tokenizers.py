@@ -10,6 +10,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -65,13 +66,20 @@ class WordEncoder:
 
     def _remember(self, words: list[str]) -> None:
         """Encode new words: plain ones by the merges alone, others by the whole tokenizer."""
-        others = []
+        others, plain, ids, ends = [], [], array("I"), [0]
+        match, spelling, marks, tokenize = self.PLAIN.fullmatch, self.spelling, self.marks, self.model.tokenize
         for word in words:
-            if plain := self.PLAIN.fullmatch(word):
-                letters, mark = plain.groups()
-                self.young[word] = packed(t.id for t in self.model.tokenize(letters.translate(self.spelling))) + self.marks[mark]
+            if found := match(word):
+                letters, mark = found.groups()
+                ids.extend([t.id for t in tokenize(letters.translate(spelling))])
+                if mark:
+                    ids.frombytes(marks[mark])
+                plain.append(word)
+                ends.append(4 * len(ids))
             else:
                 others.append(word)
+        encoded = ids.tobytes()
+        self.young.update(zip(plain, [encoded[a:b] for a, b in pairwise(ends)], strict=True))
         encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
         self.young.update((word, packed(e.ids)) for word, e in zip(others, encoded, strict=True))
 
@@ -79,7 +87,7 @@ class WordEncoder:
         lines = pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " ")
         split = pc.split_pattern(lines, " ")
         numbered = split.flatten().dictionary_encode()
-        words = numbered.dictionary.to_pylist()
+        words = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
         missing = [w for w in words if w not in self.young]
         if len(self.young) + len(missing) > self.generation:
             self.old, self.young, missing = self.young, {}, words
