@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from tryline.llm.repeated_passages import cut, first_owners, merged, repeated_spans, settled_early
+from tryline.llm.repeated_passages import cut, first_owners, merged, repeated_spans, settled_early, stretches
 from tryline.llm.suffix_array import suffix_array
 
 
@@ -38,6 +38,20 @@ def test_equal_stretches_send_their_content_once():
     assert (sent[1]["mark"], sent[3]["mark"]) == (7, 8)
 
 
+def test_equal_passages_agree_beside_their_landmark():
+    rng = random.Random(6)
+    for size in (50, 50, 50, 51, 20, 9):
+        shared = bytes(rng.choices(range(97, 123), k=size))
+        for _ in range(100):
+            a, b = (bytes(rng.choices(range(97, 123), k=rng.randint(0, 90))) + shared + bytes(rng.choices(range(97, 123), k=rng.randint(0, 90))) for _ in "ab")
+            assert set(stretches(a, size)[3].ravel().tolist()) & set(stretches(b, size)[3].ravel().tolist())
+    # The landmark alone is not enough.
+    landmark = bytes(rng.choices(range(97, 123), k=30))
+    texts = [bytes(rng.choices(range(97, 123), k=40)) + landmark + bytes(rng.choices(range(97, 123), k=40)) for _ in range(200)]
+    marks, sides = ([set(stretches(t, 50)[part].ravel().tolist()) for t in texts] for part in (0, 3))
+    assert any(x & y for x, y in zip(marks, marks[1:])) and not any(x & y for x, y in zip(sides, sides[1:]))
+
+
 def test_spans_match_brute_force(spark):
     rng = random.Random(2)
     parts = ["".join(rng.choices("abcdeé ", k=rng.randint(30, 140))) for _ in range(12)] + ["a" * 90, "é" * 60]
